@@ -97,12 +97,13 @@ def fill_gaps(agg: DataFrame, key: str, step: int, by: Sequence[str] = (),
     if too_wide.limit(1).count() > 0:
         raise ValueError(f"a group spans more than {max_buckets} buckets of width {step}")
     grid = ranges.select(*by, F.explode(F.sequence("__lo", "__hi", F.lit(step).cast("bigint"))).alias(key))
-    cond = [grid[key] == agg[key]] + [grid[c].eqNullSafe(agg[c]) for c in by]
+    right = agg.select(*[F.col(c).alias(f"__r_{c}") for c in agg.columns])
+    cond = [grid[key] == right[f"__r_{key}"]] + [grid[c].eqNullSafe(right[f"__r_{c}"]) for c in by]
     metrics = [c for c in agg.columns if c != key and c not in by]
-    joined = grid.join(agg, on=cond, how="left")
+    joined = grid.join(right, on=cond, how="left")
     cols = [grid[c] for c in by] + [grid[key]]
     for m in metrics:
-        value = agg[m]
+        value = right[f"__r_{m}"]
         if fill and m in fill:
             value = F.coalesce(value, F.lit(fill[m]))
         cols.append(value.alias(m))

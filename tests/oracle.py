@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -29,37 +31,42 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    """Normalize a cell so Spark and DuckDB values compare equal.
+
+    Nulls, NaN and NaT all become None (pandas turns nullable integers into
+    floats with NaN on both sides alike); whole floats become ints; other
+    floats are rounded; timestamps become naive UTC ISO text.
+    """
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
+            return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (np.ndarray, list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
+    if isinstance(v, datetime.date):
         return v.isoformat()
-    if hasattr(v, "isoformat"):
-        try:
-            ts = pd.Timestamp(v)
-            if ts.tzinfo is not None:
-                ts = ts.tz_convert("UTC").tz_localize(None)
-            return ts.isoformat()
-        except Exception:
-            return str(v)
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if hasattr(v, "item"):
-        return _norm(v.item())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
 def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (x is pd.NaT or (not isinstance(x, (list, tuple, bytes)) and not hasattr(x, "tolist") and pd.isna(x) and not (isinstance(x, float) and math.isnan(x) and False))) else x) for x in rec))
+    out = [tuple(_norm(x) for x in rec) for rec in frame[columns].itertuples(index=False, name=None)]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
