@@ -1,0 +1,22 @@
+"""Joins whose small side is broadcast only after its size is checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_checked(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left",
+                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join, broadcasting ``right`` only when it holds at most ``row_limit`` rows.
+
+    Past the limit the join is left to the planner: a shuffle join, with
+    adaptive execution splitting any skewed key's partition.
+    """
+    small = right.limit(row_limit + 1).count() <= row_limit
+    return left.join(F.broadcast(right) if small else right, on=list(on), how=how)
