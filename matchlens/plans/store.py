@@ -40,6 +40,12 @@ def _with_event_time(df: DataFrame) -> DataFrame:
 
 # --- scored_match_count ---------------------------------------------------------
 
+def count_panel(cur: DataFrame) -> DataFrame:
+    """Number of current documents, null when there are none."""
+    n = cur.agg(F.count(F.lit(1)).alias("n"))
+    return n.select(F.when(F.col("n") > 0, F.col("n")).cast("bigint").alias("n_matches"))
+
+
 def scored_match_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of documents in the store (distinct ids), null when empty."""
     ensure_utc(spark)
@@ -55,19 +61,27 @@ SCORED_MATCH_COUNT_SQL = (
 
 # --- crown / king tower breakdowns ---------------------------------------------------
 
-def crown_interest_breakdown(spark: SparkSession, root: str) -> DataFrame:
+def crown_panel(cur: DataFrame) -> DataFrame:
     """Counts by prediction, then player crowns, then opponent crowns, with subtotals."""
-    cur = _current(spark, root)
     return nested_breakdown(cur, ["prediction", "Crown", "CrownOpponent"], float_levels=["prediction"])
 
 
-def king_tower_damage_breakdown(spark: SparkSession, root: str) -> DataFrame:
+def king_tower_panel(cur: DataFrame) -> DataFrame:
     """Counts by prediction, then binned player and opponent king-tower points."""
-    cur = _current(spark, root)
     return nested_breakdown(cur, ["prediction", "KingTower", "KingTowerOpponent"],
                             float_levels=["prediction"])
 
 
+def crown_interest_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Counts by prediction, then player crowns, then opponent crowns, with subtotals."""
+    return crown_panel(_current(spark, root))
+
+
+def king_tower_damage_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Counts by prediction, then binned player and opponent king-tower points."""
+    return king_tower_panel(_current(spark, root))
+
+
 def _breakdown_sql(a: str, b: str, c: str) -> str:
     w = (f"w AS (SELECT {S.nice_width(f'min({a})', f'max({a})')} AS wa, "
          f"{S.nice_width(f'min({b})', f'max({b})')} AS wb, "
@@ -99,12 +113,16 @@ KING_TOWER_DAMAGE_BREAKDOWN_SQL = _breakdown_sql("prediction", "KingTower", "Kin
 
 # --- tower_points_histograms ---------------------------------------------------------
 
-def tower_points_histograms(spark: SparkSession, root: str) -> DataFrame:
+def tower_points_panel(cur: DataFrame) -> DataFrame:
     """Histogram of each tower-point column with an automatic width; empty bins are 0."""
-    cur = _current(spark, root)
     return histograms(cur, list(TOWER_FEATURES), name_col="feature", count_col="n_docs")
 
 
+def tower_points_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of each tower-point column with an automatic width; empty bins are 0."""
+    return tower_points_panel(_current(spark, root))
+
+
 def _histograms_sql() -> str:
     parts = []
     for f in TOWER_FEATURES:
@@ -136,13 +154,18 @@ def last_by_auto_bucket(df: DataFrame, ts: str, value: str, tiebreak: str, out:
     return filled.select(B.key_to_timestamp("__b").alias("bucket_start"), F.col(out).cast("double"))
 
 
-def prediction_last_by_time(spark: SparkSession, root: str) -> DataFrame:
+def prediction_last_panel(cur: DataFrame) -> DataFrame:
     """Latest predicted class per automatic event-time bucket, with empty buckets."""
-    cur = _with_event_time(_current(spark, root)).where(F.col("event_time").isNotNull())
-    return last_by_auto_bucket(cur.select("doc_id", "event_time", "prediction"),
+    timed = _with_event_time(cur).where(F.col("event_time").isNotNull())
+    return last_by_auto_bucket(timed.select("doc_id", "event_time", "prediction"),
                                "event_time", "prediction", "doc_id", "last_prediction")
 
 
+def prediction_last_by_time(spark: SparkSession, root: str) -> DataFrame:
+    """Latest predicted class per automatic event-time bucket, with empty buckets."""
+    return prediction_last_panel(_current(spark, root))
+
+
 def last_by_time_sql(source: str, ts: str, value: str, tiebreak: str, out: str) -> str:
     """Reference query for the latest value per automatic bucket; ``source`` is a CTE body."""
     return (
@@ -333,3 +356,13 @@ CURRENT_SCORED_DOCUMENTS_SQL = (
     f"WITH {S.CURRENT_DOCUMENTS_CTE} SELECT doc_id, batch_id, written_at, timestamp, "
     + ", ".join(FEATURES) + ", prediction FROM cur"
 )
+
+
+# Panels of the scored-match dashboard, each a function of the current documents.
+PANELS = {
+    "scored_match_count": count_panel,
+    "prediction_last_by_time": prediction_last_panel,
+    "crown_interest_breakdown": crown_panel,
+    "king_tower_damage_breakdown": king_tower_panel,
+    "tower_points_histograms": tower_points_panel,
+}
