@@ -23,6 +23,9 @@ REASON_UNPARSEABLE = "unparseable"
 REASON_BAD_TYPE = "bad_type"
 REASON_MISSING = "missing_feature"
 
+# Characters JSON treats as insignificant whitespace.
+_JSON_BLANKS = " \t\n\r"
+
 # ISO-8601 local date-time with an optional fraction of up to six digits.
 _ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
@@ -48,39 +51,45 @@ def parse_event_columns(df: DataFrame, text_col: str, features: Sequence[str] =
     event, else the first of empty, unparseable, bad_type, missing_feature) and
     ``corrupt`` (true when the text is not one JSON object or a present feature
     holds a non-integer).  Names get ``prefix`` when given.
+
+    The work is staged so each costly step runs once per row: the text is
+    parsed once, each feature's JSON type is read once, and the values and
+    flags are then derived from those columns.
     """
     text = F.col(text_col)
-    v = F.try_parse_json(text)
-    parsed = df.withColumn("__v", v)
+    keep = [F.col(c) for c in df.columns]
+    stage1 = df.select(
+        *keep,
+        F.try_parse_json(text).alias("__v"),
+        F.ltrim(text, F.lit(_JSON_BLANKS)).startswith("{").alias("__brace"),
+        (text.isNull() | (F.trim(text, F.lit(_JSON_BLANKS)) == "")).alias("__empty"),
+    )
     v = F.col("__v")
-    is_object = v.isNotNull() & text.rlike(r"^\s*\{")
-    feature_cols = []
-    bad_flags = []
-    missing_flags = []
-    for f in features:
-        kind = F.schema_of_variant(F.variant_get(v, _path(f), "variant"))
-        value = F.when(kind == "BIGINT", F.try_variant_get(v, _path(f), "int"))
-        feature_cols.append(F.when(is_object, value).alias(prefix + f))
-        bad_flags.append(kind.isNotNull() & (kind != "VOID") & value.isNull())
-        missing_flags.append(kind.isNull() | (kind == "VOID"))
+    obj = v.isNotNull() & F.col("__brace")
+    kinds = [F.when(obj, F.schema_of_variant(F.variant_get(v, _path(f), "variant"))).alias(f"__k{i}")
+             for i, f in enumerate(features)]
     ts_kind = F.schema_of_variant(F.variant_get(v, _path("timestamp"), "variant"))
-    timestamp = F.when(is_object & (ts_kind == "STRING"),
-                       F.variant_get(v, _path("timestamp"), "string"))
-    any_bad = _any(bad_flags)
-    any_missing = _any(missing_flags)
-    reason = (
-        F.when(text.isNull() | (F.regexp_replace(text, r"\s", "") == ""), F.lit(REASON_EMPTY))
-        .when(~is_object, F.lit(REASON_UNPARSEABLE))
-        .when(any_bad, F.lit(REASON_BAD_TYPE))
-        .when(any_missing, F.lit(REASON_MISSING))
+    stage2 = stage1.select(
+        *keep, "__v", "__empty", obj.alias("__obj"), *kinds,
+        F.when(obj & (ts_kind == "STRING"), F.variant_get(v, _path("timestamp"), "string")).alias("__ts"),
     )
-    keep = [F.col(c) for c in df.columns]
-    out = parsed.select(
-        *keep,
-        timestamp.alias(prefix + "timestamp"),
-        *feature_cols,
-        reason.alias(prefix + "reason"),
+    values = [F.when(F.col(f"__k{i}") == "BIGINT", F.try_variant_get(v, _path(f), "int")).alias(prefix + f)
+              for i, f in enumerate(features)]
+    stage3 = stage2.select(*keep, "__empty", "__obj", *[f"__k{i}" for i in range(len(features))],
+                           F.col("__ts").alias(prefix + "timestamp"), *values)
+    bad_flags, missing_flags = [], []
+    for i, f in enumerate(features):
+        kind = F.col(f"__k{i}")
+        bad_flags.append(kind.isNotNull() & (kind != "VOID") & F.col(prefix + f).isNull())
+        missing_flags.append(kind.isNull() | (kind == "VOID"))
+    reason = (
+        F.when(F.col("__empty"), F.lit(REASON_EMPTY))
+        .when(~F.col("__obj"), F.lit(REASON_UNPARSEABLE))
+        .when(_any(bad_flags), F.lit(REASON_BAD_TYPE))
+        .when(_any(missing_flags), F.lit(REASON_MISSING))
     )
+    out = stage3.select(*keep, prefix + "timestamp", *[prefix + f for f in features],
+                        reason.alias(prefix + "reason"))
     corrupt = F.col(prefix + "reason").isin(REASON_UNPARSEABLE, REASON_BAD_TYPE)
     return out.withColumn(prefix + "corrupt", F.coalesce(corrupt, F.lit(False)))
 
