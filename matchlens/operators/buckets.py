@@ -80,28 +80,34 @@ def numeric_bin(col: Column | str, width: float) -> Column:
     return (F.floor(c / w) * w).cast("bigint")
 
 
-def fill_gaps(agg: DataFrame, key: str, step: int, by: Sequence[str] = (),
+def fill_gaps(agg: DataFrame, key: str, step: int | str, by: Sequence[str] = (),
               fill: dict[str, object] | None = None,
               max_buckets: int = MAX_FILLED_BUCKETS) -> DataFrame:
     """Add the missing buckets between each group's first and last bucket.
 
     ``agg`` holds one row per group and occupied bucket, so it is already
     small; the full range is generated with ``sequence`` per group and
-    left-joined to it.  Missing metrics are null unless ``fill`` gives a
-    value (0 for counts).  Group columns are matched null-safely, so a null
-    group (such as the "other" term) keeps its own range.
+    left-joined to it.  ``step`` is a width, or the name of a column of
+    ``agg`` holding each group's width.  Missing metrics are null unless
+    ``fill`` gives a value (0 for counts).  Group columns are matched
+    null-safely, so a null group (such as the "other" term) keeps its own
+    range.  A group spanning more than ``max_buckets`` buckets fails the
+    query instead of exhausting memory.
     """
     by = list(by)
-    ranges = agg.groupBy(*by).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
-    too_wide = ranges.where((F.col("__hi") - F.col("__lo")) / F.lit(step) >= F.lit(max_buckets))
-    if too_wide.limit(1).count() > 0:
-        raise ValueError(f"a group spans more than {max_buckets} buckets of width {step}")
-    grid = ranges.select(*by, F.explode(F.sequence("__lo", "__hi", F.lit(step).cast("bigint"))).alias(key))
+    group_cols = by + ([step] if isinstance(step, str) and step not in by else [])
+    ranges = agg.groupBy(*group_cols).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
+    step_value = (F.col(step) if isinstance(step, str) else F.lit(int(step))).cast("bigint")
+    span = (F.col("__hi") - F.col("__lo")) / step_value
+    grid_keys = F.when(span >= F.lit(max_buckets),
+                       F.raise_error(F.lit(f"a group spans more than {max_buckets} buckets")))
+    grid_keys = grid_keys.otherwise(F.sequence("__lo", "__hi", step_value))
+    grid = ranges.select(*group_cols, F.explode(grid_keys).alias(key))
     right = agg.select(*[F.col(c).alias(f"__r_{c}") for c in agg.columns])
-    cond = [grid[key] == right[f"__r_{key}"]] + [grid[c].eqNullSafe(right[f"__r_{c}"]) for c in by]
-    metrics = [c for c in agg.columns if c != key and c not in by]
+    cond = [grid[key] == right[f"__r_{key}"]] + [grid[c].eqNullSafe(right[f"__r_{c}"]) for c in group_cols]
+    metrics = [c for c in agg.columns if c != key and c not in group_cols]
     joined = grid.join(right, on=cond, how="left")
-    cols = [grid[c] for c in by] + [grid[key]]
+    cols = [grid[c] for c in group_cols] + [grid[key]]
     for m in metrics:
         value = right[f"__r_{m}"]
         if fill and m in fill:

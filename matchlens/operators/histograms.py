@@ -36,15 +36,7 @@ def histograms(df: DataFrame, cols: Sequence[str], max_bars: int = 100,
         for c in cols
     ])).alias("__h")).select("__h.*").where(F.col("bin_start").isNotNull())
     counts = stacked.groupBy(name_col, "width", "bin_start").agg(F.count(F.lit(1)).alias(count_col))
-    pieces = []
-    for c in cols:
-        one = counts.where(F.col(name_col) == c)
-        pieces.append(fill_gaps(one, "bin_start", int(widths[c]), by=[name_col, "width"],
-                                fill={count_col: 0}))
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
+    return fill_gaps(counts, "bin_start", "width", by=[name_col], fill={count_col: 0})
 
 
 def nested_breakdown(df: DataFrame, levels: Sequence[str], max_bars: int = 100,

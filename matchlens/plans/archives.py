@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,7 @@ def archive_quality_report(spark: SparkSession, root: str) -> DataFrame:
         sum(floats).cast("bigint").alias("n_float_cells"),
         F.sha2(F.col("body"), 256).alias("digest"),
     )
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
     first = stats.groupBy("digest").agg(F.min("archive_id").alias("__first"))
     joined = join_checked(stats, first, ["digest"], how="left")
     return joined.select(

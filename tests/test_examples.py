@@ -166,3 +166,16 @@ def test_widths():
     assert B.auto_time_width(28 * 86400) == 43200 and B.auto_time_width(10 ** 12) == 31536000
     assert B.nice_width(0, 6120) == 100 and B.nice_width(0, 3) == 1 and B.nice_width(5, 5) == 1
     assert B.nice_width(0, 1000) == 10 and B.nice_width(0, 1001) == 20
+
+
+def test_gap_filling_refuses_huge_ranges(spark):
+    counts = spark.createDataFrame([(0, 1), (10 ** 9, 1)], "b long, n long")
+    with pytest.raises(Exception):
+        B.fill_gaps(counts, "b", 1, fill={"n": 0}, max_buckets=1000).collect()
+
+
+def test_gap_filling_with_per_group_width(spark):
+    counts = spark.createDataFrame([("a", 10, 0, 1), ("a", 10, 30, 2), ("b", 5, 5, 3)],
+                                   "g string, width long, b long, n long")
+    out = sorted(tuple(r) for r in B.fill_gaps(counts, "b", "width", by=["g"], fill={"n": 0}).collect())
+    assert out == [("a", 10, 0, 1), ("a", 10, 10, 0), ("a", 10, 20, 0), ("a", 10, 30, 2), ("b", 5, 5, 3)]
