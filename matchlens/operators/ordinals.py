@@ -22,8 +22,7 @@ def batch_ordinal(df: DataFrame, batch: str, unit: Sequence[str], order: str,
     keys = [batch, *unit]
     local = F.dense_rank().over(Window.partitionBy(*keys).orderBy(order)) - 1
     ranked = df.withColumn("__local", local.cast("bigint"))
-    sizes = ranked.groupBy(*keys).agg(F.max("__local").alias("__size"))
-    sizes = sizes.withColumn("__size", F.col("__size") + 1)
+    sizes = df.select(*keys, order).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
     before = F.sum("__size").over(
         Window.partitionBy(batch).orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.withColumn("__offset", F.coalesce(before, F.lit(0)).cast("bigint")).drop("__size")
