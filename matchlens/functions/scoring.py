@@ -54,7 +54,7 @@ class LinearScorer:
 
 
 def fixed_scorer(features: Sequence[str] = FEATURES) -> LinearScorer:
-    """The fixed reference model used to check scoring paths.
+    """A fixed model with hand-picked weights, used to check scoring paths.
 
     Both crown fields: mean 1.5, std 1, weight 1.  Both king towers: mean
     2048, std 2048, weight -0.125.  The four princess towers: mean 512,

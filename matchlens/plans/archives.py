@@ -85,7 +85,7 @@ def archive_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("__first") < F.col("archive_id"), F.col("__first")).alias("duplicate_of"))
 
 
-# --- reference SQL ---------------------------------------------------------------------
+# --- expected-result SQL-----------------------------------------------------------------
 
 def _cells_sql() -> str:
     spec = "{" + ", ".join(f'"{c}": "MAP(VARCHAR, JSON)"' for c in ARCHIVE_COLUMNS) + "}"

@@ -1,7 +1,7 @@
-"""SQL fragments shared by the reference queries that check the jobs in DuckDB.
+"""SQL fragments for the expected-result queries that check the jobs in DuckDB.
 
-They restate the jobs' contracts (automatic widths, event-time parsing,
-current documents, gap filling) in plain SQL over the input tables.
+They state the jobs' rules (automatic widths, event-time parsing, current
+documents, gap filling) in plain SQL over the input tables.
 """
 
 from __future__ import annotations

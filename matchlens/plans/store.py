@@ -167,7 +167,7 @@ def prediction_last_by_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_by_time_sql(source: str, ts: str, value: str, tiebreak: str, out: str) -> str:
-    """Reference query for the latest value per automatic bucket; ``source`` is a CTE body."""
+    """Expected-result SQL for the latest value per automatic bucket; ``source`` is a CTE body."""
     return (
         f"WITH src AS ({source}), "
         f"w AS (SELECT {S.auto_width(f'min(epoch_us({ts}))', f'max(epoch_us({ts}))')} * 1000000 AS us FROM src), "
