@@ -122,7 +122,7 @@ ARCHIVE_ROWS_SQL = (
 SCORE_ARCHIVE_MATCHES_SQL = (
     _rows_sql() + f", m AS (SELECT archive_id, row_index, TagPlayer, BattleTime, {_sql_margin()} AS margin FROM r) "
     "SELECT archive_id, row_index, TagPlayer, BattleTime, margin, "
-    "CASE WHEN margin > 0 THEN 1.0 WHEN margin IS NOT NULL THEN 0.0 END AS prediction FROM m"
+    "CASE WHEN margin > 0 THEN CAST(1 AS DOUBLE) WHEN margin IS NOT NULL THEN CAST(0 AS DOUBLE) END AS prediction FROM m"
 )
 
 PLAYER_INTEREST_RATES_SQL = (

@@ -295,7 +295,7 @@ def rescore_store_disagreements(spark: SparkSession, root: str) -> DataFrame:
 
 RESCORE_STORE_DISAGREEMENTS_SQL = (
     f"WITH {S.CURRENT_DOCUMENTS_CTE}, m AS (SELECT doc_id, prediction AS stored_prediction, {_sql_margin()} AS margin "
-    "FROM cur WHERE prediction IS NOT NULL), p AS (SELECT *, CASE WHEN margin > 0 THEN 1.0 ELSE 0.0 END AS new_prediction "
+    "FROM cur WHERE prediction IS NOT NULL), p AS (SELECT *, CAST(CASE WHEN margin > 0 THEN 1 ELSE 0 END AS DOUBLE) AS new_prediction "
     "FROM m WHERE margin IS NOT NULL) SELECT doc_id, stored_prediction, new_prediction, margin FROM p "
     "WHERE stored_prediction <> new_prediction"
 )

@@ -236,8 +236,8 @@ def _batch_score_sql() -> str:
     src = "SELECT row_index, " + ", ".join(
         f"{_sql_num(c, 'FLOAT')} AS {c}" for c in FEATURES) + " FROM labelled_battles"
     return (f"WITH c AS ({src}), m AS (SELECT row_index, {_sql_margin()} AS margin FROM c) "
-            "SELECT row_index, margin, CASE WHEN margin > 0 THEN 1.0 WHEN margin IS NOT NULL "
-            "THEN 0.0 END AS prediction FROM m")
+            "SELECT row_index, margin, CASE WHEN margin > 0 THEN CAST(1 AS DOUBLE) WHEN margin IS NOT NULL "
+            "THEN CAST(0 AS DOUBLE) END AS prediction FROM m")
 
 
 BATCH_SCORE_MATCHES_SQL = _batch_score_sql()
@@ -264,7 +264,7 @@ def _fixed_accuracy_sql() -> str:
     src = (f"SELECT {', '.join(f'{_sql_num(c)} AS {c}' for c in FEATURES)}, {_sql_num(LABEL)} AS y "
            f"FROM labelled_battles WHERE {_sql_usable()} AND {_SQL_IS_TEST}")
     return (f"WITH t AS ({src}), m AS (SELECT y, {_sql_margin()} AS margin FROM t), "
-            "p AS (SELECT y, CASE WHEN margin > 0 THEN 1.0 ELSE 0.0 END AS pred FROM m) "
+            "p AS (SELECT y, CAST(CASE WHEN margin > 0 THEN 1 ELSE 0 END AS DOUBLE) AS pred FROM m) "
             "SELECT CAST(count(*) AS BIGINT) AS n_test, "
             "CAST(count(*) FILTER (WHERE pred = y) AS BIGINT) AS n_correct, "
             "CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE pred = y) / count(*) END AS accuracy FROM p")
