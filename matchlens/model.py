@@ -124,6 +124,16 @@ def train_classifier(raw: DataFrame, features: Sequence[str] = FEATURES, label:
                           int(counts["n_skipped"] or 0), accuracy)
 
 
+def score_with_pipeline(df: DataFrame, model: PipelineModel) -> DataFrame:
+    """Score with the fitted pipeline itself and drop its three vector columns.
+
+    Adds ``prediction`` (1.0 when the margin is above the threshold).  The
+    column-expression scorer from :func:`scorer_from_pipeline` gives the same
+    classes without the vector UDFs.
+    """
+    return model.transform(df).drop("features", "scaled_features", "rawPrediction")
+
+
 def accuracy_of(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """Share of rows whose prediction equals the label, as a one-row DataFrame."""
     correct = (F.col(label) == F.col(prediction)).cast("int")

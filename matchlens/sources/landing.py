@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,7 @@ def read_landing_folder(spark: SparkSession, path: str, stream: bool = True) ->
            .option("recursiveFileLookup", True).load(path))
     root = path.rstrip("/")
     full = F.col("_metadata.file_path")
-    rel = F.regexp_replace(full, r"^.*?" + _escape(root.split(":", 1)[-1].lstrip("/")) + "/", "")
+    rel = F.regexp_replace(full, r"^.*?" + re.escape(root.split(":", 1)[-1].lstrip("/")) + "/", "")
     lines = F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n")
     return raw.select(rel.alias("file_name"), F.posexplode(lines).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)

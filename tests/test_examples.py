@@ -179,3 +179,60 @@ def test_gap_filling_with_per_group_width(spark):
                                    "g string, width long, b long, n long")
     out = sorted(tuple(r) for r in B.fill_gaps(counts, "b", "width", by=["g"], fill={"n": 0}).collect())
     assert out == [("a", 10, 0, 1), ("a", 10, 10, 0), ("a", 10, 20, 0), ("a", 10, 30, 2), ("b", 5, 5, 3)]
+
+
+def test_csv_scan_reads_text_and_casts_like_the_table(spark, data_dir, scratch):
+    import os
+
+    from matchlens.sources.training import csv_scan
+
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.001", "labelled_battles.parquet"))
+    table.write.option("header", True).csv(os.path.join(scratch, "csv"))
+    read = csv_scan(spark, os.path.join(scratch, "csv"))
+    assert all(t == "string" for _, t in read.dtypes)
+    from_csv = mdl.cast_training_rows(read).exceptAll(mdl.cast_training_rows(table.fillna("")))
+    assert from_csv.count() == 0
+
+
+def test_archive_folder_is_read_whole(spark, scratch):
+    import os
+
+    from matchlens.sources.archives import read_archive_folder
+
+    os.makedirs(os.path.join(scratch, "archive", "host-000"))
+    # Made-up archives: a multi-line body and a second file.
+    bodies = {"a.json": json.dumps({"TagPlayer": {"0": "p", "1": "q"}, "Crown": {"1": 2}}, indent=2),
+              "b.json": json.dumps({"TagPlayer": {"5": "r"}, "Crown": {"5": 1}})}
+    for name, body in bodies.items():
+        with open(os.path.join(scratch, "archive", "host-000", name), "w") as fh:
+            fh.write(body)
+    files = read_archive_folder(spark, os.path.join(scratch, "archive"))
+    rows = unpivot_archives(files, keep=("file_name",)).collect()
+    got = sorted((os.path.basename(r["file_name"]), r["row_index"], r["TagPlayer"], r["Crown"]) for r in rows)
+    assert got == [("a.json", 0, "p", None), ("a.json", 1, "q", 2), ("b.json", 5, "r", 1)]
+
+
+def test_envelope_decoding_and_document_ids(spark):
+    from matchlens.functions.events import document_id
+    from matchlens.schema import ENVELOPE_SCHEMA
+    from matchlens.sources.feed import decode_envelope
+
+    import datetime
+    ts = datetime.datetime(2025, 2, 1)
+    df = spark.createDataFrame([(None, b'{"Crown":1}', "t", 3, 9, ts, 0), (None, None, "t", 3, 10, ts, 0),
+                                (None, b"\xff\xfe", "t", 4, 1, ts, 0)], ENVELOPE_SCHEMA)
+    out = decode_envelope(df).select("text", "value_is_null", document_id("topic", "partition", "offset").alias("id"))
+    rows = out.collect()
+    assert [(r["text"], r["value_is_null"], r["id"]) for r in rows] == [
+        ('{"Crown":1}', False, "t-3-9"), (None, True, "t-3-10"), (None, False, "t-4-1")]
+
+
+def test_pipeline_scoring_drops_vectors(spark):
+    rows = [(str(i), *[str((i * (k + 3)) % 7) for k in range(8)], str(i % 2)) for i in range(40)]
+    raw = spark.createDataFrame(rows, "row_index string, " + ", ".join(f"{f} string" for f in FEATURES)
+                                + ", Cluster string")
+    result = mdl.train_classifier(raw, max_iter=5)
+    frame = mdl.labelled_frame(raw).where("usable").select("row_index", *FEATURES, "Cluster")
+    scored = mdl.score_with_pipeline(frame, result.model)
+    assert "features" not in scored.columns and "rawPrediction" not in scored.columns
+    assert set(r[0] for r in scored.select("prediction").distinct().collect()) <= {0.0, 1.0}
