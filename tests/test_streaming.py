@@ -121,3 +121,20 @@ def test_topic_folder_round_trip(spark, scratch):
     row = spark.table("topic_round_trip").first()
     assert json.loads(row["value"].decode()) == _event(4)
     assert [c for c in FEATURES if c not in json.loads(row["value"].decode())] == []
+
+
+def test_compaction_keeps_current_documents(spark, scratch):
+    store = DocumentStore(os.path.join(scratch, "store"))
+    schema = "doc_id string, prediction double"
+    store.write_batch(spark.createDataFrame([("a", 1.0), ("b", 0.0)], schema), 0)
+    store.write_batch(spark.createDataFrame([("a", 0.0), ("c", 1.0)], schema), 1)
+    before = sorted(tuple(r) for r in store.current(spark).collect())
+    assert store.compact(spark) == 1
+    assert store.latest_snapshot(spark) == 1
+    assert sorted(tuple(r) for r in store.current(spark).collect()) == before
+    store.write_batch(spark.createDataFrame([("b", 1.0)], schema), 2)
+    store.write_batch(spark.createDataFrame([("b", 1.0)], schema), 2)  # replayed batch
+    after = dict(tuple(r) for r in store.current(spark).collect())
+    assert after == {"a": 0.0, "b": 1.0, "c": 1.0}
+    assert store.compact(spark) == 2 and dict(tuple(r) for r in store.current(spark).collect()) == after
+    assert store.compact(spark) == 2
