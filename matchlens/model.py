@@ -10,6 +10,8 @@ numbers reach the driver.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -140,14 +142,34 @@ def accuracy_of(scored: DataFrame, label: str = LABEL, prediction: str = "predic
     return scored.agg(F.avg(correct).alias("accuracy"))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Replace the stored pipeline at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> str:
+    """Store the pipeline as a new version under ``path``; return the version folder.
+
+    Versions are named by UTC save time, so the newest one is the stored
+    model; earlier versions are kept, never deleted.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    version = f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    model.write().save(version)
+    return version
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version folder stored under ``path``, if any."""
+    from matchlens.sources.store import has_files
+
+    if not has_files(spark, path):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    name = F.regexp_extract("path", r"/(version=[^/]+)/", 1)
+    row = files.where(name != "").select(F.max(name).alias("v")).first()
+    return f"{path.rstrip('/')}/{row['v']}" if row["v"] else None
 
 
 def load_model(path: str) -> PipelineModel:
-    """Restore a stored pipeline for scoring."""
-    return PipelineModel.load(path)
+    """Restore the newest stored pipeline under ``path`` (or the pipeline at ``path``)."""
+    spark = SparkSession.active()
+    return PipelineModel.load(latest_version(spark, path) or path)
 
 
 def scorer_from_pipeline(model: PipelineModel) -> LinearScorer:
@@ -177,7 +199,7 @@ def save_scorer(spark: SparkSession, scorer: LinearScorer, path: str) -> None:
     """Store a linear scorer's parameters as a one-row Parquet table."""
     row = (list(scorer.features), list(scorer.means), list(scorer.stds), list(scorer.weights),
            float(scorer.intercept), float(scorer.threshold))
-    spark.createDataFrame([row], _SCORER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([row], _SCORER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def load_scorer(spark: SparkSession, path: str) -> LinearScorer:

@@ -333,7 +333,7 @@ def model_save_load_roundtrip(spark: SparkSession, root: str) -> DataFrame:
         return out.select("row_index", F.col("prediction").alias(f"p_{tag}"),
                           vector_to_array("rawPrediction")[1].alias(f"m_{tag}"))
 
-    scored(reloaded, fresh, "load").write.mode("overwrite").parquet(folder + "/reloaded_scores")
+    scored(reloaded, fresh, "load").write.parquet(folder + "/reloaded_scores")
     reloaded_scores = spark.read.parquet(folder + "/reloaded_scores")
     both = scored(result.model, spark, "fit").join(reloaded_scores, "row_index")
     return both.agg(
