@@ -1,5 +1,6 @@
 """Invariants that hold for any input: round trips, completeness, sums, partitioning independence."""
 
+import math
 import os
 
 from hypothesis import HealthCheck, given, settings
@@ -84,11 +85,18 @@ def test_panels_survive_repartitioning(spark, data_dir, scratch):
     for name in ("index_writes", "graph_nodes"):
         spark.read.parquet(os.path.join(root, f"{name}.parquet")).repartition(11).write.parquet(
             os.path.join(copy, f"{name}.parquet"))
-    def rounded(df):
-        # Sums of doubles depend on the order rows meet, so compare averages to 9 places.
-        return df.select(*[F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    def close(a, b):
+        # Sums of doubles depend on the order rows meet, so doubles compare with a tolerance.
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return a == b
 
     for job in (store.crown_interest_breakdown, store.prediction_last_by_time, graph.node_text_top_terms_by_time,
                 graph.node_rho_moving_average):
-        a, b = rounded(job(spark, root)), rounded(job(spark, copy))
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        a, b = rows(job(spark, root)), rows(job(spark, copy))
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert all(close(p, q) for p, q in zip(x, y)), (x, y)
