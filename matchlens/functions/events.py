@@ -30,13 +30,6 @@ _JSON_BLANKS = " \t\n\r"
 _ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
-def binary_text(col: Column | str) -> Column:
-    """Decode UTF-8 bytes to text; bytes that are not valid UTF-8 give null."""
-    c = F.col(col) if isinstance(col, str) else col
-    text = c.cast("string")
-    return F.when(F.is_valid_utf8(text), text)
-
-
 def _path(key: str) -> str:
     return f"$.{key}"
 

@@ -133,7 +133,9 @@ def score_with_pipeline(df: DataFrame, model: PipelineModel) -> DataFrame:
     column-expression scorer from :func:`scorer_from_pipeline` gives the same
     classes without the vector UDFs.
     """
-    return model.transform(df).drop("features", "scaled_features", "rawPrediction")
+    from matchlens.operators.filters import drop_ml_columns
+
+    return drop_ml_columns(model.transform(df))
 
 
 def accuracy_of(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:

@@ -14,6 +14,7 @@ from matchlens.functions.events import parse_event_time
 from matchlens.functions.scoring import fixed_scorer
 from matchlens.operators import buckets as B
 from matchlens.operators.histograms import histograms, nested_breakdown
+from matchlens.operators.filters import exists_filter, time_range_filter
 from matchlens.operators.latest import latest_per_key
 from matchlens.plans import sqlparts as S
 from matchlens.plans.training import _sql_margin
@@ -156,7 +157,7 @@ def last_by_auto_bucket(df: DataFrame, ts: str, value: str, tiebreak: str, out:
 
 def prediction_last_panel(cur: DataFrame) -> DataFrame:
     """Latest predicted class per automatic event-time bucket, with empty buckets."""
-    timed = _with_event_time(cur).where(F.col("event_time").isNotNull())
+    timed = exists_filter(_with_event_time(cur), "event_time")
     return last_by_auto_bucket(timed.select("doc_id", "event_time", "prediction"),
                                "event_time", "prediction", "doc_id", "last_prediction")
 
@@ -190,9 +191,7 @@ def time_range_match_counts(spark: SparkSession, root: str, start: str = "2025-0
                             end: str = "2025-02-17T00:00:00") -> DataFrame:
     """Current documents by prediction within ``start <= event time < end`` (UTC)."""
     cur = _with_event_time(_current(spark, root))
-    lo = F.lit(start).try_cast("timestamp_ntz").cast("timestamp")
-    hi = F.lit(end).try_cast("timestamp_ntz").cast("timestamp")
-    inside = cur.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+    inside = time_range_filter(cur, "event_time", start, end)
     return inside.groupBy("prediction").agg(F.count(F.lit(1)).cast("bigint").alias("n_matches"))
 
 

@@ -221,10 +221,10 @@ def test_envelope_decoding_and_document_ids(spark):
     ts = datetime.datetime(2025, 2, 1)
     df = spark.createDataFrame([(None, b'{"Crown":1}', "t", 3, 9, ts, 0), (None, None, "t", 3, 10, ts, 0),
                                 (None, b"\xff\xfe", "t", 4, 1, ts, 0)], ENVELOPE_SCHEMA)
-    out = decode_envelope(df).select("text", "value_is_null", document_id("topic", "partition", "offset").alias("id"))
+    out = decode_envelope(df).select("text", "utf8_ok", document_id("topic", "partition", "offset").alias("id"))
     rows = out.collect()
-    assert [(r["text"], r["value_is_null"], r["id"]) for r in rows] == [
-        ('{"Crown":1}', False, "t-3-9"), (None, True, "t-3-10"), (None, False, "t-4-1")]
+    assert [(r["utf8_ok"], r["id"]) for r in rows] == [(True, "t-3-9"), (True, "t-3-10"), (False, "t-4-1")]
+    assert rows[0]["text"] == '{"Crown":1}' and rows[1]["text"] is None
 
 
 def test_pipeline_scoring_drops_vectors(spark):
@@ -236,3 +236,17 @@ def test_pipeline_scoring_drops_vectors(spark):
     scored = mdl.score_with_pipeline(frame, result.model)
     assert "features" not in scored.columns and "rawPrediction" not in scored.columns
     assert set(r[0] for r in scored.select("prediction").distinct().collect()) <= {0.0, 1.0}
+
+
+def test_filters_and_projections(spark):
+    from matchlens.operators.filters import drop_metadata, flatten_struct, time_range_filter
+
+    df = spark.createDataFrame([("2025-02-10T00:00:00", 1), ("2025-02-16T23:59:59.999999", 2),
+                                ("2025-02-17T00:00:00", 3), (None, 4)], "t string, n int")
+    timed = df.withColumn("ts", parse_event_time("t"))
+    kept = [r["n"] for r in time_range_filter(timed, "ts", "2025-02-10T00:00:00", "2025-02-17T00:00:00").collect()]
+    assert sorted(kept) == [1, 2]
+    meta = spark.createDataFrame([("1", "x", "t")], "`@version` string, `@timestamp` string, timestamp string")
+    assert drop_metadata(meta).columns == ["timestamp"]
+    nested = spark.createDataFrame([(1, (2, 3))], "id int, s struct<a:int,b:int>")
+    assert flatten_struct(nested, "s").columns == ["id", "a", "b"]
