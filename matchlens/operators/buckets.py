@@ -95,6 +95,10 @@ def fill_gaps(agg: DataFrame, key: str, step: int | str, by: Sequence[str] = (),
     query instead of exhausting memory.
     """
     by = list(by)
+    # The aggregate is bounded (groups x buckets, each group capped below), so
+    # it is gathered into one partition: the grouping, sequence and join
+    # below then need no further exchanges.
+    agg = agg.coalesce(1)
     group_cols = by + ([step] if isinstance(step, str) and step not in by else [])
     ranges = agg.groupBy(*group_cols).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
     step_value = (F.col(step) if isinstance(step, str) else F.lit(int(step))).cast("bigint")

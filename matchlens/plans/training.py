@@ -350,7 +350,9 @@ def duplicate_battles_report(spark: SparkSession, root: str) -> DataFrame:
     """Battles stored more than once under different row numbers.
 
     Rows are grouped on every column except the row index (nulls equal);
-    the partial aggregate collapses copies on each map task first.
+    the partial aggregate collapses copies on each map task first.  Keeping
+    the first index's text (``min_by``) makes this a sort-based aggregate,
+    which was cheaper than a hash aggregate plus a join back for the text.
     """
     raw = _raw(spark, root)
     others = [c for c in raw.columns if c != "row_index"]
