@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "quarantine_invalid_feed_events": feed.quarantine_invalid_feed_events,
     "feed_partition_lag": feed.feed_partition_lag,
     "reference_document_ids": feed.reference_document_ids,
+    "feed_event_lag_histogram": feed.feed_event_lag_histogram,
     "scored_match_count": store.scored_match_count,
     "crown_interest_breakdown": store.crown_interest_breakdown,
     "king_tower_damage_breakdown": store.king_tower_damage_breakdown,

@@ -7,6 +7,7 @@ time.  Every panel starts from that set.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,15 +63,26 @@ SCORED_MATCH_COUNT_SQL = (
 
 # --- crown / king tower breakdowns ---------------------------------------------------
 
+def _kept(cur: DataFrame, cols: list[str]) -> DataFrame:
+    """The needed columns of the current documents, kept for a two-pass panel.
+
+    Automatic widths need a min/max pass before the counting pass; keeping
+    the narrow projection means the latest-write deduplication, which
+    shuffles the whole write log, runs once.
+    """
+    return cur.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def crown_panel(cur: DataFrame) -> DataFrame:
     """Counts by prediction, then player crowns, then opponent crowns, with subtotals."""
-    return nested_breakdown(cur, ["prediction", "Crown", "CrownOpponent"], float_levels=["prediction"])
+    levels = ["prediction", "Crown", "CrownOpponent"]
+    return nested_breakdown(_kept(cur, levels), levels, float_levels=["prediction"])
 
 
 def king_tower_panel(cur: DataFrame) -> DataFrame:
     """Counts by prediction, then binned player and opponent king-tower points."""
-    return nested_breakdown(cur, ["prediction", "KingTower", "KingTowerOpponent"],
-                            float_levels=["prediction"])
+    levels = ["prediction", "KingTower", "KingTowerOpponent"]
+    return nested_breakdown(_kept(cur, levels), levels, float_levels=["prediction"])
 
 
 def crown_interest_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +128,8 @@ KING_TOWER_DAMAGE_BREAKDOWN_SQL = _breakdown_sql("prediction", "KingTower", "Kin
 
 def tower_points_panel(cur: DataFrame) -> DataFrame:
     """Histogram of each tower-point column with an automatic width; empty bins are 0."""
-    return histograms(cur, list(TOWER_FEATURES), name_col="feature", count_col="n_docs")
+    return histograms(_kept(cur, list(TOWER_FEATURES)), list(TOWER_FEATURES), name_col="feature",
+                      count_col="n_docs")
 
 
 def tower_points_histograms(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +171,7 @@ def last_by_auto_bucket(df: DataFrame, ts: str, value: str, tiebreak: str, out:
 def prediction_last_panel(cur: DataFrame) -> DataFrame:
     """Latest predicted class per automatic event-time bucket, with empty buckets."""
     timed = exists_filter(_with_event_time(cur), "event_time")
-    return last_by_auto_bucket(timed.select("doc_id", "event_time", "prediction"),
+    return last_by_auto_bucket(_kept(timed, ["doc_id", "event_time", "prediction"]),
                                "event_time", "prediction", "doc_id", "last_prediction")
 
 
