@@ -139,3 +139,63 @@ def test_compaction_keeps_current_documents(spark, scratch):
     assert after == {"a": 0.0, "b": 1.0, "c": 1.0}
     assert store.compact(spark) == 2 and dict(tuple(r) for r in store.current(spark).collect()) == after
     assert store.compact(spark) == 2
+
+
+def _stream(spark, folder):
+    return spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+
+
+def test_dedup_and_totals_keep_state_across_restarts(spark, scratch):
+    feed_dir = os.path.join(scratch, "feed")
+    model = os.path.join(scratch, "model")
+    save_scorer(spark, fixed_scorer(), model)
+    _write_feed_file(spark, feed_dir, "f1", [(0, i, json.dumps(_event(i))) for i in range(4)])
+    dedup_out, dedup_chk = os.path.join(scratch, "dedup"), os.path.join(scratch, "dedup_chk")
+    totals = DocumentStore(os.path.join(scratch, "totals"), key="prediction")
+    totals_chk = os.path.join(scratch, "totals_chk")
+
+    def run():
+        drain(jobs.dedup_feed_messages(_stream(spark, feed_dir), dedup_out, dedup_chk, ONCE))
+        drain(jobs.stream_prediction_totals(spark, _stream(spark, feed_dir), model, totals, totals_chk, ONCE))
+
+    run()
+    first = {r["prediction"]: r["n_matches"] for r in totals.current(spark).collect()}
+    assert sum(first.values()) == 4
+    # After a restart: two envelopes delivered again and one new message.
+    _write_feed_file(spark, feed_dir, "f2", [(0, 0, json.dumps(_event(0))), (0, 1, json.dumps(_event(1))),
+                                             (0, 9, json.dumps(_event(9)))])
+    run()
+    assert spark.read.parquet(dedup_out).count() == 5
+    assert sum(r["n_matches"] for r in totals.current(spark).collect()) == 5
+
+
+def test_hourly_counts_drop_hours_behind_the_watermark(spark, scratch):
+    import datetime
+
+    feed_dir = os.path.join(scratch, "feed")
+    model = os.path.join(scratch, "model")
+    save_scorer(spark, fixed_scorer(), model)
+
+    def at(offset, stamp):
+        return (0, offset, json.dumps({**_event(offset % 50), "timestamp": stamp}))
+
+    import time
+
+    # Files are taken in modification-time order; space them so each is its own, ordered batch.
+    _write_feed_file(spark, feed_dir, "f1", [at(1, "2025-02-01T10:05:00")])
+    time.sleep(1.2)
+    _write_feed_file(spark, feed_dir, "f2", [at(2, "2025-02-01T20:00:00")])
+    time.sleep(1.2)
+    # Late rows are checked against the watermark of the batch before, and
+    # state is evicted with the current one: this 10:30 event still counts,
+    # and hour 10 (more than six hours behind 20:00) is evicted afterwards.
+    _write_feed_file(spark, feed_dir, "f3", [at(3, "2025-02-01T10:30:00"), at(4, "2025-02-01T15:10:00")])
+    time.sleep(1.2)
+    # Hour 10 is gone from state by now, so this event is dropped.
+    _write_feed_file(spark, feed_dir, "f4", [at(5, "2025-02-01T10:45:00")])
+    store = DocumentStore(os.path.join(scratch, "counts"), key="window_start")
+    drain(jobs.stream_interest_counts_by_window(spark, _stream(spark, feed_dir), model, store,
+                                                os.path.join(scratch, "chk"), trigger=ONCE))
+    got = {r["window_start"].astimezone(datetime.timezone.utc).hour: r["n_matches"]
+           for r in store.current(spark).collect()}
+    assert got == {10: 2, 20: 1, 15: 1}
