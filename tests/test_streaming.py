@@ -199,3 +199,12 @@ def test_hourly_counts_drop_hours_behind_the_watermark(spark, scratch):
     got = {r["window_start"].astimezone(datetime.timezone.utc).hour: r["n_matches"]
            for r in store.current(spark).collect()}
     assert got == {10: 2, 20: 1, 15: 1}
+
+
+def test_dedup_with_a_horizon_bounds_state(spark, scratch):
+    feed_dir = os.path.join(scratch, "feed")
+    _write_feed_file(spark, feed_dir, "f1", [(0, i, json.dumps(_event(i))) for i in range(3)] * 2)
+    out = os.path.join(scratch, "out")
+    drain(jobs.dedup_feed_messages(_stream(spark, feed_dir), out, os.path.join(scratch, "chk"), ONCE,
+                                   horizon="1 hour"))
+    assert spark.read.parquet(out).count() == 3
