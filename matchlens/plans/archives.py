@@ -22,9 +22,18 @@ def _archives(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TABLE)
 
 
+def rows_from_archives(archives: DataFrame) -> DataFrame:
+    """One typed row per archived match, from ``archive_id, file_name, body`` rows.
+
+    ``archives`` may be the archive table or :func:`read_archive_folder`'s
+    files; each body is unpivoted within its own row.
+    """
+    return unpivot_archives(archives.select("archive_id", "file_name", "body"), keep=("archive_id", "file_name"))
+
+
 def archive_rows(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per archived match (archive id and numeric row index)."""
-    return unpivot_archives(_archives(spark, root), keep=("archive_id", "file_name"))
+    return rows_from_archives(_archives(spark, root))
 
 
 def score_archive_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -19,15 +19,26 @@ from pyspark.sql import types as T
 from matchlens.schema import ARCHIVE_COLUMNS, FEATURES
 
 
-def read_archive_folder(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Read every archive file of a folder whole: ``file_name, body``.
-
-    With ``stream=True`` the folder is read as a file stream, so later runs
-    on the same checkpoint take only files that arrived since.
+def read_archive_folder(spark: SparkSession, path: str, stream: bool = False,
+                        partitioned: bool = False) -> DataFrame:
+    """Read every archive file of a folder whole: ``archive_id, file_name, body``.
+
+    ``file_name`` is the path below ``path``; ``archive_id`` is a stable
+    64-bit hash of it.  A folder partitioned as ``archive_id=<id>/`` or
+    ``file_name=<name>/`` supplies those values instead.  With
+    ``stream=True`` the folder is read as a file stream, so later runs on
+    the same checkpoint take only files that arrived since.
     """
+    from matchlens.sources.landing import relative_name
+
     reader = spark.readStream if stream else spark.read
-    raw = reader.option("wholetext", True).option("recursiveFileLookup", True).format("text").load(path)
-    return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+    reader = reader.option("wholetext", True).format("text")
+    if not partitioned:
+        reader = reader.option("recursiveFileLookup", True)
+    raw = reader.load(path)
+    name = F.col("file_name") if "file_name" in raw.columns else relative_name(F.col("_metadata.file_path"), path)
+    ident = F.col("archive_id").cast("bigint") if "archive_id" in raw.columns else F.xxhash64(name)
+    return raw.select(ident.alias("archive_id"), name.alias("file_name"), F.col("value").alias("body"))
 
 
 def archive_cells_schema(columns: Sequence[str] = ARCHIVE_COLUMNS) -> T.StructType:

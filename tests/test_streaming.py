@@ -208,3 +208,17 @@ def test_dedup_with_a_horizon_bounds_state(spark, scratch):
     drain(jobs.dedup_feed_messages(_stream(spark, feed_dir), out, os.path.join(scratch, "chk"), ONCE,
                                    horizon="1 hour"))
     assert spark.read.parquet(out).count() == 3
+
+
+def test_landing_reader_keeps_a_trailing_empty_line(spark, scratch):
+    folder = os.path.join(scratch, "landing", "host-000")
+    os.makedirs(folder)
+    # Made-up poller files: one ends with an empty line, one holds only an empty line.
+    with open(os.path.join(folder, "poll-01.json"), "w") as fh:
+        fh.write("a\nb\n\n")
+    with open(os.path.join(folder, "poll-02.json"), "w") as fh:
+        fh.write("\n")
+    rows = read_landing_folder(spark, os.path.join(scratch, "landing"), stream=False).collect()
+    got = sorted((r["file_name"], r["line_no"], r["line"]) for r in rows)
+    assert got == [("host-000/poll-01.json", 1, "a"), ("host-000/poll-01.json", 2, "b"),
+                   ("host-000/poll-01.json", 3, ""), ("host-000/poll-02.json", 1, "")]
