@@ -222,3 +222,37 @@ def test_landing_reader_keeps_a_trailing_empty_line(spark, scratch):
     got = sorted((r["file_name"], r["line_no"], r["line"]) for r in rows)
     assert got == [("host-000/poll-01.json", 1, "a"), ("host-000/poll-01.json", 2, "b"),
                    ("host-000/poll-01.json", 3, ""), ("host-000/poll-02.json", 1, "")]
+
+
+def test_replay_publishes_only_new_archive_files(spark, scratch):
+    import time
+
+    from matchlens.sources.archives import read_archive_folder
+
+    folder = os.path.join(scratch, "archive")
+    os.makedirs(folder)
+
+    def add(name, body):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(json.dumps(body))
+
+    # Made-up archives with two and one matches.
+    add("a.json", {"TagPlayer": {"0": "p", "1": "q"}, "Crown": {"0": 1, "1": 2}, "KingTower": {"0": 10, "1": 20}})
+    messages = DocumentStore(os.path.join(scratch, "topic"), key=["archive_id", "row_index"])
+    checkpoint = os.path.join(scratch, "checkpoint")
+
+    def run():
+        files = read_archive_folder(spark, folder, stream=True)
+        drain(jobs.replay_archives_to_feed(spark, files, "matchevents", messages, checkpoint,
+                                           clock="2025-03-01T00:00:00", trigger=ONCE))
+
+    run()
+    assert messages.log(spark).count() == 2
+    time.sleep(1.2)
+    add("b.json", {"TagPlayer": {"0": "r"}, "Crown": {"0": 3}})
+    run()
+    log = messages.log(spark)
+    assert log.count() == 3 and log.select("_batch").distinct().count() == 2
+    values = [json.loads(r["value"].decode()) for r in log.collect()]
+    assert {v["timestamp"] for v in values} == {"2025-03-01T00:00:00.000000"}
+    assert sorted(v["Crown"] for v in values) == [1, 2, 3]
