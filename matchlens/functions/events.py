@@ -2,9 +2,9 @@
 
 An event is valid when its text is one JSON object holding all eight feature
 keys, spelt exactly, each a JSON integer within 32-bit range; other keys are
-ignored.  Parsing goes through Spark's VARIANT type, which keeps the JSON
-token type: ``2`` is an integer, ``2.0`` and ``2e0`` are not, and ``"2"`` is a
-string.  All checks are built-in expressions, so they stay inside generated
+ignored.  Each wanted key is parsed into Spark's VARIANT type, which keeps
+the JSON token type: ``2`` is an integer, ``2.0`` and ``2e0`` are not, and
+``"2"`` is a string.  All checks are built-in expressions, so they stay inside generated
 code with no Python in the hot path.
 """
 
@@ -23,6 +23,9 @@ REASON_UNPARSEABLE = "unparseable"
 REASON_BAD_TYPE = "bad_type"
 REASON_MISSING = "missing_feature"
 
+# Field that receives text the JSON parser rejects.
+_CORRUPT = "_corrupt_record"
+
 # Characters JSON treats as insignificant whitespace.
 _JSON_BLANKS = " \t\n\r"
 
@@ -30,10 +33,6 @@ _JSON_BLANKS = " \t\n\r"
 _ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
-def _path(key: str) -> str:
-    return f"$.{key}"
-
-
 def parse_event_columns(df: DataFrame, text_col: str, features: Sequence[str] = FEATURES,
                         prefix: str = "") -> DataFrame:
     """Add typed event fields and a rejection reason parsed from ``text_col``.
@@ -46,27 +45,32 @@ def parse_event_columns(df: DataFrame, text_col: str, features: Sequence[str] =
     holds a non-integer).  Names get ``prefix`` when given.
 
     The work is staged so each costly step runs once per row: the text is
-    parsed once, each feature's JSON type is read once, and the values and
-    flags are then derived from those columns.
+    parsed once (only the wanted keys are materialized), each feature's JSON
+    type is read once, and the values and flags are then derived from those
+    columns.
     """
     text = F.col(text_col)
     keep = [F.col(c) for c in df.columns]
+    # Each wanted key is parsed into a VARIANT, which keeps its JSON token
+    # type; other keys are skipped by the parser.  Text that is not valid
+    # JSON, or not an object, lands in ``_corrupt_record``.
+    fields = ", ".join(f"`{name}` variant" for name in ("timestamp", *features))
+    schema = f"{fields}, `{_CORRUPT}` string"
     stage1 = df.select(
         *keep,
-        F.try_parse_json(text).alias("__v"),
+        F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias("__j"),
         F.ltrim(text, F.lit(_JSON_BLANKS)).startswith("{").alias("__brace"),
         (text.isNull() | (F.trim(text, F.lit(_JSON_BLANKS)) == "")).alias("__empty"),
     )
-    v = F.col("__v")
-    obj = v.isNotNull() & F.col("__brace")
-    kinds = [F.when(obj, F.schema_of_variant(F.variant_get(v, _path(f), "variant"))).alias(f"__k{i}")
-             for i, f in enumerate(features)]
-    ts_kind = F.schema_of_variant(F.variant_get(v, _path("timestamp"), "variant"))
+    j = F.col("__j")
+    obj = j.isNotNull() & j[_CORRUPT].isNull() & F.col("__brace")
+    kinds = [F.when(obj, F.schema_of_variant(j[f])).alias(f"__k{i}") for i, f in enumerate(features)]
     stage2 = stage1.select(
-        *keep, "__v", "__empty", obj.alias("__obj"), *kinds,
-        F.when(obj & (ts_kind == "STRING"), F.variant_get(v, _path("timestamp"), "string")).alias("__ts"),
+        *keep, "__j", "__empty", obj.alias("__obj"), *kinds,
+        F.when(obj & (F.schema_of_variant(j["timestamp"]) == "STRING"),
+               F.variant_get(j["timestamp"], "$", "string")).alias("__ts"),
     )
-    values = [F.when(F.col(f"__k{i}") == "BIGINT", F.try_variant_get(v, _path(f), "int")).alias(prefix + f)
+    values = [F.when(F.col(f"__k{i}") == "BIGINT", F.try_variant_get(j[f], "$", "int")).alias(prefix + f)
               for i, f in enumerate(features)]
     stage3 = stage2.select(*keep, "__empty", "__obj", *[f"__k{i}" for i in range(len(features))],
                            F.col("__ts").alias(prefix + "timestamp"), *values)
