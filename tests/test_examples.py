@@ -250,3 +250,22 @@ def test_filters_and_projections(spark):
     assert drop_metadata(meta).columns == ["timestamp"]
     nested = spark.createDataFrame([(1, (2, 3))], "id int, s struct<a:int,b:int>")
     assert flatten_struct(nested, "s").columns == ["id", "a", "b"]
+
+
+def test_panels_on_empty_tables(spark, data_dir, scratch):
+    import os
+
+    from matchlens.plans import graph, store
+
+    root = os.path.join(data_dir, "sf0.001")
+    for name in ("index_writes", "graph_nodes", "graph_edges", "cluster_points"):
+        table = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+        table.limit(0).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert store.scored_match_count(spark, scratch).first()["n_matches"] is None
+    for job in (store.crown_interest_breakdown, store.king_tower_damage_breakdown, store.tower_points_histograms,
+                store.prediction_last_by_time, store.scored_matches_per_interval, store.hourly_interest_rate,
+                store.interesting_match_highlights, store.store_rewrite_audit, store.time_range_match_counts,
+                graph.node_text_top_terms, graph.node_text_top_terms_by_time, graph.node_rho_moving_average,
+                graph.edge_dst_pos_average, graph.cluster_prediction_last_by_time,
+                graph.approx_node_term_heavy_hitters):
+        assert job(spark, scratch).count() == 0, job.__name__
