@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators import buckets as B
+from matchlens.operators.aggregates import auto_date_histogram
 from matchlens.operators.topk import top_terms, top_terms_by_time
 from matchlens.plans import sqlparts as S
 from matchlens.plans.store import last_by_auto_bucket, last_by_time_sql
@@ -30,12 +31,8 @@ def average_by_auto_bucket(df: DataFrame, ts: str, value: str, out: str,
     non-empty bucket means.  The moving average runs on the per-bucket
     result, before gaps are filled, so empty buckets never enter the frame.
     """
-    lo, hi = B.time_span_seconds(df, ts)
-    schema = f"bucket_start timestamp, {out} double" + (f", {moving} double" if moving else "")
-    if lo is None:
-        return df.sparkSession.createDataFrame([], schema)
-    width = B.auto_time_width((hi - lo) / B.MICROS)
-    per_bucket = df.groupBy(B.time_bucket_key(ts, width).alias("__b")).agg(F.avg(value).alias(out))
+    per_bucket, width = auto_date_histogram(df, ts, [F.avg(value).alias(out)])
+    per_bucket = per_bucket.drop("bucket_start")
     if moving:
         per_bucket = B.moving_average(per_bucket, "__b", out, moving, window)
     filled = B.fill_gaps(per_bucket, "__b", width * B.MICROS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.events import parse_event_time
 from matchlens.functions.scoring import fixed_scorer
 from matchlens.operators import buckets as B
+from matchlens.operators.aggregates import date_histogram, record_count
 from matchlens.operators.histograms import histograms, nested_breakdown
 from matchlens.operators.filters import exists_filter, time_range_filter
 from matchlens.operators.latest import latest_per_key
@@ -44,16 +45,13 @@ def _with_event_time(df: DataFrame) -> DataFrame:
 
 def count_panel(cur: DataFrame) -> DataFrame:
     """Number of current documents, null when there are none."""
-    n = cur.agg(F.count(F.lit(1)).alias("n"))
-    return n.select(F.when(F.col("n") > 0, F.col("n")).cast("bigint").alias("n_matches"))
+    return record_count(cur)
 
 
 def scored_match_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of documents in the store (distinct ids), null when empty."""
     ensure_utc(spark)
-    ids = read_table(spark, root, TABLE).select("doc_id").distinct()
-    n = ids.agg(F.count(F.lit(1)).alias("n"))
-    return n.select(F.when(F.col("n") > 0, F.col("n")).cast("bigint").alias("n_matches"))
+    return record_count(read_table(spark, root, TABLE).select("doc_id").distinct())
 
 
 SCORED_MATCH_COUNT_SQL = (
@@ -246,11 +244,11 @@ def hourly_interest_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of current documents predicted interesting, per UTC hour of event time."""
     cur = _with_event_time(_current(spark, root))
     rows = cur.where(F.col("event_time").isNotNull() & F.col("prediction").isNotNull())
-    hourly = rows.groupBy(B.time_bucket_key("event_time", 3600).alias("__b")).agg(
+    hourly = date_histogram(rows, "event_time", 3600, [
         F.count(F.lit(1)).alias("n_scored"),
-        F.sum((F.col("prediction") == 1.0).cast("int")).alias("n_interesting"))
+        F.sum((F.col("prediction") == 1.0).cast("int")).alias("n_interesting")], bucket="hour_start")
     return hourly.select(
-        B.key_to_timestamp("__b").alias("hour_start"), F.col("n_scored").cast("bigint"),
+        "hour_start", F.col("n_scored").cast("bigint"),
         F.col("n_interesting").cast("bigint"),
         (F.col("n_interesting") / F.col("n_scored")).alias("interest_rate"))
 
