@@ -269,3 +269,24 @@ def test_panels_on_empty_tables(spark, data_dir, scratch):
                 graph.edge_dst_pos_average, graph.cluster_prediction_last_by_time,
                 graph.approx_node_term_heavy_hitters):
         assert job(spark, scratch).count() == 0, job.__name__
+
+
+def test_record_count_and_date_histogram(spark):
+    import datetime
+
+    from matchlens.operators.aggregates import auto_date_histogram, date_histogram, record_count
+
+    empty = spark.createDataFrame([], "k string")
+    assert record_count(empty).first()[0] is None
+    assert record_count(empty, empty_as_null=False).first()[0] == 0
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
+    assert sorted(tuple(r) for r in record_count(df, by=["k"]).collect()) == [("a", 2), ("b", 1)]
+
+    utc = datetime.timezone.utc
+    times = [datetime.datetime(2025, 2, 1, 0, 0, s, tzinfo=utc) for s in (0, 4, 5, 59)]
+    tdf = spark.createDataFrame([(t,) for t in times], "ts timestamp")
+    rows = date_histogram(tdf, "ts", 5, [F.count("*").alias("n")]).collect()
+    got = sorted((r["bucket_start"].astimezone(utc).second, r["n"]) for r in rows)
+    assert got == [(0, 2), (5, 1), (55, 1)]
+    auto, width = auto_date_histogram(tdf, "ts", [F.count("*").alias("n")])
+    assert width == 1 and auto.count() == 4
