@@ -21,15 +21,17 @@ def auto_widths(df: DataFrame, cols: Sequence[str], max_bars: int = 100,
 
 
 def histograms(df: DataFrame, cols: Sequence[str], max_bars: int = 100,
-               name_col: str = "feature", count_col: str = "n_docs") -> DataFrame:
+               name_col: str = "feature", count_col: str = "n_docs",
+               widths: dict[str, float] | None = None) -> DataFrame:
     """Counts per equal-width bin for each column, empty bins included.
 
-    The columns are unpivoted to (feature, value) pairs so one aggregation
+    Widths are automatic (one min/max pass) unless given per column.  The
+    columns are unpivoted to (feature, value) pairs so one aggregation
     covers them all; the partial aggregate on each map task leaves at most
     one row per bin to shuffle.  Nulls fall in no bin.  Output columns:
     ``feature, width, bin_start, n_docs``.
     """
-    widths = auto_widths(df, cols, max_bars)
+    widths = dict(widths) if widths else auto_widths(df, cols, max_bars)
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias(name_col), F.lit(int(widths[c])).cast("bigint").alias("width"),
                  numeric_bin(c, widths[c]).alias("bin_start"))

@@ -21,26 +21,36 @@ def top_terms_list(df: DataFrame, term: str, k: int = 3) -> list[str]:
     return [r[term] for r in top]
 
 
-def label_terms(df: DataFrame, term: str, top: list[str], out_term: str = "term") -> DataFrame:
-    """Replace terms outside ``top`` by a null term with ``is_other`` true."""
+def label_terms(df: DataFrame, term: str, top: list[str], out_term: str = "term",
+                missing: bool = False) -> DataFrame:
+    """Replace terms outside ``top`` by a null term with ``is_other`` true.
+
+    Null terms are dropped, or with ``missing`` kept as a null term with
+    ``is_other`` false (a group of their own).
+    """
     in_top = F.col(term).isin(top) if top else F.lit(False)
-    return df.where(F.col(term).isNotNull()).select(
+    kept = df if missing else df.where(F.col(term).isNotNull())
+    is_other = F.col(term).isNotNull() & ~in_top
+    return kept.select(
         "*",
         F.when(in_top, F.col(term)).alias("__term"),
-        (~in_top).alias("is_other"),
+        F.coalesce(is_other, F.lit(False)).alias("is_other"),
     ).drop(term).withColumnRenamed("__term", out_term)
 
 
-def top_terms(df: DataFrame, term: str, k: int = 3, count_col: str = "n_docs") -> DataFrame:
+def top_terms(df: DataFrame, term: str, k: int = 3, count_col: str = "n_docs", other: bool = True,
+              missing: bool = False) -> DataFrame:
     """The ``k`` most frequent terms, then one "other" row for all the rest.
 
     Output ``term, is_other, n_docs``; the other row has a null term and
-    appears only when there are other texts.  Counts add up to the number of
-    non-null texts.
+    appears only when there are other texts (and ``other`` is set).  With
+    ``missing``, null terms count as one more row (null term, ``is_other``
+    false).  Counts then add up to the number of texts counted.
     """
     top = top_terms_list(df, term, k)
-    labelled = label_terms(df.select(term), term, top)
-    return labelled.groupBy("term", "is_other").agg(F.count(F.lit(1)).alias(count_col))
+    labelled = label_terms(df.select(term), term, top, missing=missing)
+    counts = labelled.groupBy("term", "is_other").agg(F.count(F.lit(1)).alias(count_col))
+    return counts if other else counts.where(~F.col("is_other"))
 
 
 def top_terms_by_time(df: DataFrame, term: str, ts: str, width_seconds: int, k: int = 3,

@@ -290,3 +290,17 @@ def test_record_count_and_date_histogram(spark):
     assert got == [(0, 2), (5, 1), (55, 1)]
     auto, width = auto_date_histogram(tdf, "ts", [F.count("*").alias("n")])
     assert width == 1 and auto.count() == 4
+
+
+def test_histogram_with_given_width_and_top_terms_options(spark):
+    from matchlens.operators.histograms import histograms
+
+    df = spark.createDataFrame([(-1,), (0,), (9,), (30,), (None,)], "x long")
+    got = sorted((r["bin_start"], r["n_docs"]) for r in histograms(df, ["x"], widths={"x": 10}).collect())
+    assert got == [(-10, 1), (0, 2), (10, 0), (20, 0), (30, 1)]
+
+    terms = spark.createDataFrame([(t,) for t in ["a", "a", "a", "b", "b", "c", "d", "e", None]], "text string")
+    no_other = {(r["term"], r["is_other"]): r["n_docs"] for r in top_terms(terms, "text", 3, other=False).collect()}
+    assert no_other == {("a", False): 3, ("b", False): 2, ("c", False): 1}
+    with_missing = {(r["term"], r["is_other"]): r["n_docs"] for r in top_terms(terms, "text", 3, missing=True).collect()}
+    assert with_missing[(None, False)] == 1 and with_missing[(None, True)] == 2
