@@ -256,3 +256,22 @@ def test_replay_publishes_only_new_archive_files(spark, scratch):
     values = [json.loads(r["value"].decode()) for r in log.collect()]
     assert {v["timestamp"] for v in values} == {"2025-03-01T00:00:00.000000"}
     assert sorted(v["Crown"] for v in values) == [1, 2, 3]
+
+
+def test_stream_scores_with_a_trained_pipeline(spark, data_dir, scratch):
+    from matchlens import model as mdl
+
+    raw = spark.read.parquet(os.path.join(data_dir, "sf0.01", "labelled_battles.parquet"))
+    model_path = os.path.join(scratch, "model")
+    result = mdl.train_classifier(raw, max_iter=30, model_path=model_path)
+    feed_dir = os.path.join(scratch, "feed")
+    events = [_event(i) for i in range(12)]
+    _write_feed_file(spark, feed_dir, "f1", [(0, i, json.dumps(e)) for i, e in enumerate(events)])
+    store = DocumentStore(os.path.join(scratch, "store"))
+    drain(jobs.score_feed_to_store(spark, _stream(spark, feed_dir), model_path, store,
+                                   DocumentStore(os.path.join(scratch, "q")), os.path.join(scratch, "chk"), ONCE))
+    streamed = {int(r["doc_id"].rsplit("-", 1)[1]): r["prediction"] for r in store.current(spark).collect()}
+    frame = spark.createDataFrame([tuple(float(e[f]) for f in FEATURES) for e in events],
+                                  ", ".join(f"{f} double" for f in FEATURES))
+    by_pipeline = [r["prediction"] for r in result.model.transform(frame).collect()]
+    assert [streamed[i] for i in range(12)] == by_pipeline
