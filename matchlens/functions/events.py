@@ -88,7 +88,7 @@ def parse_event_columns(df: DataFrame, text_col: str, features: Sequence[str] =
     # Spark pushes a filter below any projection whose columns are all
     # deterministic, substituting the projected expressions into the filter.
     # A filter on ``reason`` would then re-run the staged parse inline, once
-    # per reference.  ``spark_partition_id()`` is non-deterministic (and the
+    # per use.  ``spark_partition_id()`` is non-deterministic (and the
     # test is always true), which keeps such filters above this projection.
     fenced = F.when(F.spark_partition_id() >= 0, reason)
     out = stage3.select(*keep, prefix + "timestamp", *[prefix + f for f in features],
