@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators.buckets import fill_gaps, nice_width, numeric_bin
+from matchlens.session import materialize
 
 
 def auto_widths(df: DataFrame, cols: Sequence[str], max_bars: int = 100,
@@ -57,7 +58,7 @@ def nested_breakdown(df: DataFrame, levels: Sequence[str], max_bars: int = 100,
     binned = df.select(*[numeric_bin(c, widths[c]).alias(c) for c in levels])
     # At most (max_bars + 1) bins per level, so the innermost counts fit one
     # partition; every level below is derived from it without exchanges.
-    finest = binned.groupBy(*levels).agg(F.count(F.lit(1)).alias(count_col)).coalesce(1).persist()
+    finest = materialize(binned.groupBy(*levels).agg(F.count(F.lit(1)).alias(count_col)).coalesce(1))
     outputs = []
     for depth in range(1, len(levels) + 1):
         keys = levels[:depth]

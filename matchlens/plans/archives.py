@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from matchlens.functions.scoring import fixed_scorer
 from matchlens.operators.joins import join_checked
 from matchlens.plans.training import _sql_margin
 from matchlens.schema import ARCHIVE_COLUMNS, FEATURES
-from matchlens.session import ensure_utc
+from matchlens.session import ensure_utc, materialize
 from matchlens.sources.archives import parse_archive, row_indexes, unpivot_archives
 from matchlens.sources.tables import read_table
 
@@ -86,7 +85,7 @@ def archive_quality_report(spark: SparkSession, root: str) -> DataFrame:
         sum(floats).cast("bigint").alias("n_float_cells"),
         F.sha2(F.col("body"), 256).alias("digest"),
     )
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = materialize(stats)
     first = stats.groupBy("digest").agg(F.min("archive_id").alias("__first"))
     joined = join_checked(stats, first, ["digest"], how="left")
     return joined.select(

@@ -14,7 +14,7 @@ from matchlens.operators.aggregates import auto_date_histogram
 from matchlens.operators.topk import top_terms, top_terms_by_time
 from matchlens.plans import sqlparts as S
 from matchlens.plans.store import last_by_auto_bucket, last_by_time_sql
-from matchlens.session import ensure_utc
+from matchlens.session import ensure_utc, materialize
 from matchlens.sources.tables import read_table
 
 
@@ -177,14 +177,12 @@ def approx_node_term_heavy_hitters(spark: SparkSession, root: str, support: floa
 
     The input is scanned once: per-term counts are combined map-side and
     merged, which is exact (well within the allowed count error) and sends
-    at most one row per term per task.  The total is summed from that small
-    per-term result, kept in memory, rather than rescanning the input.
+    at most one row per term per task.  The total is summed from that
+    per-term result, written once to the checkpoint folder, rather than
+    rescanning the input.
     """
-    from pyspark import StorageLevel
-
     docs = _docs(spark, root, "graph_nodes", "global_nodes").where(F.col("text").isNotNull())
-    counts = docs.groupBy(F.col("text").alias("term")).agg(F.count(F.lit(1)).alias("n_docs"))
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = materialize(docs.groupBy(F.col("text").alias("term")).agg(F.count(F.lit(1)).alias("n_docs")))
     total = counts.agg(F.sum("n_docs").alias("n")).first()["n"] or 0
     return counts.where(F.col("n_docs") >= F.lit(support * total)).select(
         "term", F.col("n_docs").cast("bigint"))

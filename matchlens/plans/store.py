@@ -7,7 +7,6 @@ time.  Every panel starts from that set.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from matchlens.operators.latest import latest_per_key
 from matchlens.plans import sqlparts as S
 from matchlens.plans.training import _sql_margin
 from matchlens.schema import FEATURES, TOWER_FEATURES
-from matchlens.session import ensure_utc
+from matchlens.session import ensure_utc, materialize
 from matchlens.sources.tables import read_table
 
 TABLE = "index_writes"
@@ -62,13 +61,13 @@ SCORED_MATCH_COUNT_SQL = (
 # --- crown / king tower breakdowns ---------------------------------------------------
 
 def _kept(cur: DataFrame, cols: list[str]) -> DataFrame:
-    """The needed columns of the current documents, kept for a two-pass panel.
+    """The needed columns of the current documents, materialized for a two-pass panel.
 
-    Automatic widths need a min/max pass before the counting pass; keeping
-    the narrow projection means the latest-write deduplication, which
+    Automatic widths need a min/max pass before the counting pass; writing
+    the narrow projection once means the latest-write deduplication, which
     shuffles the whole write log, runs once.
     """
-    return cur.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(cur.select(*cols))
 
 
 def crown_panel(cur: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE coalesces small shuffles and splits
 # skewed join partitions; RocksDB keeps large streaming state off the heap.
@@ -68,3 +68,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/matchlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where a job reads the same intermediate twice (a min/max pass, then
+    the counting pass).  A reliable checkpoint, unlike a cache, survives the
+    loss of executors and holds no memory after the job; it also cuts the
+    lineage, so the second pass does not repeat the shuffle behind it.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
