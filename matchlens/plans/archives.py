@@ -11,14 +11,14 @@ from matchlens.plans.training import _sql_margin
 from matchlens.schema import ARCHIVE_COLUMNS, FEATURES
 from matchlens.session import ensure_utc, materialize
 from matchlens.sources.archives import parse_archive, row_indexes, unpivot_archives
-from matchlens.sources.tables import read_table
+from matchlens.sources.tables import read_table, spread
 
 TABLE = "battle_archives"
 
 
 def _archives(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, root, TABLE)
+    return spread(read_table(spark, root, TABLE))
 
 
 def rows_from_archives(archives: DataFrame) -> DataFrame:
