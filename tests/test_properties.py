@@ -100,3 +100,60 @@ def test_panels_survive_repartitioning(spark, data_dir, scratch):
         assert len(a) == len(b)
         for x, y in zip(a, b):
             assert all(close(p, q) for p, q in zip(x, y)), (x, y)
+
+
+def _reference_reason(text):
+    """Plain-Python statement of the event rules, for comparison."""
+    import json as js
+
+    if text is None or text.strip(" \t\n\r") == "":
+        return "empty", {}
+    try:
+        value = js.loads(text)
+    except ValueError:
+        return "unparseable", {}
+    if not isinstance(value, dict):
+        return "unparseable", {}
+    ints, bad, missing = {}, False, False
+    for f in FEATURES:
+        if f not in value or value[f] is None:
+            missing = True
+            continue
+        v = value[f]
+        if isinstance(v, int) and not isinstance(v, bool) and -(2 ** 31) <= v < 2 ** 31:
+            ints[f] = v
+        else:
+            bad = True
+    if bad:
+        return "bad_type", ints
+    if missing:
+        return "missing_feature", ints
+    return None, ints
+
+
+FEATURE_VALUES = st.one_of(
+    INT32, st.integers(min_value=2 ** 31, max_value=2 ** 40), st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=4), st.none(), st.booleans(), st.lists(st.integers(), max_size=2))
+EVENT_OBJECTS = st.dictionaries(
+    st.sampled_from([*FEATURES, "crown", "timestamp", "@version", "extra"]), FEATURE_VALUES, max_size=11)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(objects=st.lists(st.tuples(EVENT_OBJECTS, st.integers(min_value=0, max_value=6)), min_size=1, max_size=12))
+def test_event_rules_match_a_plain_python_reading(spark, objects):
+    import json as js
+
+    from matchlens.functions.events import parse_event_columns
+
+    texts = []
+    for obj, cut in objects:
+        text = js.dumps(obj, separators=(",", ":"))
+        texts.append(text[:-cut] if cut and cut < len(text) else text)  # made-up, sometimes truncated
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r["s"]: r for r in parse_event_columns(df, "s").collect()}
+    for text in texts:
+        reason, ints = _reference_reason(text)
+        row = got[text]
+        assert row["reason"] == reason, (text, row["reason"], reason)
+        if reason not in ("empty", "unparseable"):
+            assert {f: row[f] for f in FEATURES if row[f] is not None} == ints, text
