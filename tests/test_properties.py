@@ -157,3 +157,39 @@ def test_event_rules_match_a_plain_python_reading(spark, objects):
         assert row["reason"] == reason, (text, row["reason"], reason)
         if reason not in ("empty", "unparseable"):
             assert {f: row[f] for f in FEATURES if row[f] is not None} == ints, text
+
+
+CELL = st.one_of(st.integers(min_value=0, max_value=7000), st.floats(min_value=0, max_value=7000).map(
+    lambda x: float(int(x))), st.none())
+ARCHIVE = st.dictionaries(
+    st.sampled_from(["TagPlayer", "BattleTime", *FEATURES, "Unnamed: 0"]),
+    st.dictionaries(st.integers(min_value=0, max_value=40).map(str), CELL, max_size=6), max_size=11)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(bodies=st.lists(ARCHIVE, min_size=1, max_size=5))
+def test_archive_unpivot_matches_a_plain_python_reading(spark, bodies):
+    import json as js
+
+    from matchlens.sources.archives import unpivot_archives
+
+    # Made-up archives; tag and time columns get text cells.
+    for body in bodies:
+        for col in ("TagPlayer", "BattleTime"):
+            if col in body:
+                body[col] = {k: (None if v is None else f"#{int(v)}") for k, v in body[col].items()}
+    df = spark.createDataFrame([(i, js.dumps(b)) for i, b in enumerate(bodies)], "archive_id bigint, body string")
+    got = {(r["archive_id"], r["row_index"]): r for r in unpivot_archives(df, keep=("archive_id",)).collect()}
+    want = {}
+    for i, body in enumerate(bodies):
+        known = {c: v for c, v in body.items() if c != "Unnamed: 0"}
+        indexes = {int(k) for cells in known.values() for k in cells}
+        for idx in indexes:
+            row = {}
+            for c in ("TagPlayer", "BattleTime", *FEATURES):
+                v = known.get(c, {}).get(str(idx))
+                row[c] = None if v is None else (v if c in ("TagPlayer", "BattleTime") else int(v))
+            want[(i, idx)] = row
+    assert set(got) == set(want)
+    for key, row in want.items():
+        assert {c: got[key][c] for c in row} == row, key
