@@ -98,6 +98,14 @@ class TrainingResult:
     accuracy: float | None
 
 
+def fit_classifier(raw: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
+                   max_iter: int = 100, reg_param: float = 0.1) -> PipelineModel:
+    """Fit the pipeline on the usable training split only (no report, no save)."""
+    frame = labelled_frame(raw, features, label)
+    train = frame.where(F.col("usable") & ~F.col("is_test"))
+    return build_pipeline(features, label, max_iter, reg_param).fit(train)
+
+
 def train_classifier(raw: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
                      max_iter: int = 100, reg_param: float = 0.1,
                      model_path: str | None = None) -> TrainingResult:

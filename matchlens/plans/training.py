@@ -286,8 +286,7 @@ def train_interest_classifier(spark: SparkSession, root: str, model_path: str |
 
 def svm_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """The fitted classifier's weights (standardized space) and intercept."""
-    result = mdl.train_classifier(_raw(spark, root))
-    svm = result.model.stages[-1]
+    svm = mdl.fit_classifier(_raw(spark, root)).stages[-1]
     rows = [(f, i, float(w)) for i, (f, w) in enumerate(zip(FEATURES, svm.coefficients))]
     rows.append(("intercept", len(FEATURES), float(svm.intercept)))
     return spark.createDataFrame(rows, "term string, position int, weight double")
@@ -296,9 +295,9 @@ def svm_coefficients(spark: SparkSession, root: str) -> DataFrame:
 def holdout_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Held-out counts by true label and predicted class, all four cells present."""
     raw = _raw(spark, root)
-    result = mdl.train_classifier(raw)
+    fitted = mdl.fit_classifier(raw)
     test = mdl.labelled_frame(raw).where(F.col("usable") & F.col("is_test"))
-    scorer = mdl.scorer_from_pipeline(result.model)
+    scorer = mdl.scorer_from_pipeline(fitted)
     scored = test.select(F.col(LABEL).cast("int").alias("label"),
                          scorer.prediction().cast("int").alias("prediction"))
     cells = [(y, p) for y in (0, 1) for p in (0, 1)]
