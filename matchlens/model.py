@@ -213,10 +213,14 @@ def save_scorer(spark: SparkSession, scorer: LinearScorer, path: str) -> None:
 
 
 def load_scorer(spark: SparkSession, path: str) -> LinearScorer:
-    """Load a scorer stored by :func:`save_scorer` or a saved pipeline."""
-    try:
-        return scorer_from_pipeline(load_model(path))
-    except Exception:
-        row = spark.read.parquet(path).first()
-        return LinearScorer(tuple(row["features"]), tuple(row["means"]), tuple(row["stds"]),
-                            tuple(row["weights"]), row["intercept"], row["threshold"])
+    """Load a scorer stored by :func:`save_scorer`, or the newest pipeline saved under ``path``."""
+    from matchlens.sources.store import has_files
+
+    pipeline = latest_version(spark, path)
+    if pipeline is None and has_files(spark, f"{path.rstrip('/')}/metadata"):
+        pipeline = path
+    if pipeline is not None:
+        return scorer_from_pipeline(PipelineModel.load(pipeline))
+    row = spark.read.parquet(path).first()
+    return LinearScorer(tuple(row["features"]), tuple(row["means"]), tuple(row["stds"]),
+                        tuple(row["weights"]), row["intercept"], row["threshold"])
