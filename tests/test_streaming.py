@@ -275,3 +275,14 @@ def test_stream_scores_with_a_trained_pipeline(spark, data_dir, scratch):
                                   ", ".join(f"{f} double" for f in FEATURES))
     by_pipeline = [r["prediction"] for r in result.model.transform(frame).collect()]
     assert [streamed[i] for i in range(12)] == by_pipeline
+
+
+def test_stream_table_reads_a_folder_of_parts(spark, scratch):
+    from matchlens.sources.tables import stream_table
+
+    # Made-up table stored as several part files.
+    spark.range(50).withColumnRenamed("id", "n").repartition(5).write.parquet(os.path.join(scratch, "t.parquet"))
+    q = (stream_table(spark, scratch, "t").writeStream.format("memory").queryName("parts_table")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("parts_table").count() == 50
