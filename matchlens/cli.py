@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "rescore_store_disagreements": store.rescore_store_disagreements,
     "store_rewrite_audit": store.store_rewrite_audit,
     "approx_tower_point_quantiles": store.approx_tower_point_quantiles,
+    "interest_by_crown_difference": store.interest_by_crown_difference,
     "node_text_top_terms": graph.node_text_top_terms,
     "edge_text_top_terms": graph.edge_text_top_terms,
     "node_text_top_terms_by_time": graph.node_text_top_terms_by_time,

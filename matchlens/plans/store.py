@@ -339,6 +339,31 @@ STORE_REWRITE_AUDIT_SQL = (
 )
 
 
+# --- interest_by_crown_difference ------------------------------------------------------------------
+
+def interest_by_crown_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Share of current documents predicted interesting, by crown difference (player minus opponent).
+
+    Documents with a null prediction or crown count are left out.  Shows
+    how strongly the classifier follows the crown balance of a match.
+    """
+    cur = _current(spark, root).where(
+        F.col("prediction").isNotNull() & F.col("Crown").isNotNull() & F.col("CrownOpponent").isNotNull())
+    diff = (F.col("Crown") - F.col("CrownOpponent")).cast("int").alias("crown_difference")
+    agg = cur.groupBy(diff).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_matches"),
+        F.sum((F.col("prediction") == 1.0).cast("int")).cast("bigint").alias("n_interesting"))
+    return agg.withColumn("interest_rate", F.col("n_interesting") / F.col("n_matches"))
+
+
+INTEREST_BY_CROWN_DIFFERENCE_SQL = (
+    f"WITH {S.CURRENT_DOCUMENTS_CTE} SELECT CAST(Crown - CrownOpponent AS INTEGER) AS crown_difference, "
+    "CAST(count(*) AS BIGINT) AS n_matches, CAST(count(*) FILTER (WHERE prediction = 1.0) AS BIGINT) AS n_interesting, "
+    "count(*) FILTER (WHERE prediction = 1.0) / count(*) AS interest_rate FROM cur "
+    "WHERE prediction IS NOT NULL AND Crown IS NOT NULL AND CrownOpponent IS NOT NULL GROUP BY ALL"
+)
+
+
 # --- approx_tower_point_quantiles ------------------------------------------------------------------
 
 QUANTILES = (0.5, 0.9, 0.99)
