@@ -39,6 +39,7 @@ JOBS: dict[str, Job] = {
     "archive_quality_report": archives.archive_quality_report,
     "score_archive_matches": archives.score_archive_matches,
     "player_interest_rates": archives.player_interest_rates,
+    "player_highlight_candidates": archives.player_highlight_candidates,
     "decode_feed_events": feed.decode_feed_events,
     "quarantine_invalid_feed_events": feed.quarantine_invalid_feed_events,
     "feed_partition_lag": feed.feed_partition_lag,

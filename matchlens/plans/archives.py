@@ -62,6 +62,26 @@ def player_interest_rates(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("interest_rate", F.col("n_interesting") / F.col("n_matches"))
 
 
+def player_highlight_candidates(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Per player, the ``k`` archived matches the fixed model finds most interesting.
+
+    Only matches predicted interesting count; ties go to the lower archive
+    id, then row index.  ``row_number() <= k`` per player is planned with a
+    partial group limit before the shuffle, so a player holding a third of
+    all matches sends at most ``k`` rows per map task.
+    """
+    from pyspark.sql import Window
+
+    scorer = fixed_scorer()
+    rows = unpivot_archives(_archives(spark, root), keep=("archive_id",)).where(F.col("TagPlayer").isNotNull())
+    scored = rows.select("TagPlayer", "archive_id", "row_index", scorer.margin().alias("margin"))
+    interesting = scored.where(F.col("margin") > F.lit(scorer.threshold))
+    order = Window.partitionBy("TagPlayer").orderBy(F.desc("margin"), F.asc("archive_id"), F.asc("row_index"))
+    ranked = interesting.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(
+        "TagPlayer", F.col("rank").cast("int"), "archive_id", "row_index", "margin")
+
+
 def archive_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per archive: rows, missing / null / float-written cells, and the file it repeats.
 
@@ -155,3 +175,10 @@ ARCHIVE_QUALITY_REPORT_SQL = (
     "CAST(coalesce(s.n_null, 0) AS BIGINT) AS n_null_cells, CAST(coalesce(s.n_float, 0) AS BIGINT) AS n_float_cells, "
     "d.duplicate_of FROM d LEFT JOIN n USING (archive_id) LEFT JOIN s USING (archive_id)"
 )
+
+PLAYER_HIGHLIGHT_CANDIDATES_SQL = (
+    _rows_sql() + f", m AS (SELECT TagPlayer, archive_id, row_index, {_sql_margin()} AS margin FROM r "
+    "WHERE TagPlayer IS NOT NULL) SELECT TagPlayer, CAST(rank AS INTEGER) AS rank, archive_id, row_index, margin "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY TagPlayer ORDER BY margin DESC, archive_id ASC, row_index ASC) "
+    "AS rank FROM m WHERE margin > 0) WHERE rank <= 3"
+)

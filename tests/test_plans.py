@@ -44,3 +44,10 @@ def test_latest_document_limits_before_the_shuffle(spark, data_dir):
     partial = plan.index("WindowGroupLimit")
     assert "Partial" in plan and plan.rindex("Exchange") < plan.rindex("WindowGroupLimit")
     assert partial >= 0
+
+
+def test_top_k_per_player_limits_before_the_shuffle(spark, data_dir):
+    plan = _plan(archives.player_highlight_candidates(spark, os.path.join(data_dir, "sf0.001")))
+    lines = [line.strip() for line in plan.splitlines()]
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(TagPlayer" in line)
+    assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
