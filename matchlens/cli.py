@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "interesting_match_highlights": store.interesting_match_highlights,
     "rescore_store_disagreements": store.rescore_store_disagreements,
     "store_rewrite_audit": store.store_rewrite_audit,
+    "store_write_latency": store.store_write_latency,
     "approx_tower_point_quantiles": store.approx_tower_point_quantiles,
     "interest_by_crown_difference": store.interest_by_crown_difference,
     "node_text_top_terms": graph.node_text_top_terms,

@@ -364,6 +364,41 @@ INTEREST_BY_CROWN_DIFFERENCE_SQL = (
 )
 
 
+# --- store_write_latency ------------------------------------------------------------------------------
+
+def store_write_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour of write time: writes, and the mean and largest delay from event time to write.
+
+    Every write counts once (a retried batch's copies collapse); writes of
+    documents without a readable event time are left out.  Rewrites after a
+    restart show up as long delays, which is what this watches for.
+    """
+    ensure_utc(spark)
+    writes = read_table(spark, root, TABLE).select("doc_id", "batch_id", "written_at", "timestamp").distinct()
+    timed = _with_event_time(writes).where(F.col("event_time").isNotNull())
+    # Delays are summed as whole microseconds, so the mean does not depend on
+    # the order rows are added in; seconds come after aggregating.
+    delay = F.unix_micros("written_at") - F.unix_micros("event_time")
+    hourly = date_histogram(timed.withColumn("__delay", delay), "written_at", 3600, [
+        F.count(F.lit(1)).cast("bigint").alias("n_writes"),
+        F.sum("__delay").alias("__total"),
+        F.max("__delay").alias("__max")], bucket="hour_start")
+    return hourly.select(
+        "hour_start", "n_writes",
+        (F.col("__total") / F.col("n_writes") / F.lit(1_000_000.0)).alias("mean_delay_seconds"),
+        (F.col("__max") / F.lit(1_000_000.0)).alias("max_delay_seconds"))
+
+
+STORE_WRITE_LATENCY_SQL = (
+    f"WITH w AS (SELECT DISTINCT doc_id, batch_id, written_at, timestamp FROM index_writes), "
+    f"t AS (SELECT written_at, epoch_us(written_at) - epoch_us({S.event_time('timestamp')}) AS d "
+    f"FROM w WHERE {S.event_time('timestamp')} IS NOT NULL) "
+    f"SELECT {S.to_timestamp('CAST(floor(epoch_us(written_at) / 3600000000) AS BIGINT) * 3600000000')} AS hour_start, "
+    "CAST(count(*) AS BIGINT) AS n_writes, CAST(sum(d) AS DOUBLE) / count(*) / 1000000.0 AS mean_delay_seconds, "
+    "max(d) / 1000000.0 AS max_delay_seconds FROM t GROUP BY 1"
+)
+
+
 # --- approx_tower_point_quantiles ------------------------------------------------------------------
 
 QUANTILES = (0.5, 0.9, 0.99)
