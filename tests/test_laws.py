@@ -129,3 +129,19 @@ def test_end_to_end_counts(spark, root):
     assert steps["replay_archives"] == archived
     assert 0 < steps["stream_scoring"] <= archived
     assert steps["scored_match_count"] == 1 and steps["crown_interest_breakdown"] > 0
+
+
+def test_assembling_in_error_mode_fails_on_dirty_rows(spark, root):
+    with pytest.raises(Exception):
+        training.assemble_feature_vectors(spark, root, handle_invalid="error").collect()
+
+
+def test_a_failed_fit_keeps_the_stored_model(spark, root, scratch):
+    path = os.path.join(scratch, "model")
+    raw = spark.read.parquet(os.path.join(root, "labelled_battles.parquet"))
+    mdl.train_classifier(raw, max_iter=10, model_path=path)
+    kept = mdl.latest_version(spark, path)
+    unusable = raw.withColumn("Cluster", F.lit("n/a"))  # no row has a usable label
+    with pytest.raises(Exception):
+        mdl.train_classifier(unusable, max_iter=10, model_path=path)
+    assert mdl.latest_version(spark, path) == kept
