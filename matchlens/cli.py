@@ -122,7 +122,8 @@ def _score_feed(args: argparse.Namespace) -> None:
         source = topic_folder_source(spark, args.topic_folder)
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
     query = jobs.score_feed_to_store(spark, source, args.model, DocumentStore(args.store),
-                                     DocumentStore(args.quarantine), args.checkpoint, trigger, args.on_invalid)
+                                     DocumentStore(args.quarantine), args.checkpoint, trigger, args.on_invalid,
+                                     args.compact_every)
     query.awaitTermination()
 
 
@@ -158,6 +159,7 @@ def main(argv: list[str] | None = None) -> None:
     score.add_argument("--trigger-seconds", type=int, default=5)
     score.add_argument("--once", action="store_true", help="process what is available and stop")
     score.add_argument("--on-invalid", choices=["quarantine", "error"], default="quarantine")
+    score.add_argument("--compact-every", type=int, help="fold the store into a snapshot every N batches")
     score.set_defaults(func=_score_feed)
 
     args = parser.parse_args(argv)

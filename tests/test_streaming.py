@@ -286,3 +286,30 @@ def test_stream_table_reads_a_folder_of_parts(spark, scratch):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.table("parts_table").count() == 50
+
+
+def test_stream_compacts_the_store_every_few_batches(spark, scratch):
+    feed_dir = os.path.join(scratch, "feed")
+    model = os.path.join(scratch, "model")
+    save_scorer(spark, fixed_scorer(), model)
+    for n in range(4):
+        _write_feed_file(spark, feed_dir, f"f{n}", [(0, 10 * n + i, json.dumps(_event(i))) for i in range(3)])
+    store = DocumentStore(os.path.join(scratch, "store"))
+    drain(jobs.score_feed_to_store(spark, _stream(spark, feed_dir), model, store,
+                                   DocumentStore(os.path.join(scratch, "q")), os.path.join(scratch, "chk"), ONCE,
+                                   compact_every=2))
+    assert store.latest_snapshot(spark) == 3
+    assert store.current(spark).count() == 12
+
+
+def test_a_snapshot_without_its_marker_is_ignored(spark, scratch):
+    store = DocumentStore(os.path.join(scratch, "store"))
+    schema = "doc_id string, prediction double"
+    store.write_batch(spark.createDataFrame([("a", 1.0), ("b", 0.0)], schema), 0)
+    # A half-finished compaction: snapshot rows written, marker never written.
+    spark.createDataFrame([("a", 9.0, 0)], "doc_id string, prediction double, _batch bigint").write.parquet(
+        os.path.join(store.snapshot_root, "upto=5-unfinished"))
+    assert store.latest_snapshot(spark) is None
+    assert dict(tuple(r) for r in store.current(spark).collect()) == {"a": 1.0, "b": 0.0}
+    assert store.compact(spark) == 0
+    assert dict(tuple(r) for r in store.current(spark).collect()) == {"a": 1.0, "b": 0.0}
