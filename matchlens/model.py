@@ -155,25 +155,29 @@ def accuracy_of(scored: DataFrame, label: str = LABEL, prediction: str = "predic
 def save_model(model: PipelineModel, path: str) -> str:
     """Store the pipeline as a new version under ``path``; return the version folder.
 
-    Versions are named by UTC save time, so the newest one is the stored
-    model; earlier versions are kept, never deleted.
+    Versions are named by UTC save time.  A version becomes the stored model
+    only once its marker is written, after the save has finished, so a save
+    that fails part-way never replaces the model in use; earlier versions
+    are kept, never deleted.
     """
+    spark = SparkSession.active()
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     version = f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
     model.write().save(version)
+    marker = spark.createDataFrame([(version,)], "folder string")
+    marker.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/markers")
     return version
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest version folder stored under ``path``, if any."""
+    """The newest fully saved version folder under ``path``, if any."""
     from matchlens.sources.store import has_files
 
-    if not has_files(spark, path):
+    markers = f"{path.rstrip('/')}/markers"
+    if not has_files(spark, markers):
         return None
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
-    name = F.regexp_extract("path", r"/(version=[^/]+)/", 1)
-    row = files.where(name != "").select(F.max(name).alias("v")).first()
-    return f"{path.rstrip('/')}/{row['v']}" if row["v"] else None
+    row = spark.read.parquet(markers).agg(F.max("folder").alias("v")).first()
+    return row["v"]
 
 
 def load_model(path: str) -> PipelineModel:

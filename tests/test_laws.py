@@ -145,3 +145,14 @@ def test_a_failed_fit_keeps_the_stored_model(spark, root, scratch):
     with pytest.raises(Exception):
         mdl.train_classifier(unusable, max_iter=10, model_path=path)
     assert mdl.latest_version(spark, path) == kept
+
+
+def test_an_unfinished_model_version_is_not_loaded(spark, root, scratch):
+    path = os.path.join(scratch, "model")
+    raw = spark.read.parquet(os.path.join(root, "labelled_battles.parquet"))
+    mdl.train_classifier(raw, max_iter=10, model_path=path)
+    kept = mdl.latest_version(spark, path)
+    # A save that stopped part-way: a newer version folder without its marker.
+    spark.createDataFrame([("x",)], "v string").write.text(os.path.join(path, "version=99999999T000000-unfinished"))
+    assert mdl.latest_version(spark, path) == kept
+    assert len(mdl.load_model(path).stages) == 3
