@@ -313,3 +313,18 @@ def test_a_snapshot_without_its_marker_is_ignored(spark, scratch):
     assert dict(tuple(r) for r in store.current(spark).collect()) == {"a": 1.0, "b": 0.0}
     assert store.compact(spark) == 0
     assert dict(tuple(r) for r in store.current(spark).collect()) == {"a": 1.0, "b": 0.0}
+
+
+def test_publishing_refuses_a_fresh_checkpoint_over_published_messages(spark, scratch):
+    from matchlens.sources.archives import read_archive_folder
+
+    folder = os.path.join(scratch, "archive")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as fh:
+        fh.write(json.dumps({"TagPlayer": {"0": "p"}, "Crown": {"0": 1}}))  # made-up archive
+    messages = DocumentStore(os.path.join(scratch, "topic"), key=["archive_id", "row_index"])
+    drain(jobs.replay_archives_to_feed(spark, read_archive_folder(spark, folder, stream=True), "matchevents",
+                                       messages, os.path.join(scratch, "chk"), trigger=ONCE))
+    with pytest.raises(RuntimeError):
+        jobs.replay_archives_to_feed(spark, read_archive_folder(spark, folder, stream=True), "matchevents",
+                                     messages, os.path.join(scratch, "other_chk"), trigger=ONCE)
