@@ -4,6 +4,7 @@
     python -m matchlens train /data/labelled.csv /models/interest
     python -m matchlens score-feed --model /models/interest --store /data/store \\
         --quarantine /data/quarantine --checkpoint /chk/score-feed --kafka host:9092 --topic matchevents
+    python -m matchlens compact --store /data/store
 """
 
 from __future__ import annotations
@@ -127,6 +128,14 @@ def _score_feed(args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    from matchlens.sources.store import DocumentStore
+
+    spark = _session(args.master)
+    upto = DocumentStore(args.store, key=args.key).compact(spark, args.upto)
+    print(f"compacted up to batch {upto}")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="matchlens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -162,6 +171,12 @@ def main(argv: list[str] | None = None) -> None:
     score.add_argument("--compact-every", type=int, help="fold the store into a snapshot every N batches")
     score.set_defaults(func=_score_feed)
 
+    compact = sub.add_parser("compact", help="fold a document store's write log into a snapshot")
+    compact.add_argument("--store", required=True)
+    compact.add_argument("--key", default="doc_id", help="document key column")
+    compact.add_argument("--upto", type=int, help="last batch to fold (default: the latest)")
+    compact.set_defaults(func=_compact)
+
     args = parser.parse_args(argv)
     args.func(args)
 

@@ -52,3 +52,13 @@ def test_score_feed_once_from_topic_folder(spark, scratch):
               "--topic-folder", os.path.join(scratch, "topic") + "/*", "--once"])
     docs = DocumentStore(os.path.join(scratch, "store")).current(spark).collect()
     assert [(d["doc_id"], d["prediction"]) for d in docs] == [("matchevents-0-1", 1.0)]
+
+
+def test_compact_command(spark, scratch, capsys):
+    store = DocumentStore(os.path.join(scratch, "store"))
+    store.write_batch(spark.createDataFrame([("a", 1.0)], "doc_id string, prediction double"), 0)
+    store.write_batch(spark.createDataFrame([("a", 0.0)], "doc_id string, prediction double"), 1)
+    cli.main(["compact", "--store", store.path])
+    assert "compacted up to batch 1" in capsys.readouterr().out
+    assert store.latest_snapshot(spark) == 1
+    assert [tuple(r) for r in store.current(spark).collect()] == [("a", 0.0)]
