@@ -156,3 +156,24 @@ def test_an_unfinished_model_version_is_not_loaded(spark, root, scratch):
     spark.createDataFrame([("x",)], "v string").write.text(os.path.join(path, "version=99999999T000000-unfinished"))
     assert mdl.latest_version(spark, path) == kept
     assert len(mdl.load_model(path).stages) == 3
+
+
+def test_validation_counts_add_up_to_the_rows(spark, root):
+    total = spark.read.parquet(os.path.join(root, "labelled_battles.parquet")).count()
+    for r in training.labelled_rows_validation(spark, root).collect():
+        assert r["n_missing"] + r["n_invalid"] + r["n_valid"] == total, r["column_name"]
+
+
+def test_top_terms_add_up_to_the_non_null_texts(spark, root):
+    nodes = spark.read.parquet(os.path.join(root, "graph_nodes.parquet"))
+    texts = nodes.where(F.col("index_name").startswith("global_nodes") & F.col("text").isNotNull()).count()
+    rows = graph.node_text_top_terms(spark, root).collect()
+    assert sum(r["n_docs"] for r in rows) == texts
+    assert sum(1 for r in rows if not r["is_other"]) == 3
+
+
+def test_reference_ids_are_unique(spark, root):
+    from matchlens.plans import feed
+
+    ids = feed.reference_document_ids(spark, root)
+    assert ids.count() == ids.select("ref_doc_id").distinct().count()
