@@ -177,3 +177,15 @@ def test_reference_ids_are_unique(spark, root):
 
     ids = feed.reference_document_ids(spark, root)
     assert ids.count() == ids.select("ref_doc_id").distinct().count()
+
+
+def test_bucket_counts_sum_to_the_counted_documents(spark, root):
+    cur = store.current_documents(spark.read.parquet(os.path.join(root, "index_writes.parquet"))).persist()
+    levels = store.crown_interest_breakdown(spark, root).collect()
+    assert sum(r["n_matches"] for r in levels if r["level"] == 1) == cur.where("prediction IS NOT NULL").count()
+    both = cur.where("prediction IS NOT NULL AND Crown IS NOT NULL AND CrownOpponent IS NOT NULL").count()
+    assert sum(r["n_matches"] for r in levels if r["level"] == 3) == both
+    hist = store.tower_points_histograms(spark, root).collect()
+    for f in TOWER_FEATURES:
+        assert sum(r["n_docs"] for r in hist if r["feature"] == f) == cur.where(F.col(f).isNotNull()).count()
+    cur.unpersist()
