@@ -45,6 +45,23 @@ def holdout_flag(row_index: str = "row_index", modulus: int = HOLDOUT_MODULUS):
     return (integer_text(row_index) % F.lit(modulus)) == 0
 
 
+def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int | None = None,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows into disjoint training and held-out sets of about ``weights``.
+
+    Without ``key`` this is ``randomSplit``, which can pick different rows
+    on a different partitioning even with a seed.  With ``key`` each row
+    goes by a hash of that column, so the split repeats on any partitioning
+    and rerun.
+    """
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    share = weights[0] / (weights[0] + weights[1])
+    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed or 0)), F.lit(1_000_000)) / F.lit(1_000_000.0)
+    return df.where(bucket < share), df.where(bucket >= share)
+
+
 def labelled_frame(raw: DataFrame, features: Sequence[str] = FEATURES,
                    label: str = LABEL) -> DataFrame:
     """Cast rows plus ``usable`` and ``is_test`` flags.

@@ -304,3 +304,15 @@ def test_histogram_with_given_width_and_top_terms_options(spark):
     assert no_other == {("a", False): 3, ("b", False): 2, ("c", False): 1}
     with_missing = {(r["term"], r["is_other"]): r["n_docs"] for r in top_terms(terms, "text", 3, missing=True).collect()}
     assert with_missing[(None, False)] == 1 and with_missing[(None, True)] == 2
+
+
+def test_keyed_train_test_split_is_disjoint_complete_and_repeatable(spark):
+    df = spark.range(2000).withColumn("k", F.col("id").cast("string"))
+    train, test = mdl.train_test_split(df, (0.8, 0.2), key="k")
+    a, b = train.count(), test.count()
+    assert a + b == 2000 and train.join(test, "id").count() == 0
+    assert 0.15 < b / 2000 < 0.25
+    again = mdl.train_test_split(df.repartition(7), (0.8, 0.2), key="k")[1]
+    assert test.exceptAll(again).count() == 0 and again.exceptAll(test).count() == 0
+    r_train, r_test = mdl.train_test_split(df, (0.8, 0.2), seed=3)
+    assert r_train.count() + r_test.count() == 2000
