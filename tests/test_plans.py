@@ -51,3 +51,15 @@ def test_top_k_per_player_limits_before_the_shuffle(spark, data_dir):
     lines = [line.strip() for line in plan.splitlines()]
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(TagPlayer" in line)
     assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
+
+
+def test_stream_scoring_has_no_python(spark, data_dir):
+    from matchlens.functions.scoring import fixed_scorer
+    from matchlens.sources.feed import parse_envelopes
+    from matchlens.sources.tables import stream_table
+
+    stream = stream_table(spark, os.path.join(data_dir, "sf0.001"), "feed_messages")
+    scored = parse_envelopes(stream).withColumn("margin", fixed_scorer().margin())
+    assert scored.isStreaming
+    plan = scored._jdf.queryExecution().analyzed().toString()
+    assert "PythonUDF" not in plan and "pythonUDF" not in plan
