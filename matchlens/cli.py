@@ -4,6 +4,8 @@
     python -m matchlens train /data/labelled.csv /models/interest
     python -m matchlens score-feed --model /models/interest --store /data/store \\
         --quarantine /data/quarantine --checkpoint /chk/score-feed --kafka host:9092 --topic matchevents
+    python -m matchlens score-lines --landing /data/landing --model /models/interest --store /data/store \\
+        --quarantine /data/quarantine --checkpoint /chk/score-lines
     python -m matchlens compact --store /data/store
 """
 
@@ -128,6 +130,20 @@ def _score_feed(args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _score_lines(args: argparse.Namespace) -> None:
+    from matchlens.sources.landing import read_landing_folder
+    from matchlens.sources.store import DocumentStore
+    from matchlens.streaming import jobs
+
+    spark = _session(args.master)
+    lines = read_landing_folder(spark, args.landing, stream=True)
+    trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
+    query = jobs.score_text_stream(spark, lines, "line", ["file_name", "line_no"], ":", args.model,
+                                   DocumentStore(args.store), DocumentStore(args.quarantine), args.checkpoint,
+                                   trigger, args.on_invalid, args.compact_every)
+    query.awaitTermination()
+
+
 def _compact(args: argparse.Namespace) -> None:
     from matchlens.sources.store import DocumentStore
 
@@ -171,6 +187,16 @@ def main(argv: list[str] | None = None) -> None:
     score.add_argument("--compact-every", type=int, help="fold the store into a snapshot every N batches")
     score.set_defaults(func=_score_feed)
 
+    lines = sub.add_parser("score-lines", help="score the poller's landing folder into the document store")
+    lines.add_argument("--landing", required=True, help="landing folder of JSON-lines files")
+    for name in ("--model", "--store", "--quarantine", "--checkpoint"):
+        lines.add_argument(name, required=True)
+    lines.add_argument("--trigger-seconds", type=int, default=5)
+    lines.add_argument("--once", action="store_true", help="process what is available and stop")
+    lines.add_argument("--on-invalid", choices=["quarantine", "error"], default="quarantine")
+    lines.add_argument("--compact-every", type=int, help="fold the store into a snapshot every N batches")
+    lines.set_defaults(func=_score_lines)
+
     compact = sub.add_parser("compact", help="fold a document store's write log into a snapshot")
     compact.add_argument("--store", required=True)
     compact.add_argument("--key", default="doc_id", help="document key column")

@@ -62,3 +62,23 @@ def test_compact_command(spark, scratch, capsys):
     assert "compacted up to batch 1" in capsys.readouterr().out
     assert store.latest_snapshot(spark) == 1
     assert [tuple(r) for r in store.current(spark).collect()] == [("a", 0.0)]
+
+
+def test_score_lines_once_from_a_landing_folder(spark, scratch):
+    folder = os.path.join(scratch, "landing", "host-000")
+    os.makedirs(folder)
+    # Made-up poller lines: one event and one error body.
+    event = {"timestamp": "2025-02-01T00:00:01", "Crown": 3, "KingTower": 4000, "LeftPrincess": 1,
+             "RigthPrincess": 1, "CrownOpponent": 0, "KingTowerOpponent": 0, "LeftPrincessOpponent": 0,
+             "RigthPrincessOpponent": 0}
+    with open(os.path.join(folder, "poll-00.json"), "w") as fh:
+        fh.write(json.dumps(event) + "\n" + '{"error": "timeout"}' + "\n")
+    model = os.path.join(scratch, "model")
+    save_scorer(spark, fixed_scorer(), model)
+    cli.main(["score-lines", "--landing", os.path.join(scratch, "landing"), "--model", model,
+              "--store", os.path.join(scratch, "store"), "--quarantine", os.path.join(scratch, "q"),
+              "--checkpoint", os.path.join(scratch, "chk"), "--once"])
+    docs = DocumentStore(os.path.join(scratch, "store")).current(spark).collect()
+    assert [(d["doc_id"], d["prediction"]) for d in docs] == [("host-000/poll-00.json:1", 1.0)]
+    reasons = [r["reason"] for r in DocumentStore(os.path.join(scratch, "q")).current(spark).collect()]
+    assert reasons == ["missing_feature"]
