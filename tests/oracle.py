@@ -75,8 +75,31 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return list(pdf.columns), rows_of(pdf, list(pdf.columns))
 
 
+# DuckDB column types and the Spark types they correspond to.
+DUCKDB_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "FLOAT": "float", "VARCHAR": "string",
+    "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp", "BLOB": "binary", "DATE": "date",
+    "DOUBLE[]": "array<double>",
+}
+
+
+def duckdb_types(root: str, sql: str) -> list[tuple[str, str]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return [(row[0], DUCKDB_TO_SPARK.get(row[1], row[1])) for row in con.execute(f"DESCRIBE {sql}").fetchall()]
+
+
 def assert_same(df, root: str, sql: str) -> int:
-    """Assert equal rows (order-insensitive, doubles rounded); return the row count."""
+    """Assert equal column names and types, and equal rows (order-insensitive, doubles rounded).
+
+    Returns the row count.
+    """
+    spark_types = [(f.name, f.dataType.simpleString()) for f in df.schema]
+    assert spark_types == duckdb_types(root, sql), (spark_types, duckdb_types(root, sql))
     columns, got = spark_rows(df)
     expected_frame = duckdb_frame(root, sql)
     assert list(expected_frame.columns) == columns, (list(expected_frame.columns), columns)
