@@ -316,3 +316,27 @@ def test_keyed_train_test_split_is_disjoint_complete_and_repeatable(spark):
     assert test.exceptAll(again).count() == 0 and again.exceptAll(test).count() == 0
     r_train, r_test = mdl.train_test_split(df, (0.8, 0.2), seed=3)
     assert r_train.count() + r_test.count() == 2000
+
+
+def test_event_time_and_stamps_do_not_depend_on_the_session_zone(spark):
+    from matchlens.functions.events import stamp_time
+
+    df = spark.createDataFrame([("2025-02-01T10:00:00",)], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = df.select(F.unix_micros(parse_event_time("t")).alias("us"),
+                        stamp_time(parse_event_time("t")).alias("stamp")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row["us"] == 1738404000000000
+    assert row["stamp"] == "2025-02-01T10:00:00.000000"
+
+
+def test_time_range_filter_with_open_bounds(spark):
+    from matchlens.operators.filters import time_range_filter
+
+    df = spark.createDataFrame([("2025-02-09T23:59:59",), ("2025-02-10T00:00:00",), (None,)], "t string")
+    timed = df.withColumn("ts", parse_event_time("t"))
+    assert time_range_filter(timed, "ts", start="2025-02-10T00:00:00").count() == 1
+    assert time_range_filter(timed, "ts", end="2025-02-10T00:00:00").count() == 1
+    assert time_range_filter(timed, "ts").count() == 2
