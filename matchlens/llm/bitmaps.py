@@ -14,9 +14,9 @@ BITS = 27  # 16 MB, whatever the size of the data
 _BUCKET = 32768  # bits in each of Spark's partial bitmaps
 
 
-def bitmap_of(df: DataFrame, column: str) -> np.ndarray:
-    """The bitmap of a column of 64-bit hashes; two bits stand for each number."""
-    places = [F.shiftrightunsigned(column, 64 - BITS) + 1, F.col(column).bitwiseAND((1 << BITS) - 1) + 1]
+def bitmap_of(df: DataFrame, column: str, width: int = 64) -> np.ndarray:
+    """The bitmap of a column of hashes of ``width`` bits; two bits stand for each number."""
+    places = [F.shiftrightunsigned(column, width - BITS) + 1, F.col(column).bitwiseAND((1 << BITS) - 1) + 1]
     parts = (df.select(F.explode(F.array(*places)).alias("place"))
              .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
@@ -27,9 +27,9 @@ def bitmap_of(df: DataFrame, column: str) -> np.ndarray:
     return bitmap
 
 
-def contains(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each unsigned 64-bit number, whether the bitmap may hold it."""
+def contains(bitmap: np.ndarray, values: np.ndarray, width: int = 64) -> np.ndarray:
+    """For each unsigned number of ``width`` bits, whether the bitmap may hold it."""
     result = np.ones(len(values), dtype=bool)
-    for places in (values >> np.uint64(64 - BITS), values & np.uint64((1 << BITS) - 1)):
+    for places in (values >> np.uint64(width - BITS), values & np.uint64((1 << BITS) - 1)):
         result &= (bitmap[(places >> np.uint64(3)).astype(np.int64)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
     return result

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.bitmaps import bitmap_of, contains
 from matchlens.llm.words import distinct, mix, slices
-from matchlens.session import materialize
+from matchlens.session import materialize, run_folder
 
 LENGTH = 50
 MARKER = 24             # bytes of a marker
+MARKER_BITS = 40        # of its hash; texts are compared, so fewer bits only cost time
 STRETCH = 1 << 19       # bytes examined at once; stretches overlap, so no window is lost
 SNIPPETS_AT_ONCE = 100_000
 LARGE_GROUP = 20_000    # a marker with more surroundings than this is dealt out by whole windows
@@ -142,7 +143,8 @@ def repeated_spans(df: DataFrame, length: int = LENGTH) -> DataFrame:
     def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
             found = [distinct(np.concatenate([
-                markers(np.frombuffer(part, dtype=np.uint8), length)[0] for _, part in _stretches(text, length)]))
+                markers(np.frombuffer(part, dtype=np.uint8), length)[0] for _, part in _stretches(text, length)])
+                >> np.uint64(64 - MARKER_BITS))
                 for text in frame["text"]]
             values = np.sort(np.concatenate(found))
             first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else values[:0]
@@ -151,30 +153,54 @@ def repeated_spans(df: DataFrame, length: int = LENGTH) -> DataFrame:
 
     shared = (df.select("text").mapInPandas(mark, "marker long, several boolean").groupBy("marker")
               .agg(F.count(F.lit(1)).alias("n"), F.max("several").alias("several")).where("n > 1 OR several"))
-    known = spark.sparkContext.broadcast(bitmap_of(shared, "marker"))
-
-    def surroundings(frames: Iterator[pd.DataFrame], whole: bool) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, limit=1 << 21):
-            rows = []
-            for number, text in zip(frame["doc_id"], frame["text"], strict=True):
-                for offset, part in _stretches(text, length):
-                    hashes, first, last = markers(np.frombuffer(part, dtype=np.uint8), length)
-                    kept = contains(known.value, hashes)
-                    for marker, begin, end in zip(hashes[kept].view(np.int64).tolist(), first[kept].tolist(),
-                                                  last[kept].tolist(), strict=True):
-                        snippet = part[begin:end + length]
-                        content = xxhash.xxh3_64_intdigest(snippet) - (1 << 63)
-                        rows.append((marker, content, number, snippet if whole else offset + begin))
-            yield pd.DataFrame(rows, columns=["marker", "content", "doc_id", "snippet" if whole else "start"])
+    known = spark.sparkContext.broadcast(bitmap_of(shared, "marker", MARKER_BITS))
+
+    def found(frame: pd.DataFrame, wanted: np.ndarray) -> Iterator[tuple]:
+        """Marker, content hash, document, start and text of the windows around each wanted marker."""
+        for number, text in zip(frame["doc_id"], frame["text"], strict=True):
+            for offset, part in _stretches(text, length):
+                hashes, first, last = markers(np.frombuffer(part, dtype=np.uint8), length)
+                hashes >>= np.uint64(64 - MARKER_BITS)
+                kept = contains(wanted, hashes, MARKER_BITS)
+                for marker, begin, end in zip(hashes[kept].view(np.int64).tolist(), first[kept].tolist(),
+                                              last[kept].tolist(), strict=True):
+                    snippet = part[begin:end + length]
+                    yield marker, xxhash.xxh3_64_intdigest(snippet) - (1 << 63), number, offset + begin, snippet
+
+    def occur(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in slices(frames, limit=1 << 22):
+            rows = [(*row[:4], len(row[4])) for row in found(frame, known.value)]
+            yield pd.DataFrame(rows, columns=["marker", "content", "doc_id", "start", "size"])
 
     texts = df.select("doc_id", "text")
-    contents = (texts.mapInPandas(lambda frames: surroundings(frames, True),
-                                  "marker long, content long, doc_id long, snippet binary")
-                .groupBy("marker", "content", "snippet").agg(F.min("doc_id").alias("first_doc")))
-    contents = materialize(contents)
-    large = contents.groupBy("marker").count().where(F.col("count") > LARGE_GROUP).select("marker", F.lit(True).alias("large"))
+    folder = run_folder(spark, "repeated-passages")
+    texts.mapInPandas(occur, "marker long, content long, doc_id long, start long, size int").write.parquet(folder)
+    occurrences = spark.read.parquet(folder)
+    occurrences.groupBy("marker", "content").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.max("size").alias("size")
+    ).write.parquet(f"{folder}-contents")
+    contents = spark.read.parquet(f"{folder}-contents")
+    groups = contents.groupBy("marker").agg(F.count(F.lit(1)).alias("n"), F.min("earliest").alias("low"),
+                                            F.max("latest").alias("high")).where("low < high")
+    groups = materialize(groups.select("marker", "n"))
+    # Where all documents have the same text around a marker, there is nothing to compare.
+    alike = (contents.join(groups.where("n = 1"), "marker").where("earliest < latest")
+             .select("marker", "content", F.lit(0).alias("from"), F.col("size").alias("to"), "earliest"))
+
+    mixed = spark.sparkContext.broadcast(bitmap_of(groups.where("n > 1"), "marker", MARKER_BITS))
+
+    def quote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in slices(frames, limit=1 << 22):
+            rows = [(marker, content, number, snippet)
+                    for marker, content, number, _, snippet in found(frame, mixed.value)]
+            quoted = pd.DataFrame(rows, columns=["marker", "content", "doc_id", "snippet"])
+            yield quoted.sort_values("doc_id").drop_duplicates(["marker", "content"])
+
+    quoted = (texts.mapInPandas(quote, "marker long, content long, doc_id long, snippet binary")
+              .groupBy("marker", "content", "snippet").agg(F.min("doc_id").alias("first_doc")))
+    large = groups.where(F.col("n") > LARGE_GROUP).select("marker", F.lit(True).alias("large"))
     places = F.sequence(F.lit(0), F.octet_length("snippet") - length)
-    dealt = (contents.join(large, "marker", "left")
+    dealt = (quoted.join(large, "marker", "left")
              .withColumn("shift", F.explode(F.when(F.col("large"), places).otherwise(F.array(F.lit(0)))))
              .withColumn("snippet", F.when(F.col("large"), F.substring("snippet", F.col("shift") + 1, F.lit(length)))
                          .otherwise(F.col("snippet")))
@@ -195,12 +221,10 @@ def repeated_spans(df: DataFrame, length: int = LENGTH) -> DataFrame:
         if len(together):
             yield _earliest(together, length)
 
-    earliest = (dealt.select("marker", "content", "shift", "snippet", "group", "first_doc").repartition("group")
+    compared = (dealt.select("marker", "content", "shift", "snippet", "group", "first_doc").repartition("group")
                 .sortWithinPartitions("group").mapInPandas(
         compare, "marker long, content long, from int, to int, earliest long"))
-    occurrences = texts.mapInPandas(lambda frames: surroundings(frames, False),
-                                    "marker long, content long, doc_id long, start long")
-    return (occurrences.join(earliest, ["marker", "content"]).where("earliest < doc_id")
+    return (occurrences.join(alike.unionByName(compared), ["marker", "content"]).where("earliest < doc_id")
             .select("doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")))
 
 
@@ -231,9 +255,22 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
     and are compared with others only.
     """
     texts = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    spans = merged(repeated_spans(texts.where("doc_id IS NOT NULL"), length))
-    spans = spans.withColumnRenamed("doc_id", "_spans_of").withColumnsRenamed({"starts": "_starts", "ends": "_ends"})
-    joined = df.join(spans, F.col(doc_id).cast("long") == F.col("_spans_of"), "left").drop("_spans_of")
+    spark, key = df.sparkSession, F.xxhash64(F.col(doc_id).cast("long"))
+    folder = run_folder(spark, "repeated-spans")
+    merged(repeated_spans(texts.where("doc_id IS NOT NULL"), length)).write.parquet(folder)
+    spans = spark.read.parquet(folder).withColumnsRenamed(
+        {"doc_id": "_spans_of", "starts": "_starts", "ends": "_ends"})
+    affected = spark.sparkContext.broadcast(bitmap_of(spans.select(F.xxhash64("_spans_of").alias("key")), "key"))
+
+    @F.pandas_udf("boolean")
+    def may_change(keys: pd.Series) -> pd.Series:
+        return pd.Series(contains(affected.value, keys.to_numpy(np.int64).view(np.uint64)))
+
+    # Only texts that lose something are shuffled.
+    same = df.where(~may_change(key)).withColumns(
+        {name: F.lit(None).cast("array<long>") for name in ("_starts", "_ends")})
+    joined = df.where(may_change(key)).join(spans, F.col(doc_id).cast("long") == F.col("_spans_of"), "left")
+    joined = joined.drop("_spans_of").unionByName(same)
     data = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
     begins = F.concat(F.array(F.lit(0).cast("long")), F.coalesce("_ends", F.array().cast("array<long>")))
     ends = F.concat(F.coalesce("_starts", F.array().cast("array<long>")), F.array(F.octet_length(data).cast("long")))
