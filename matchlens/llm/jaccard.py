@@ -6,7 +6,7 @@ Their overlap is then counted in fragments: the order is cut into ranges, each
 range is compared on its own, and the partial counts are summed per pair.
 
 Texts with equal sets are one node, however many there are.  Within a group of
-candidates each node meets one leader first; only nodes that this leaves in
+candidates each node meets a few leaders first; only nodes that this leaves in
 different components are compared with each other.  A large group of copies so
 needs few comparisons, and no link that matters is left out.
 """
@@ -24,12 +24,15 @@ from pyspark.sql.window import Window
 
 from matchlens.llm.bitmaps import bitmap_of, contains
 from matchlens.llm.graph import components
+from matchlens.llm.stages import stored
 from matchlens.llm.words import distinct, sequence_hashes, slices, word_hashes
 from matchlens.session import materialize
 
 WORDS = 5
 PERCENT = 75
-FREQUENT = 1 << 16      # shingles put last in the order; the choice affects speed only
+SHARED = 3              # first shingles that a pair must share, where its sets are large enough
+LEADERS = 4             # nodes of each group that all its nodes are compared with first
+FREQUENT = 1 << 18      # shingles put last in the order; the choice affects speed only
 FRAGMENT_BITS = 3       # the order is cut into 2 ** FRAGMENT_BITS ranges
 
 
@@ -51,9 +54,9 @@ def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def _per_slice(df: DataFrame, work, schema: str) -> DataFrame:
+def _per_slice(df: DataFrame, work, schema: str, limit: int = 1 << 23) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames):
+        for frame in slices(frames, limit=limit):
             yield work(frame)
 
     return df.mapInPandas(run, schema)
@@ -62,28 +65,59 @@ def _per_slice(df: DataFrame, work, schema: str) -> DataFrame:
 def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     """The shingles found in most texts, the most frequent last."""
     def count(frame: pd.DataFrame) -> pd.DataFrame:
-        values = np.sort(np.concatenate(shingle_sets(frame["text"].tolist(), words)))
+        sets = {_node(found): found for found in shingle_sets(frame["text"].tolist(), words)}
+        values = np.sort(np.concatenate(list(sets.values())))
         starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else values[:0]
         counts = np.diff(np.concatenate([starts, [len(values)]])).astype(np.int64)
-        return pd.DataFrame({"shingle": values[starts[counts > 2]].view(np.int64), "n": counts[counts > 2]})
+        return pd.DataFrame({"shingle": values[starts[counts > 1]].view(np.int64), "n": counts[counts > 1]})
 
-    top = (_per_slice(texts, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = (_per_slice(texts, count, "shingle long, n long", 1 << 25).groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
     return top["shingle"].to_numpy(dtype=np.int64)[::-1].view(np.uint64)
 
 
 def _first_shingles(shingles: np.ndarray, ordered: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
-    """The part of a set in which any similar set must share a shingle."""
+    """The part of a set in which any similar set must share ``SHARED`` shingles, or as many as it needs to."""
     needed = -(-percent * len(shingles) // 100)
     if len(ordered):
         place = np.minimum(np.searchsorted(ordered, shingles), len(ordered) - 1)
         late = ordered[place] == shingles
         shingles = np.concatenate([shingles[~late], shingles[late][np.argsort(ranks[place[late]])]])
-    return shingles[:len(shingles) - needed + 1]
+    return shingles[:len(shingles) - needed + SHARED]
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a, b, a_size, b_size``) whose sets are similar enough, by overlaps summed over fragments."""
+def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a, b, a_size, b_size``, a row for each shared first shingle) whose sets could be similar enough.
+
+    Beyond the first shingles, a pair can share no more than the rest of the
+    larger set; the shared first ones must make up what is then missing.
+    """
+    small, large = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    needed = F.ceil((small + large) * percent / (100 + percent))
+    missing = needed - F.ceil(large * percent / 100) + SHARED
+    return (pairs.where(small * 100 >= large * percent).groupBy("a", "b", "a_size", "b_size").count()
+            .where(F.col("count") >= F.least(missing, needed)).drop("count"))
+
+
+def _links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough, by overlaps summed over fragments of the order."""
+    spark = texts.sparkSession
+    pairs = stored(pairs, "near-pairs")
+    known = spark.sparkContext.broadcast(bitmap_of(pairs.select("a").union(pairs.select("b")).distinct(), "a"))
+
+    def fragments(frame: pd.DataFrame) -> pd.DataFrame:
+        sets = {_node(found): found for found in shingle_sets(frame["text"].tolist(), words) if len(found)}
+        nodes = np.array(list(sets), dtype=np.int64)
+        rows = []
+        for node in nodes[contains(known.value, nodes.view(np.uint64))].tolist():
+            ranges = sets[node] >> np.uint64(64 - FRAGMENT_BITS)
+            cuts = np.searchsorted(ranges, np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64))
+            rows += [(node, number, part.view(np.int64))
+                     for number, part in enumerate(np.split(sets[node], cuts)) if len(part)]
+        return pd.DataFrame(rows, columns=["node", "fragment", "shingles"])
+
+    sets = stored(_per_slice(texts, fragments, "node long, fragment int, shingles array<long>")
+                  .dropDuplicates(["node", "fragment"]), "near-sets")
     left = sets.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("one"))
     right = sets.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("other"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -128,45 +162,35 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
             "size": np.repeat(np.array([len(found) for found in sets.values()], dtype=np.int32), sizes)})
 
     group = Window.partitionBy("shingle")
-    met = materialize(
-        _per_slice(texts.select("text"), first, "shingle long, node long, size int")
-        .withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group),
-                      "leader": F.min(F.struct("size", "node")).over(group)})
-        .where("low < high").select("shingle", "node", "size", "leader"))
-
-    known = spark.sparkContext.broadcast(bitmap_of(met.select("node").distinct(), "node"))
-
-    def fragments(frame: pd.DataFrame) -> pd.DataFrame:
-        sets = {_node(found): found for found in shingle_sets(frame["text"].tolist(), words) if len(found)}
-        nodes = np.array(list(sets), dtype=np.int64)
-        rows = []
-        for node in nodes[contains(known.value, nodes.view(np.uint64))].tolist():
-            owners = sets[node] >> np.uint64(64 - FRAGMENT_BITS)
-            cuts = np.searchsorted(owners, np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64))
-            rows += [(node, number, part.view(np.int64))
-                     for number, part in enumerate(np.split(sets[node], cuts)) if len(part)]
-        return pd.DataFrame(rows, columns=["node", "fragment", "shingles"])
-
-    sets = materialize(_per_slice(texts.select("text"), fragments, "node long, fragment int, shingles array<long>")
-                       .dropDuplicates(["node", "fragment"]))
-
-    def close(one: str, other: str):
-        return F.least(one, other) * 100 >= F.greatest(one, other) * percent
-
-    led = (met.where("node <> leader.node").where(close("size", "leader.size"))
-           .select(F.col("leader.node").alias("a"), F.col("node").alias("b"), F.col("leader.size").alias("a_size"),
-                   F.col("size").alias("b_size")).distinct())
-    links = materialize(_links(led, sets, percent))
+    met = stored(_per_slice(texts.select("text"), first, "shingle long, node long, size int")
+                 .withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group)})
+                 .where("low < high").select("shingle", "node", "size").distinct(), "near-shingles")
+    # The text that others were copied from has the fewest shingles of its own, and so leads best.
+    own = met.groupBy("node", "size").agg((F.lit(0.0) - F.count(F.lit(1)) / F.col("size")).alias("order"))
+    ranks = {"leader_0": F.struct("order", "node", "size")} | {
+        f"leader_{number}": F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", "size")
+        for number in range(1, LEADERS)}
+    leaders = (met.join(own.select("node", "order"), "node").groupBy("shingle")
+               .agg(*[F.min(rank).alias(name) for name, rank in ranks.items()]))
+    led = met.join(leaders, "shingle").withColumn("leader", F.explode(F.array_distinct(F.array(
+        *[F.struct(f"{name}.node", f"{name}.size") for name in ranks])))).where("node <> leader.node")
+    swap = F.col("node") < F.col("leader.node")
+    led = led.select(F.when(swap, F.col("node")).otherwise(F.col("leader.node")).alias("a"),
+                     F.when(swap, F.col("leader.node")).otherwise(F.col("node")).alias("b"),
+                     F.when(swap, F.col("size")).otherwise(F.col("leader.size")).alias("a_size"),
+                     F.when(swap, F.col("leader.size")).otherwise(F.col("size")).alias("b_size"), "shingle").distinct()
+    links = materialize(_links(texts.select("text"), _candidates(led, percent), words, percent))
     parts = components(links)
-    placed = (met.select("shingle", "node", "size").join(parts, "node", "left")
+
+    placed = (met.join(parts, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = materialize(placed.join(mixed.select("shingle"), "shingle"))
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = stored(placed.join(mixed.where("low < high").select("shingle"), "shingle"), "near-mixed")
     one = placed.select("shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("c"))
     other = placed.select("shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("d"))
-    rest = (one.join(other, (one["shingle"] == other["shingle"]) & F.expr("a < b AND c <> d") & close("a_size", "b_size"))
-            .select("a", "b", "a_size", "b_size").distinct())
-    more = materialize(_links(rest, sets, percent))
+    near = (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent) & F.expr("a < b AND c <> d")
+    rest = one.join(other, (one["shingle"] == other["shingle"]) & near).select("a", "b", "a_size", "b_size")
+    more = materialize(_links(texts.select("text"), _candidates(rest, percent), words, percent))
     parts = components(links.union(more)) if not more.isEmpty() else parts
 
     grouped = documents.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.bitmaps import bitmap_of, contains
+from matchlens.llm.stages import stored
 from matchlens.llm.words import distinct, mix, slices
-from matchlens.session import materialize, run_folder
+from matchlens.session import materialize
 
 LENGTH = 50
 MARKER = 24             # bytes of a marker
@@ -173,13 +174,10 @@ def repeated_spans(df: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pd.DataFrame(rows, columns=["marker", "content", "doc_id", "start", "size"])
 
     texts = df.select("doc_id", "text")
-    folder = run_folder(spark, "repeated-passages")
-    texts.mapInPandas(occur, "marker long, content long, doc_id long, start long, size int").write.parquet(folder)
-    occurrences = spark.read.parquet(folder)
-    occurrences.groupBy("marker", "content").agg(
-        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.max("size").alias("size")
-    ).write.parquet(f"{folder}-contents")
-    contents = spark.read.parquet(f"{folder}-contents")
+    occurrences = stored(texts.mapInPandas(
+        occur, "marker long, content long, doc_id long, start long, size int"), "repeated-passages")
+    contents = stored(occurrences.groupBy("marker", "content").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.max("size").alias("size")), "passages")
     groups = contents.groupBy("marker").agg(F.count(F.lit(1)).alias("n"), F.min("earliest").alias("low"),
                                             F.max("latest").alias("high")).where("low < high")
     groups = materialize(groups.select("marker", "n"))
@@ -256,9 +254,7 @@ def remove_repeats(df: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
     """
     texts = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     spark, key = df.sparkSession, F.xxhash64(F.col(doc_id).cast("long"))
-    folder = run_folder(spark, "repeated-spans")
-    merged(repeated_spans(texts.where("doc_id IS NOT NULL"), length)).write.parquet(folder)
-    spans = spark.read.parquet(folder).withColumnsRenamed(
+    spans = stored(merged(repeated_spans(texts.where("doc_id IS NOT NULL"), length)), "repeated-spans").withColumnsRenamed(
         {"doc_id": "_spans_of", "starts": "_starts", "ends": "_ends"})
     affected = spark.sparkContext.broadcast(bitmap_of(spans.select(F.xxhash64("_spans_of").alias("key")), "key"))
 
