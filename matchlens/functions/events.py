@@ -58,8 +58,12 @@ def parse_event_columns(df: DataFrame, text_col: str, features: Sequence[str] =
     schema = f"{fields}, `{_CORRUPT}` string"
     stage1 = df.select(
         *keep,
-        F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias("__j"),
-        F.ltrim(text, F.lit(_JSON_BLANKS)).startswith("{").alias("__brace"),
+        F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+                                   "allowNonNumericNumbers": "false"}).alias("__j"),
+        # The parser stops after the first value; within brackets, text behind it shows.
+        (F.ltrim(text, F.lit(_JSON_BLANKS)).startswith("{")
+         & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+         & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1)).alias("__brace"),
         (text.isNull() | (F.trim(text, F.lit(_JSON_BLANKS)) == "")).alias("__empty"),
     )
     j = F.col("__j")

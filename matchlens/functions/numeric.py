@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A cast alone would also take '3d', '0x1p3' and 'Infinity'.
+DECIMAL = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"
+
+
 def parse_decimal(col: Column | str, dtype: str = "float") -> Column:
     """Read trimmed text as a decimal number of ``dtype``; bad text gives null.
 
@@ -13,8 +17,8 @@ def parse_decimal(col: Column | str, dtype: str = "float") -> Column:
     null or other text (``'n/a'``, ``'x'``) as null.  ``try_cast`` keeps the
     job from failing on dirty cells under ANSI mode.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trim(c).try_cast(dtype)
+    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    return F.when(c.rlike(DECIMAL), c.try_cast(dtype))
 
 
 def is_finite(col: Column | str) -> Column:

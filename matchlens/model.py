@@ -197,10 +197,10 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return row["v"]
 
 
-def load_model(path: str) -> PipelineModel:
-    """Restore the newest stored pipeline under ``path`` (or the pipeline at ``path``)."""
-    spark = SparkSession.active()
-    return PipelineModel.load(latest_version(spark, path) or path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Restore the newest stored pipeline under ``path`` (or the pipeline at ``path``) with ``spark``."""
+    spark = spark or SparkSession.active()
+    return PipelineModel.read().session(spark).load(latest_version(spark, path) or path)
 
 
 def scorer_from_pipeline(model: PipelineModel) -> LinearScorer:

@@ -23,8 +23,8 @@ AUTO_TIME_WIDTHS_SECONDS: tuple[int, ...] = (
     604800, 2592000, 31536000,
 )
 
-# Largest number of buckets one group may span when gaps are filled.
-MAX_FILLED_BUCKETS = 10_000_000
+# Buckets of a group that are written out at once when gaps are filled.
+BUCKETS_AT_ONCE = 50_000
 
 
 def auto_time_width(span_seconds: float | None, target: int = 100) -> int:
@@ -81,32 +81,27 @@ def numeric_bin(col: Column | str, width: float) -> Column:
 
 
 def fill_gaps(agg: DataFrame, key: str, step: int | str, by: Sequence[str] = (),
-              fill: dict[str, object] | None = None,
-              max_buckets: int = MAX_FILLED_BUCKETS) -> DataFrame:
+              fill: dict[str, object] | None = None) -> DataFrame:
     """Add the missing buckets between each group's first and last bucket.
 
-    ``agg`` holds one row per group and occupied bucket, so it is already
-    small; the full range is generated with ``sequence`` per group and
-    left-joined to it.  ``step`` is a width, or the name of a column of
-    ``agg`` holding each group's width.  Missing metrics are null unless
-    ``fill`` gives a value (0 for counts).  Group columns are matched
-    null-safely, so a null group (such as the "other" term) keeps its own
-    range.  A group spanning more than ``max_buckets`` buckets fails the
-    query instead of exhausting memory.
+    ``agg`` holds one row per group and occupied bucket.  The range of each
+    group is cut into blocks of ``BUCKETS_AT_ONCE`` buckets, which are written
+    out one after the other and left-joined to ``agg``, so a range may be as
+    long as its first and last bucket ask for.  ``step`` is a width, or the
+    name of a column of ``agg`` holding each group's width.  Missing metrics
+    are null unless ``fill`` gives a value (0 for counts).  Group columns are
+    matched null-safely, so a null group (such as the "other" term) keeps its
+    own range.
     """
     by = list(by)
-    # The aggregate is bounded (groups x buckets, each group capped below), so
-    # it is gathered into one partition: the grouping, sequence and join
-    # below then need no further exchanges.
-    agg = agg.coalesce(1)
     group_cols = by + ([step] if isinstance(step, str) and step not in by else [])
     ranges = agg.groupBy(*group_cols).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
     step_value = (F.col(step) if isinstance(step, str) else F.lit(int(step))).cast("bigint")
-    span = (F.col("__hi") - F.col("__lo")) / step_value
-    grid_keys = F.when(span >= F.lit(max_buckets),
-                       F.raise_error(F.lit(f"a group spans more than {max_buckets} buckets")))
-    grid_keys = grid_keys.otherwise(F.sequence("__lo", "__hi", step_value))
-    grid = ranges.select(*group_cols, F.explode(grid_keys).alias(key))
+    block = step_value * BUCKETS_AT_ONCE
+    blocks = ranges.where(F.col("__lo").isNotNull()).select(
+        *group_cols, "__hi", F.explode(F.sequence("__lo", "__hi", block)).alias("__from"))
+    until = F.least(F.col("__from") + block - step_value, F.col("__hi"))
+    grid = blocks.select(*group_cols, F.explode(F.sequence("__from", until, step_value)).alias(key))
     right = agg.select(*[F.col(c).alias(f"__r_{c}") for c in agg.columns])
     cond = [grid[key] == right[f"__r_{key}"]] + [grid[c].eqNullSafe(right[f"__r_{c}"]) for c in group_cols]
     metrics = [c for c in agg.columns if c != key and c not in group_cols]

@@ -56,9 +56,7 @@ def nested_breakdown(df: DataFrame, levels: Sequence[str], max_bars: int = 100,
     levels = list(levels)
     widths = auto_widths(df, levels, max_bars)
     binned = df.select(*[numeric_bin(c, widths[c]).alias(c) for c in levels])
-    # At most (max_bars + 1) bins per level, so the innermost counts fit one
-    # partition; every level below is derived from it without exchanges.
-    finest = materialize(binned.groupBy(*levels).agg(F.count(F.lit(1)).alias(count_col)).coalesce(1))
+    finest = materialize(binned.groupBy(*levels).agg(F.count(F.lit(1)).alias(count_col)))
     outputs = []
     for depth in range(1, len(levels) + 1):
         keys = levels[:depth]

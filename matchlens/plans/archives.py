@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.scoring import fixed_scorer
-from matchlens.operators.joins import join_checked
 from matchlens.plans.training import _sql_margin
 from matchlens.schema import ARCHIVE_COLUMNS, FEATURES
 from matchlens.session import ensure_utc, materialize
 from matchlens.sources.archives import parse_archive, row_indexes, unpivot_archives
-from matchlens.sources.tables import read_table, spread
+from matchlens.sources.tables import read_table
 
 TABLE = "battle_archives"
 
 
 def _archives(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return spread(read_table(spark, root, TABLE))
+    return read_table(spark, root, TABLE)
 
 
 def rows_from_archives(archives: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def archive_quality_report(spark: SparkSession, root: str) -> DataFrame:
     )
     stats = materialize(stats)
     first = stats.groupBy("digest").agg(F.min("archive_id").alias("__first"))
-    joined = join_checked(stats, first, ["digest"], how="left")
+    joined = stats.join(first, ["digest"], "left")
     return joined.select(
         "archive_id", "n_rows", "n_missing_cells", "n_null_cells", "n_float_cells",
         F.when(F.col("__first") < F.col("archive_id"), F.col("__first")).alias("duplicate_of"))

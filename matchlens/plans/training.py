@@ -324,7 +324,7 @@ def model_save_load_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     result = mdl.train_classifier(_raw(spark, root), model_path=path)
     fresh = spark.newSession()
     ensure_utc(fresh)
-    reloaded = mdl.load_model(path)
+    reloaded = mdl.load_model(path, fresh)
 
     def scored(m, session, tag):
         rows = mdl.labelled_frame(read_table(session, root, TABLE)).where("usable")

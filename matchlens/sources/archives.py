@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlens.functions.numeric import integer_text
 from matchlens.schema import ARCHIVE_COLUMNS, FEATURES
+from matchlens.sources.tables import MAX_FILE_AGE
 
 
 def read_archive_folder(spark: SparkSession, path: str, stream: bool = False,
@@ -31,7 +33,7 @@ def read_archive_folder(spark: SparkSession, path: str, stream: bool = False,
     """
     from matchlens.sources.landing import relative_name
 
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE) if stream else spark.read
     reader = reader.option("wholetext", True).format("text")
     if not partitioned:
         reader = reader.option("recursiveFileLookup", True)
@@ -52,11 +54,13 @@ def parse_archive(df: DataFrame, body: str = "body", columns: Sequence[str] = AR
 
     Values are kept as their JSON text (numbers as written, strings
     unquoted, JSON null as null), so the cell type can still be inspected.
-    Map keys become numbers, so ``"10"`` never pairs with ``"1"`` as text.
+    Map keys become numbers, so ``"10"`` never pairs with ``"1"`` as text; keys
+    that are no whole numbers, such as ``"total"``, are left out.
     """
     parsed = F.from_json(F.col(body), archive_cells_schema(columns))
     numeric = F.struct(*[
-        F.transform_keys(parsed[c], lambda k, v: F.trim(k).try_cast("decimal(38,0)").try_cast("bigint")).alias(c)
+        F.transform_keys(F.map_filter(parsed[c], lambda k, v: integer_text(k).isNotNull()),
+                         lambda k, v: integer_text(k)).alias(c)
         for c in columns
     ])
     return df.withColumn(out, numeric)

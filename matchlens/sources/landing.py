@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.sources.tables import MAX_FILE_AGE
+
 
 def relative_name(path_col: Column, root: str) -> Column:
     """A file's path below ``root`` (scheme and leading folders removed)."""
@@ -24,7 +26,7 @@ def read_landing_folder(spark: SparkSession, path: str, stream: bool = True,
     as ``file_name=<name>/``, that partition value.  A trailing newline adds
     no line.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE) if stream else spark.read
     reader = reader.format("text").option("wholetext", True)
     if not partitioned:
         reader = reader.option("recursiveFileLookup", True)

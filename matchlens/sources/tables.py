@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# The file stream skips files older than this against the newest one; archives
+# and landed files keep their old times, so no file may be too old.
+MAX_FILE_AGE = "100000d"
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` stored as ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -25,22 +30,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path + "{,}")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the available cores before CPU-heavy per-row work.
-
-    A table stored as a few large row groups scans as a few partitions, so
-    parsing would run on a few cores.  Only then is the input repartitioned
-    (round robin) to the session's default parallelism; an input that
-    already has that many splits, as large tables do, is left untouched and
-    no shuffle is added.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -168,10 +168,31 @@ def test_widths():
     assert B.nice_width(0, 1000) == 10 and B.nice_width(0, 1001) == 20
 
 
-def test_gap_filling_refuses_huge_ranges(spark):
-    counts = spark.createDataFrame([(0, 1), (10 ** 9, 1)], "b long, n long")
-    with pytest.raises(Exception):
-        B.fill_gaps(counts, "b", 1, fill={"n": 0}, max_buckets=1000).collect()
+def test_gap_filling_covers_huge_ranges(spark):
+    counts = spark.createDataFrame([(0, 1), (3_000_000, 1)], "b long, n long")
+    filled = B.fill_gaps(counts, "b", 1, fill={"n": 0})
+    assert filled.agg(F.count("b"), F.countDistinct("b"), F.sum("n")).first()[:] == (3_000_001, 3_000_001, 2)
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from matchlens.functions.numeric import parse_decimal
+
+    texts = ["3", " 3.0 ", "-.5", "1e2", "3d", "3f", "0x1p3", "Infinity", "n/a", ""]
+    df = spark.createDataFrame([(number, text) for number, text in enumerate(texts)], "i int, t string")
+    assert [row[0] for row in df.orderBy("i").select(parse_decimal("t")).collect()] == [3, 3, -0.5, 100] + [None] * 6
+
+
+def test_only_one_json_object_is_an_event(spark):
+    from matchlens.functions.events import parse_event_columns
+    from matchlens.schema import FEATURES
+
+    good = "{" + ", ".join(f'"{name}": 1' for name in FEATURES) + "}"
+    # Damaged on purpose.
+    texts = [good, f" {good}\n", good + " junk", good + good, good + "]", good + "}", good.replace('"', "'"),
+             good.replace(": 1}", ": NaN}")]
+    df = spark.createDataFrame([(number, text) for number, text in enumerate(texts)], "i int, t string")
+    valid = [row["reason"] is None for row in parse_event_columns(df, "t").orderBy("i").collect()]
+    assert valid == [True, True] + [False] * 6
 
 
 def test_gap_filling_with_per_group_width(spark):
