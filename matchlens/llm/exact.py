@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from matchlens.session import materialize, run_folder
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition reserves megabytes
+}
 
 
 def text_digest(text: str | Column) -> Column:
@@ -36,8 +39,9 @@ class SeenDocuments:
     def add(self, digests: DataFrame) -> None:
         """Stream ``doc_id, digest, locator`` rows into the state."""
         digests.select("doc_id", "digest", "locator").write.mode("append").parquet(f"{self.folder}/arrived")
-        before = self.spark.conf.get(STATE_PROVIDER, None)
-        self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        before = {key: self.spark.conf.get(key, None) for key in STATE_CONF}
+        for key, value in STATE_CONF.items():
+            self.spark.conf.set(key, value)
         try:
             arrived = (self.spark.readStream.schema(digests.select("doc_id", "digest", "locator").schema)
                        .option("maxFileAge", "100000d").parquet(f"{self.folder}/arrived"))
@@ -48,10 +52,11 @@ class SeenDocuments:
                      .foreachBatch(self._store).start())
             query.awaitTermination()
         finally:
-            if before is None:
-                self.spark.conf.unset(STATE_PROVIDER)
-            else:
-                self.spark.conf.set(STATE_PROVIDER, before)
+            for key, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, value)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         """Write a batch's changed groups; a repeated batch replaces its own folder."""

@@ -83,10 +83,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, which ends with the next document's beginning."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    documents = read_table(spark, sf_dir, "documents").select(
-        "doc_id", F.struct(text.alias("text"), spots.signatures(text).alias("spots")).alias("content"))
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    content = F.struct(text.alias("text"), spots.signatures(text).alias("spots"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = (spots.with_next(documents, "content")
+    edited = (spots.with_next(documents, content).withColumnRenamed("value", "content")
               .select("doc_id", F.char_length("content.text").cast("long").alias("n_chars"), "content", "next")
               .withColumn("edited", F.concat(
                   F.substring("content.text", F.lit(1), F.col("n_chars").cast("int") - half),

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from matchlens.llm.stages import stored
+
 # Common words of English, German, French and Spanish.
 ANCHORS = (
     "a an and are as at be but by for from had has have he her his in is it its not of on or she that the their "
@@ -25,6 +27,10 @@ ANCHORS = (
     "al como con del el ella ellos era esta este fue las lo los más muy no para pero por sin su sus una y").split()
 MARK = "\u0001"
 BLANKS = r"[ \t-\r]+"
+# An anchor between blanks, grouped by first letter so that most words are ruled out at once.
+ANCHOR_PATTERN = r"[\x01 \t-\r](?:{})(?=[ \t-\r])".format("|".join(
+    f"{letter}(?:{'|'.join(sorted({word[1:] for word in ANCHORS if word[0] == letter}))})"
+    for letter in sorted({word[0] for word in ANCHORS})))
 DIGITS = 16  # hexadecimal digits of one signature
 
 
@@ -38,8 +44,8 @@ def signatures(text: Column) -> Column:
     """
     lower = F.translate(F.lower(F.coalesce(text.cast("string"), F.lit(""))), MARK, " ")
     padded = F.concat(F.lit(MARK), F.regexp_replace(lower, rf"^{BLANKS}|{BLANKS}$", ""))
-    marked = F.regexp_replace(padded, rf"(?<=[\x01 \t-\r])({'|'.join(sorted(ANCHORS))}){BLANKS}", "$1" + MARK)
-    words = F.split(marked, BLANKS)
+    marked = F.regexp_replace(padded, ANCHOR_PATTERN, "$0" + MARK)
+    words = F.split(F.regexp_replace(marked, rf"{MARK}{BLANKS}", MARK), BLANKS)
     following = F.concat(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), F.array(F.lit("")))
     chains = F.zip_with(words, following, lambda word, after: F.when(
         F.contains(word, F.lit(MARK)), F.xxhash64(word, F.substring_index(after, MARK, -1))))
@@ -85,24 +91,27 @@ def similar_pairs(df: DataFrame, least: float = 0.75) -> DataFrame:
             .where(F.col("likeness") >= least).select("left_id", "right_id", "likeness").distinct())
 
 
-def with_next(df: DataFrame, value: str = "text", rows_per_group: int = 4096) -> DataFrame:
-    """Add ``next``: column ``value`` of the row with the next smaller ``doc_id``; after the last, of the first.
+def with_next(df: DataFrame, value: Column, rows_per_group: int = 4096) -> DataFrame:
+    """``doc_id, value, next``: an expression over each row, and over the row with the next smaller ``doc_id``.
 
-    ``df`` has integer ``doc_id`` and ``value``, of any type with an order.
-    Only ranges of ids are ordered in one task, never the whole table; the
-    last row of a range looks up the next range that holds rows.
+    After the last row comes the first.  ``df`` has integer ``doc_id``, and
+    ``value`` may have any type with an order.  Only ranges of ids are ordered
+    in one task, never the whole table; the last row of a range looks up the
+    next range that holds rows.
     """
-    ranged = df.select("doc_id", value).withColumn("_range", F.floor(F.col("doc_id") / rows_per_group))
-    inside = Window.partitionBy("_range").orderBy(F.desc("doc_id"), F.desc(value))
-    placed = ranged.withColumns({"next": F.lead(value).over(inside),
-                                 "_last": F.lead(F.lit(1)).over(inside).isNull()})
-    heads = ranged.groupBy("_range").agg(F.max("doc_id").alias("_head"))
+    group = F.floor(F.col("doc_id") / rows_per_group)
     everything = Window.orderBy(F.desc_nulls_last("_range")).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     across = Window.orderBy(F.desc_nulls_last("_range"))  # one row for each range of ids
-    heads = heads.select(F.col("_range").alias("_of"),
-                         F.coalesce(F.lead("_head").over(across), F.first("_head").over(everything)).alias("_head"))
-    borders = heads.join(df.select(F.col("doc_id").alias("_head"), F.col(value).alias("_border")), "_head")
-    borders = borders.groupBy("_of").agg(F.max("_border").alias("_border"))
-    joined = placed.join(borders, F.col("_last") & F.col("_range").eqNullSafe(F.col("_of")), "left")
-    return joined.select("doc_id", value, F.when(F.col("_last"), F.col("_border")).otherwise(F.col("next")).alias("next"))
+    heads = df.groupBy(group.alias("_range")).agg(F.max("doc_id").alias("_head"))
+    heads = stored(heads.select(F.col("_range").alias("_of"), F.coalesce(
+        F.lead("_head").over(across), F.first("_head").over(everything)).alias("_head")), "range-heads")
+    borders = (df.join(heads, F.col("doc_id") == F.col("_head")).withColumn("_border", value)
+               .groupBy("_of").agg(F.max("_border").alias("_border")))
+
+    inside = Window.partitionBy("_range").orderBy(F.desc("doc_id"), F.desc("value"))
+    placed = df.select("doc_id", value.alias("value"), group.alias("_range")).withColumns(
+        {"next": F.lead("value").over(inside), "_last": F.lead(F.lit(1)).over(inside).isNull()})
+    joined = placed.join(stored(borders, "range-borders"),
+                         F.col("_last") & F.col("_range").eqNullSafe(F.col("_of")), "left")
+    return joined.select("doc_id", "value", F.when(F.col("_last"), F.col("_border")).otherwise(F.col("next")).alias("next"))

@@ -65,7 +65,7 @@ def test_toxic_words_are_learned(spark):
 def test_fingerprints_follow_likeness(spark):
     rows = documents()
     df = spark.createDataFrame(rows, SCHEMA).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    near = spots.with_next(df, "text", rows_per_group=7).collect()
+    near = spots.with_next(df, F.col("text"), rows_per_group=7).collect()
     order = sorted(((row[0], row[1] or "") for row in rows), reverse=True)
     assert {(row["doc_id"], row["next"]) for row in near} == {
         (number, text) for (number, _), (_, text) in zip(order, order[1:] + order[:1], strict=True)}
