@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = (
-    "labelled_battles", "battle_archives", "feed_messages", "poll_records", "index_writes",
+    "documents", "labelled_battles", "battle_archives", "feed_messages", "poll_records", "index_writes",
     "graph_nodes", "graph_edges", "cluster_points",
 )
 
