@@ -6,6 +6,11 @@ is its marker; equal windows have equal markers.  A first pass finds the
 markers that occur in several documents.  A second pass sends only the text
 around those to the tasks that compare it.
 
+Longer copies need none of this.  Texts are first cut into chunks where nearby
+bytes say so, and a chunk that an earlier document holds goes as a whole.  The
+earliest document with a window is always the first with the chunk around it,
+so only the first copy of each chunk takes part in the search for windows.
+
 There, the windows are sorted as in a suffix array, by bucket-pointer
 refinement: first buckets hold windows that agree on their first eight bytes;
 buckets are refined by sorting on the buckets of later offsets, and the
@@ -31,6 +36,8 @@ from matchlens.session import materialize
 LENGTH = 50
 MARKER = 24             # bytes of a marker
 MARKER_BITS = 40        # of its hash; texts are compared, so fewer bits only cost time
+CHUNK_BITS = 8          # chunks have about 2 ** CHUNK_BITS windows
+CHUNK_LEAST = 64        # and no fewer than this, but for the last of a text
 STRETCH = 1 << 19       # bytes examined at once; stretches overlap, so no window is lost
 SNIPPETS_AT_ONCE = 100_000
 LARGE_GROUP = 20_000    # a marker with more surroundings than this is dealt out by whole windows
@@ -76,6 +83,54 @@ def _stretches(text: str | None, length: int) -> Iterator[tuple[int, bytes]]:
         yield first, data[first:first + STRETCH + length - 1]
 
 
+def chunk_borders(part: bytes, length: int) -> list[int]:
+    """Where the chunks of a text's windows begin, and the number of windows; equal passages are cut alike."""
+    windows = len(part) - length + 1
+    if windows <= 0:
+        return [0]
+    scrambled = eight_bytes(np.frombuffer(part, dtype=np.uint8))[:windows] * np.uint64(0x9E3779B97F4A7C15)
+    borders = [0]
+    for place in np.flatnonzero(scrambled < np.uint64(1 << (64 - CHUNK_BITS))).tolist():
+        if place - borders[-1] >= CHUNK_LEAST:
+            borders.append(place)
+    return [*borders, windows]
+
+
+def _chunks(text: str | None, length: int) -> Iterator[tuple[int, bytes, list[int], np.ndarray]]:
+    """For each stretch of a text: its offset, bytes and chunk borders, and two 64-bit hashes of each chunk."""
+    for offset, part in _stretches(text, length):
+        borders = chunk_borders(part, length)
+        digests = b"".join(xxhash.xxh3_128_digest(part[first:last + length - 1])
+                           for first, last in zip(borders[:-1], borders[1:], strict=True))
+        yield offset, part, borders, np.frombuffer(digests, dtype="<u8").reshape(-1, 2)
+
+
+def _runs(text: str | None, number: int, holders: np.ndarray, length: int) -> Iterator[tuple[int, bytes, bool]]:
+    """Runs of chunks with their offsets and bytes, and whether an earlier document holds all chunks of the run."""
+    for offset, part, borders, keys in _chunks(text, length):
+        document = np.array([number], dtype=np.int64).view(np.uint64)
+        copied = ~contains(holders, keys[:, 0] ^ document ^ (document << np.uint64(37)))
+        for first in np.flatnonzero(np.diff(copied, prepend=~copied[:1])).tolist():
+            same = np.flatnonzero(copied[first:] != copied[first])
+            last = first + int(same[0]) if len(same) else len(copied)
+            yield offset + borders[first], part[borders[first]:borders[last] + length - 1], bool(copied[first])
+
+
+def _first_holders(texts: DataFrame, length: int) -> np.ndarray:
+    """A bitmap of each chunk together with the smallest document that holds it."""
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in slices(frames):
+            keys = [np.concatenate([found for *_, found in _chunks(text, length)]) for text in frame["text"]]
+            both = np.concatenate(keys).view(np.int64)
+            yield pd.DataFrame({"low": both[:, 0], "high": both[:, 1],
+                                "doc_id": np.repeat(frame["doc_id"].to_numpy(dtype=np.int64), list(map(len, keys)))})
+
+    first = (texts.mapInPandas(cut, "low long, high long, doc_id long").groupBy("low", "high")
+             .agg(F.min("doc_id").alias("doc_id")))
+    return bitmap_of(first.select(F.col("low").bitwiseXOR(F.col("doc_id")).bitwiseXOR(F.shiftleft("doc_id", 37))
+                                  .alias("holder")), "holder")
+
+
 def window_buckets(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A number for each window of ``data`` that begins at ``starts``; equal windows have equal numbers.
 
@@ -139,27 +194,35 @@ def repeated_spans(df: DataFrame, length: int = LENGTH) -> DataFrame:
     ``df`` has integer ``doc_id``, not null and not repeated, and ``text``;
     spans may overlap.  ``length`` is the length of the strings, 32 at least.
     """
-    spark = df.sparkSession
+    spark, texts = df.sparkSession, df.select("doc_id", "text")
+    holders = spark.sparkContext.broadcast(_first_holders(texts, length))
 
     def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
-            found = [distinct(np.concatenate([
-                markers(np.frombuffer(part, dtype=np.uint8), length)[0] for _, part in _stretches(text, length)])
+            found = [distinct(np.concatenate([np.zeros(0, dtype=np.uint64), *(
+                markers(np.frombuffer(part, dtype=np.uint8), length)[0]
+                for _, part, copied in _runs(text, number, holders.value, length) if not copied)])
                 >> np.uint64(64 - MARKER_BITS))
-                for text in frame["text"]]
+                for number, text in zip(frame["doc_id"], frame["text"], strict=True)]
             values = np.sort(np.concatenate(found))
             first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else values[:0]
             counts = np.diff(np.concatenate([first, [len(values)]]))
             yield pd.DataFrame({"marker": values[first.astype(np.int64)].view(np.int64), "several": counts > 1})
 
-    shared = (df.select("text").mapInPandas(mark, "marker long, several boolean").groupBy("marker")
+    shared = (texts.mapInPandas(mark, "marker long, several boolean").groupBy("marker")
               .agg(F.count(F.lit(1)).alias("n"), F.max("several").alias("several")).where("n > 1 OR several"))
     known = spark.sparkContext.broadcast(bitmap_of(shared, "marker", MARKER_BITS))
 
     def found(frame: pd.DataFrame, wanted: np.ndarray) -> Iterator[tuple]:
-        """Marker, content hash, document, start and text of the windows around each wanted marker."""
+        """Marker, content hash, document, start and text of the windows around each wanted marker.
+
+        A run of copied chunks has no marker and no hash.
+        """
         for number, text in zip(frame["doc_id"], frame["text"], strict=True):
-            for offset, part in _stretches(text, length):
+            for offset, part, copied in _runs(text, number, holders.value, length):
+                if copied:
+                    yield None, None, number, offset, part
+                    continue
                 hashes, first, last = markers(np.frombuffer(part, dtype=np.uint8), length)
                 hashes >>= np.uint64(64 - MARKER_BITS)
                 kept = contains(wanted, hashes, MARKER_BITS)
@@ -171,11 +234,13 @@ def repeated_spans(df: DataFrame, length: int = LENGTH) -> DataFrame:
     def occur(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, limit=1 << 22):
             rows = [(*row[:4], len(row[4])) for row in found(frame, known.value)]
-            yield pd.DataFrame(rows, columns=["marker", "content", "doc_id", "start", "size"])
+            made = pd.DataFrame(rows, columns=["marker", "content", "doc_id", "start", "size"], dtype=object)
+            yield made.astype({"marker": "Int64", "content": "Int64"})
 
-    texts = df.select("doc_id", "text")
-    occurrences = stored(texts.mapInPandas(
+    passages = stored(texts.mapInPandas(
         occur, "marker long, content long, doc_id long, start long, size int"), "repeated-passages")
+    copies = passages.where("marker IS NULL").select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
+    occurrences = passages.where("marker IS NOT NULL")
     contents = stored(occurrences.groupBy("marker", "content").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.max("size").alias("size")), "passages")
     groups = contents.groupBy("marker").agg(F.count(F.lit(1)).alias("n"), F.min("earliest").alias("low"),
@@ -190,7 +255,7 @@ def repeated_spans(df: DataFrame, length: int = LENGTH) -> DataFrame:
     def quote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, limit=1 << 22):
             rows = [(marker, content, number, snippet)
-                    for marker, content, number, _, snippet in found(frame, mixed.value)]
+                    for marker, content, number, _, snippet in found(frame, mixed.value) if marker is not None]
             quoted = pd.DataFrame(rows, columns=["marker", "content", "doc_id", "snippet"])
             yield quoted.sort_values("doc_id").drop_duplicates(["marker", "content"])
 
@@ -223,7 +288,8 @@ def repeated_spans(df: DataFrame, length: int = LENGTH) -> DataFrame:
                 .sortWithinPartitions("group").mapInPandas(
         compare, "marker long, content long, from int, to int, earliest long"))
     return (occurrences.join(alike.unionByName(compared), ["marker", "content"]).where("earliest < doc_id")
-            .select("doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")))
+            .select("doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+            .unionByName(copies))
 
 
 def merged(spans: DataFrame) -> DataFrame:
