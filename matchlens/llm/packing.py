@@ -9,9 +9,11 @@ can take it and none may be opened, the fullest closes first.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,16 +22,31 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.words import slices
 
-RUNS = re.compile(r"[^ \t-\r]+")
-RUN_LIMIT = 400_000       # remembered runs of text; frequent ones come early
+WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+MEMORY = 400_000          # remembered runs of text; frequent ones come early
 PIECES_PER_TASK = 250_000
 
 
+class Memory(dict):
+    """Token ids by text; once it is full, new ones stay only until the next are learned."""
+
+    last: dict[bytes, bytes] = {}
+
+    def __missing__(self, text: bytes) -> bytes:
+        return self.last[text]
+
+    def learn(self, new: dict[bytes, bytes]) -> None:
+        self.last = new
+        self.update(islice(new.items(), max(0, MEMORY - len(self))))
+
+
 class RunTokenizer:
     """Token ids of whole texts from a tokenizer that drops white space.
 
     For such a tokenizer, the ids of a text are those of its runs between
-    ASCII white space, one after the other, so each distinct run is tokenized once.
+    ASCII white space, one after the other, so each distinct run is tokenized
+    once.  Where the tokenizer also leaves plain words as they are and parts
+    them from the marks after them, those skip its slower general steps.
     """
 
     def __init__(self, definition: str):
@@ -38,26 +55,33 @@ class RunTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.folds = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.plain = splitter is not None and [part for part, _ in splitter.pre_tokenize_str("a.,")] == ["a", ".,"]
+        self.runs = Memory()
+
+    def _learn(self, runs: set[bytes]) -> None:
+        tokenize, ids, others = self.tokenizer.model.tokenize, {}, []
+        for run in runs:
+            word = WORD.fullmatch(run) if self.plain else None
+            if word is None:
+                others.append(run)
+                continue
+            tokens = tokenize((word[1].lower() if self.folds else word[1]).decode())
+            if word[2]:
+                tokens += tokenize(word[2].decode())
+            ids[run] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        for first in range(0, len(others), 20_000):
+            part = others[first:first + 20_000]
+            coded = self.tokenizer.encode_batch_fast([run.decode() for run in part], add_special_tokens=False)
+            ids.update((run, struct.pack(f"<{len(found.ids)}I", *found.ids)) for run, found in zip(part, coded, strict=True))
+        self.runs.learn(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        runs = [RUNS.findall(text) for text in texts]
-        new = list({run for found in runs for run in found if run not in self.known})
-        batch = {}
-        for first in range(0, len(new), 20_000):
-            part = new[first:first + 20_000]
-            for run, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                batch[run] = np.array(coded.ids, dtype="<u4").tobytes()
-        room = max(0, RUN_LIMIT - len(self.known))
-        get = (self.known | batch).__getitem__ if len(batch) > room else None
-        if get is None:
-            self.known.update(batch)
-            get = self.known.__getitem__
-        coded = [b"".join(map(get, found)) for found in runs]
-        if len(batch) > room > 0:
-            self.known.update(list(batch.items())[:room])
-        return coded
+        runs = [text.encode().split() for text in texts]  # bytes are split at ASCII white space only
+        self._learn(set().union(*runs).difference(self.runs))
+        return [b"".join(map(self.runs.__getitem__, found)) for found in runs]
 
 
 @lru_cache(maxsize=2)
