@@ -13,12 +13,13 @@ needs few comparisons, and no link that matters is left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,6 +33,7 @@ WORDS = 5
 PERCENT = 75
 SHARED = 3              # first shingles that a pair must share, where its sets are large enough
 LEADERS = 4             # nodes of each group that all its nodes are compared with first
+SIZE_STEP = 1.03        # sizes up to this factor apart are looked at together
 FREQUENT = 1 << 18      # shingles put last in the order; the choice affects speed only
 FRAGMENT_BITS = 3       # the order is cut into 2 ** FRAGMENT_BITS ranges
 
@@ -86,17 +88,58 @@ def _first_shingles(shingles: np.ndarray, ordered: np.ndarray, ranks: np.ndarray
     return shingles[:len(shingles) - needed + SHARED]
 
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a, b, a_size, b_size``, a row for each shared first shingle) whose sets could be similar enough.
+def _fewest_shared(one: str, other: str, percent: int) -> Column:
+    """How many first shingles similar sets of these sizes share at least.
 
     Beyond the first shingles, a pair can share no more than the rest of the
     larger set; the shared first ones must make up what is then missing.
     """
-    small, large = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
-    needed = F.ceil((small + large) * percent / (100 + percent))
-    missing = needed - F.ceil(large * percent / 100) + SHARED
-    return (pairs.where(small * 100 >= large * percent).groupBy("a", "b", "a_size", "b_size").count()
-            .where(F.col("count") >= F.least(missing, needed)).drop("count"))
+    needed = F.ceil((F.col(one) + F.col(other)) * percent / (100 + percent))
+    return F.least(needed, needed - F.ceil(F.greatest(one, other) * percent / 100) + SHARED)
+
+
+def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a, b, a_size, b_size``, a row for each shared first shingle) whose sets could be similar enough."""
+    return (pairs.where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
+            .groupBy("a", "b", "a_size", "b_size").count()
+            .where(F.col("count") >= _fewest_shared("a_size", "b_size", percent)).drop("count"))
+
+
+def _across(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes from different components whose sets could be similar enough, once each.
+
+    ``placed`` has ``shingle, held, node, size, component``; ``held`` says how
+    many nodes have the shingle.  A node that was left out of a large group
+    often shares something with each of its members, but too little.  So each
+    node first counts its shingles that other components hold in sets of about
+    one size.  If a similar set must share ``fewest`` of these ``n``, it shares
+    one of the ``n - fewest + 1`` rarest, and the nodes meet at those alone.
+    """
+    placed = placed.withColumn("range", F.floor(F.log("size") / math.log(SIZE_STEP)).cast("int"))
+    ranges = placed.groupBy("shingle", F.col("range").alias("other_range")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min("size").alias("least"), F.max("size").alias("most"))
+    # Over a range of sizes the fewest are at one of its ends, but for rounding.
+    fewest = F.least(_fewest_shared("size", "least", percent), _fewest_shared("size", "most", percent)) - 1
+    near = (F.col("most") * 100 >= F.col("size") * percent) & (F.col("size") * 100 >= F.col("least") * percent)
+    counted = Window.partitionBy("node", "other_range")
+    rows = stored(
+        placed.join(ranges, "shingle").where(near & F.expr("low <> component OR high <> component"))
+        .withColumns({"n": F.count(F.lit(1)).over(counted), "fewest": F.min(fewest).over(counted),
+                      "place": F.row_number().over(counted.orderBy("held", "shingle"))})
+        .where("place <= n - fewest + 1").select("shingle", "node", "size", "component", "range", "other_range"), "near-rarest")
+    one = rows.select("shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("c"),
+                      F.col("range").alias("a_range"), F.col("other_range").alias("b_range"))
+    other = rows.select("shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("d"),
+                        F.col("range").alias("b_range"), F.col("other_range").alias("a_range"))
+    pairs = (one.join(other, ["shingle", "a_range", "b_range"]).where("a < b AND c <> d")
+             .where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
+             .select("a", "b", "a_size", "b_size").distinct())
+    sets = placed.groupBy("node").agg(F.collect_set("shingle").alias("shingles"))
+    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("ones")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("others")), "b")
+            .where(F.size(F.array_intersect("ones", "others")) >= _fewest_shared("a_size", "b_size", percent))
+            .select("a", "b", "a_size", "b_size"))
 
 
 def _links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -184,13 +227,10 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
 
     placed = (met.join(parts, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(placed.join(mixed.where("low < high").select("shingle"), "shingle"), "near-mixed")
-    one = placed.select("shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("c"))
-    other = placed.select("shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("d"))
-    near = (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent) & F.expr("a < b AND c <> d")
-    rest = one.join(other, (one["shingle"] == other["shingle"]) & near).select("a", "b", "a_size", "b_size")
-    more = materialize(_links(texts.select("text"), _candidates(rest, percent), words, percent))
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.count(F.lit(1)).alias("held"))
+    placed = stored(placed.join(mixed.where("low < high").select("shingle", "held"), "shingle"), "near-mixed")
+    more = materialize(_links(texts.select("text"), _across(placed, percent), words, percent))
     parts = components(links.union(more)) if not more.isEmpty() else parts
 
     grouped = documents.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
