@@ -28,6 +28,13 @@ def exact():
     return bpe.BytePairEncoder(tokenizer_definition(BYTES)), library(BYTES)
 
 
+@pytest.fixture(scope="module")
+def small_memory():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(packing, "MEMORY", 20)
+        yield packing.RunTokenizer(tokenizer_definition(WORDS)), library(WORDS)
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(max_size=60) | st.text("ab the'sS\n 1é", max_size=80))
 def test_encoding_equals_the_library(exact, text):
@@ -49,6 +56,14 @@ def test_documents_survive_the_round_trip(spark):
         assert row["size"] == "s"
 
 
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.text(max_size=40) | st.text("abT.,!'s 1é<|\n\xa0", max_size=60), min_size=1, max_size=4))
+def test_runs_have_the_ids_of_whole_texts(small_memory, texts):
+    runs, expected = small_memory
+    assert [ids(coded) for coded in runs.encode(texts)] == [
+        expected.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_packing_places_every_token_once(spark):
     df = spark.createDataFrame(documents(), SCHEMA)
     rows = packing.pack_documents(df, tokenizer_definition(WORDS), with_ids=True).collect()
