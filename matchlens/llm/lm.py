@@ -1,174 +1,181 @@
 """An n-gram language model learned from a corpus, and the score of every text under it.
 
-Word counts are exact and never leave the executors as a whole.  What all
-tasks need is bounded by shares of the corpus: words and word sequences that
-make up less than a fixed share of it are left out of the broadcast trie, so
-that it holds at most one entry per share, however large the corpus is.  The
-rare words of each text meet their exact counts in a join instead.
+Every word, pair and triple of the corpus is counted, however rare.  No task
+holds the model: slices of the corpus send each of their distinct sequences
+once to the partition that owns its hash, which adds up the counts and returns
+them to the slices that asked.  What a task holds follows from the number of
+partitions, and a frequent sequence costs one entry for each slice.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from matchlens.llm.trie import Level
-from matchlens.llm.words import distinct, slices, word_hashes
-from matchlens.session import materialize
+from matchlens.llm.words import distinct, sequence_hashes, slices, word_hashes
 
 END = np.uint64(1)      # the token that ends every text
-DISCOUNT = 0.75         # taken from each count of a word sequence, for sequences not seen
+PRIOR = 10.0            # a context seen n times adds PRIOR * (n + 1) ** GROWTH occurrences, dealt out as the
+GROWTH = 0.75           # shorter context predicts; like the number of words that follow it, they grow slower than n
+RANGES = 8              # ranges of hashes for each shuffle partition
+HASH_BITS = 56
+SLICE = 1 << 24         # characters of text in a slice
 
 
-@dataclass(frozen=True)
-class Shares:
-    """The least share of all tokens that an entry of the broadcast model must have."""
+def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of each text with its end token, and the text number of each token."""
+    hashes, bounds = word_hashes(texts)
+    count = np.diff(bounds)
+    return (np.insert(hashes, bounds[1:], END), np.repeat(np.arange(len(texts)), count + 1))
 
-    word: float = 1e-6      # words counted in the model itself: at most a million
-    context: float = 3e-5   # words that take part in sequences: at most 33,333
-    sequence: float = 1e-6  # pairs and triples: at most a million of each
 
+def sequences(words: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the words, pairs and triples that end at each token; 0 where the text has no such sequence yet."""
+    found = []
+    for length in (1, 2, 3):
+        codes = np.zeros(len(words), dtype=np.uint64)
+        inside = text[length - 1:] == text[:max(0, len(text) - length + 1)]
+        codes[length - 1:] = np.where(inside, (sequence_hashes(words, length) >> np.uint64(64 - HASH_BITS)) | np.uint64(1), 0)
+        found.append(codes)
+    return found
 
-@dataclass
-class LanguageModel:
-    """Everything needed to score the frequent part of a text."""
 
-    tokens: int
-    types: int
-    words: np.ndarray        # hashes of the model's words, in order
-    counts: np.ndarray
-    contexts: np.ndarray     # hashes of the words that take part in sequences, in order
-    context_counts: np.ndarray
-    context_backoff: np.ndarray
-    pairs: Level | None = None
-    triples: Level | None = None
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes of equal weight side by side, as many as the largest needs."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + np.ascontiguousarray(planes).tobytes()
 
 
-def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of each text with its end token, and the text number of each token."""
-    hashes, bounds = word_hashes(texts)
-    count = np.diff(bounds)
-    return (np.insert(hashes, bounds[1:], END), np.repeat(np.arange(len(texts)), count + 1))
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    values[:, :packed[0]] = planes.T
+    return values.view("<u8").ravel()
+
+
+def pack_rising(values: np.ndarray) -> bytes:
+    return pack(np.diff(values, prepend=np.uint64(0)))
+
 
+def unpack_rising(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed), dtype=np.uint64)
 
-def _places(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Index of each value in an ordered array, or -1."""
-    if not len(ordered):
-        return np.full(len(values), -1, dtype=np.int64)
-    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[place] == values, place, -1)
-
-
-def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values = np.sort(values)
-    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
-    return values[first], np.diff(np.concatenate([first, [len(values)]])).astype(np.int64)
-
-
-def _sequence_codes(word: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Pairs and triples of context words within a text as single numbers; 16 bits hold one word."""
-    code = word + 1
-    pair = (code[:-1] > 0) & (code[1:] > 0) & (text[:-1] == text[1:])
-    triple = pair[:-1] & pair[1:]
-    return np.concatenate([((code[:-1] << 16) | code[1:])[pair],
-                           ((code[:-2] << 32) | (code[1:-1] << 16) | code[2:])[triple]])
-
-
-def _build(model: LanguageModel, codes: np.ndarray, counts: np.ndarray) -> LanguageModel:
-    """Smoothed probabilities and back-off weights of all sequences, from their counts."""
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order]
-    cut = int(np.searchsorted(codes, 1 << 32))
-    size = len(model.contexts)
-    first, second = (codes[:cut] >> 16) - 1, (codes[:cut] & 0xFFFF) - 1
-    single = (model.context_counts + 1) / (model.tokens + model.types + 1)
-    kept = np.maximum(counts - DISCOUNT, 0.0)
-    rest = 1 - np.bincount(first, kept[:cut], size) / np.maximum(model.context_counts, 1)
-    pair = kept[:cut] / model.context_counts[first] + rest[first] * single[second]
-
-    context = np.searchsorted(codes[:cut], codes[cut:] >> 16)  # a frequent triple begins with a frequent pair
-    third, tail = (codes[cut:] & 0xFFFF) - 1, codes[cut:] & 0xFFFFFFFF
-    lower = pair[np.searchsorted(codes[:cut], tail)] if cut else np.zeros(0)
-    pair_rest = 1 - np.bincount(context, kept[cut:], cut) / np.maximum(counts[:cut], 1)
-    triple = kept[cut:] / counts[:cut][context] + pair_rest[context] * lower
-    return replace(
-        model, context_backoff=np.log10(np.maximum(rest, 1e-9)),
-        pairs=Level.build(first, second, size, np.log10(pair), np.log10(np.maximum(pair_rest, 1e-9))),
-        triples=Level.build(context, third, cut, np.log10(triple), np.zeros(len(triple))))
-
-
-def learn(texts: DataFrame, shares: Shares = Shares()) -> LanguageModel:
-    """Count the words and sequences of column ``text`` and build the model; null texts hold only their end."""
-    spark = texts.sparkSession
-    texts = texts.select(F.col("text").cast("string").alias("text"))
-
-    def count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, limit=1 << 24):
-            words, counts = _counted(tokens_of(frame["text"].tolist())[0])
-            yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
-
-    counts = materialize(texts.mapInPandas(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("types")).first()
-    frequent = counts.where(F.col("n") >= total["tokens"] * shares.word).toPandas()
-    hashes, number = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
-    order = np.argsort(hashes)
-    hashes, number = hashes[order], number[order]
-    busy = number >= max(2, total["tokens"] * shares.context)
-    model = LanguageModel(total["tokens"], total["types"], hashes, number, hashes[busy], number[busy],
-                          np.zeros(int(busy.sum())))
-    contexts = spark.sparkContext.broadcast(model.contexts)
-
-    def count_sequences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, limit=1 << 24):
+
+def _squeeze(values: np.ndarray) -> bytes:
+    return zlib.compress(pack(values), 1)
+
+
+def _counted(codes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, and how many of each are ``learned``."""
+    marked = np.sort((codes << np.uint64(1)) | learned)
+    codes = marked >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    return codes[first], np.add.reduceat(marked & np.uint64(1), first)
+
+
+def _spread(codes: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The value of each asked code; all of them are among the ordered ``codes``."""
+    order = np.argsort(asked)
+    ordered = asked[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    found = values[np.searchsorted(codes, ordered[new])]
+    result = np.empty(len(asked))
+    result[order] = found[np.cumsum(new) - 1]
+    return result
+
+
+def _ask(ranges: int):
+    """Cut texts into slices; each sends its sequences by range of hashes, and its words to itself."""
+    edges = np.array([(number << HASH_BITS) // ranges for number in range(1, ranges)], dtype=np.uint64)
+
+    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get().partitionId() << 32
+        for number, frame in enumerate(slices(frames, limit=SLICE)):
             words, text = tokens_of(frame["text"].tolist())
-            codes, counts = _counted(_sequence_codes(_places(contexts.value, words), text))
-            yield pd.DataFrame({"code": codes, "n": counts})
-
-    sequences = (texts.mapInPandas(count_sequences, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= total["tokens"] * shares.sequence).toPandas())
-    return _build(model, sequences["code"].to_numpy(np.int64), sequences["n"].to_numpy(np.int64))
-
-
-def _distinct_find(level: Level, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Look each different n-gram up once."""
-    codes = ((context + 1) << 16) | np.maximum(word, 0)
-    codes[(context < 0) | (word < 0)] = -1
-    asked = distinct(codes)
-    asked = asked[asked >= 0]
-    found = level.find((asked >> 16) - 1, asked & 0xFFFF)
-    place = _places(asked, codes)
-    return np.where(place >= 0, found[place], -1) if len(asked) else np.full(len(codes), -1, dtype=np.int64)
-
-
-def _score_tokens(model: LanguageModel, words: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Each token's log10 probability; of a word outside the model, only the back-off weight before it."""
-    single = np.where(place >= 0, np.log10(model.counts[place] + 1.0) if len(model.counts) else 0.0, 0.0)
-    single -= np.where(place >= 0, np.log10(model.tokens + model.types + 1.0), 0.0)
-    if not len(words) or not len(model.contexts):
-        return single
-    word = _places(model.contexts, words)
-    before = np.concatenate([[-1], np.where(text[1:] == text[:-1], word[:-1], -1)])
-    pair = _distinct_find(model.pairs, before, word)
-    weight = np.where(before >= 0, model.context_backoff[before], 0.0)
-    score = weight + single
-    if len(model.pairs.probability):
-        score = np.where(pair >= 0, model.pairs.probabilities[model.pairs.probability[pair]], score)
-        context = np.concatenate([[-1], np.where(text[1:] == text[:-1], pair[:-1], -1)])
-        triple = _distinct_find(model.triples, context, word)
-        score += np.where(context >= 0, model.pairs.backoffs[model.pairs.backoff[context]], 0.0)
-        if len(model.triples.probability):
-            score = np.where(triple >= 0, model.triples.probabilities[model.triples.probability[triple]], score)
-    return score
-
-
-def score(df: DataFrame, held_out: str, shares: Shares = Shares(), doc_id: str = "doc_id",
-          text: str = "text") -> DataFrame:
+            learned = (~frame["held_out"].to_numpy(dtype=bool)).astype(np.uint64)[text]
+            codes, counts = _counted(np.concatenate(sequences(words, text)), np.tile(learned, 3))
+            cuts = [0, *np.searchsorted(codes, edges).tolist(), len(codes)]
+            parts = [(part, first, last) for part, (first, last) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
+                     if first < last]
+            yield pd.DataFrame({
+                "part": [part for part, _, _ in parts], "slice": task + number,
+                "codes": [pack_rising(codes[first:last]) for _, first, last in parts],
+                "counts": [_squeeze(counts[first:last]) for _, first, last in parts], "docs": None, "held_out": None})
+            known = distinct(words)
+            yield pd.DataFrame({
+                "part": [-1 - task - number], "slice": task + number, "codes": [pack_rising(known)],
+                "counts": [_squeeze(np.searchsorted(known, words))],
+                "docs": [frame["doc_id"].tolist()], "held_out": [frame["held_out"].tolist()]})
+
+    return ask
+
+
+def _add_up(asked: pd.DataFrame) -> pd.DataFrame:
+    """Replace each slice's counts of a range of hashes by those of the whole corpus."""
+    if asked["part"].iloc[0] < 0:
+        return asked
+    codes = [unpack_rising(packed) for packed in asked["codes"]]
+    bounds = np.cumsum([0, *map(len, codes)])
+    codes = np.concatenate(codes)
+    counts = np.concatenate([unpack(zlib.decompress(packed)) for packed in asked["counts"]])
+    order = np.argsort(codes, kind="stable")
+    ordered = codes[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    counts[order] = np.add.reduceat(counts[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return asked.assign(codes=None, counts=[
+        _squeeze(counts[first:last]) for first, last in zip(bounds[:-1], bounds[1:], strict=True)])
+
+
+def _log_probabilities(counts: list[np.ndarray], own: np.ndarray, size: int) -> np.ndarray:
+    """Each token's log10 probability, from how often the word, pair and triple that end there were learned.
+
+    The counts after a context are added to what the shorter context predicts.  A learned text does not count as evidence for
+    itself: ``own`` is 1 for its tokens, and taken from their sequences.
+    """
+    chance = (counts[0] + 1) / size
+    for shorter, longer in zip(counts[:-1], counts[1:], strict=True):
+        context = np.maximum(np.concatenate([[0.0], shorter[:-1]]) - own, 0)
+        prior = PRIOR * (context + 1) ** GROWTH
+        chance = np.where(longer >= 0, (longer - own + prior * chance) / (context + prior), chance)
+    return np.log10(chance)
+
+
+def _score_slice(tokens: int, types: int):
+    def score_slice(answers: pd.DataFrame) -> pd.DataFrame:
+        answers = answers.sort_values("part")
+        own = answers.iloc[0]
+        words = unpack_rising(own["codes"])[unpack(zlib.decompress(own["counts"])).astype(np.int64)]
+        held_out = np.array(own["held_out"], dtype=bool)
+        rows = len(held_out)
+        text = np.cumsum(np.concatenate([[0], words[:-1] == END]))
+        asked = sequences(words, text)
+        codes = distinct(np.concatenate(asked))
+        totals = np.concatenate([unpack(zlib.decompress(packed)) for packed in answers["counts"].iloc[1:]])
+        counts = [np.where(part > 0, _spread(codes, totals, part), -1) for part in asked]
+        size = tokens + types + 1
+        return pd.DataFrame({
+            "doc_id": list(own["docs"]), "held_out": held_out, "n_tokens": np.bincount(text, minlength=rows),
+            "n_known": np.bincount(text[counts[0] > 0], minlength=rows),
+            "base_score": np.bincount(text, np.log10((counts[0] + 1) / size), rows),
+            "score": np.bincount(text, _log_probabilities(counts, (~held_out).astype(float)[text], size), rows)})
+
+    return score_slice
+
+
+def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in slices(frames, limit=SLICE):
+        words, counts = np.unique(tokens_of(frame["text"].tolist())[0], return_counts=True)
+        yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
+
+
+def score(df: DataFrame, held_out: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Learn from the rows where ``held_out`` (an SQL condition) is false, and score all whole texts.
 
     Returns one row for each ``doc_id``: ``held_out, n_tokens, n_known,
@@ -178,48 +185,19 @@ def score(df: DataFrame, held_out: str, shares: Shares = Shares(), doc_id: str =
     id are scored as one document, and so are those with a null id.
     """
     spark = df.sparkSession
-    texts = df.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
+    kind = df.schema[doc_id].dataType
+    texts = df.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).cast("string").alias("text"),
                       F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
-    model = learn(texts.where(~F.col("held_out")), shares)
-    shared = spark.sparkContext.broadcast(model)
-    kind = texts.schema["doc_id"].dataType.simpleString()
-
-    def frequent_part(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames):
-            model = shared.value
-            words, where = tokens_of(frame["text"].tolist())
-            place = _places(model.words, words)
-            known = place >= 0
-            rows = len(frame)
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "held_out": frame["held_out"],
-                "n_tokens": np.bincount(where, minlength=rows), "n_known": np.bincount(where[known], minlength=rows),
-                "base": np.bincount(where[known], np.log10(model.counts[place[known]] + 1.0), rows),
-                "model": np.bincount(where, _score_tokens(model, words, where, place), rows)})
-
-    def rare_part(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames):
-            words, where = tokens_of(frame["text"].tolist())
-            rare = _places(shared.value.words, words) < 0
-            words, where = words[rare], where[rare]
-            yield pd.DataFrame({"word": words.view(np.int64), "doc_id": frame["doc_id"].to_numpy()[where],
-                                "held_out": frame["held_out"].to_numpy()[where]})
-
-    frequent = texts.mapInPandas(
-        frequent_part, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, model double")
-    # A rare word has a bounded share of the corpus, so no task gets a large group.
-    count = F.sum(F.when(F.col("held_out"), 0).otherwise(1)).over(Window.partitionBy("word"))
-    rare = (texts.mapInPandas(rare_part, f"word long, doc_id {kind}, held_out boolean").withColumn("n", count)
-            .groupBy("doc_id").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("rare"), F.count(F.lit(1)).alias("n_rare"),
-                                   F.sum((F.col("n") > 0).cast("long")).alias("rare_known")))
-    total = float(np.log10(model.tokens + model.types + 1.0))
-    joined = (frequent.groupBy("doc_id").agg(
+    total = (texts.where(~F.col("held_out")).select("text").mapInPandas(_count_words, "word long, n long")
+             .groupBy("word").agg(F.sum("n").alias("n"))
+             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("types")).first())
+    ranges = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    schema = "part long, slice long, codes binary, counts binary, docs array<string>, held_out array<boolean>"
+    scored = (texts.mapInPandas(_ask(ranges), schema).groupBy("part").applyInPandas(_add_up, schema)
+              .groupBy("slice").applyInPandas(
+                  _score_slice(total["tokens"], total["types"]),
+                  "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
+    return (scored.groupBy(F.col("doc_id").cast(kind).alias("doc_id")).agg(
         F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.sum("base").alias("base"), F.sum("model").alias("model"))
-        .join(rare.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc")), "left"))
-    extra = F.coalesce("rare", F.lit(0.0))
-    return joined.select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + extra - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("model") + extra - F.coalesce("n_rare", F.lit(0)) * total).alias("score"))
+        F.lit(total["tokens"]).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"),
+        F.sum("score").alias("score")))

@@ -24,7 +24,7 @@ def test_compact_sequences_find_every_number():
 
 def test_scores_use_exact_counts(spark):
     rows = documents()
-    scored = lm.score(spark.createDataFrame(rows, SCHEMA), "doc_id % 2 = 0", lm.Shares(word=0.001, context=0.005)).collect()
+    scored = lm.score(spark.createDataFrame(rows, SCHEMA), "doc_id % 2 = 0").collect()
     tokens = {row[0]: words(row[1]) + [None] for row in rows}
     counts = Counter(word for number, text in tokens.items() if number % 2 for word in text)
     total = sum(counts.values())
@@ -47,6 +47,27 @@ def test_sequences_improve_held_out_scores(spark):
     assert all(row["score"] > 0.8 * row["base_score"] for row in scored)
 
 
+def test_every_pair_and_triple_counts(spark):
+    # "karvo timul osk" is made up; it is rare among very many other words.
+    texts = ["karvo timul osk"] * 3 + ["filler " * 150_000, "karvo timul osk", "osk timul karvo", None, "timul osk new"]
+    df = spark.createDataFrame([(number, text) for number, text in enumerate(texts)], "doc_id long, text string")
+    scored = {row["doc_id"]: row["score"] for row in lm.score(df.repartition(3), "doc_id >= 4").collect()}
+    tokens = [words(text) + [None] for text in texts]
+    counts = Counter(tuple(text[at:at + size]) for text in tokens[:4] for size in (1, 2, 3) for at in range(len(text) - size + 1))
+    total = sum(number for run, number in counts.items() if len(run) == 1) + sum(len(run) == 1 for run in counts) + 1
+    for number, text in enumerate(tokens):
+        own, expected = int(number < 4), 0.0
+        for at in range(len(text)):
+            chance = (counts[text[at],] + 1) / total
+            for first in range(at - 1, max(at - 3, -1), -1):
+                seen = counts[tuple(text[first:at])] - own
+                prior = lm.PRIOR * (seen + 1) ** lm.GROWTH
+                chance = (counts[tuple(text[first:at + 1])] - own + prior * chance) / (seen + prior)
+            expected += math.log10(chance)
+        assert math.isclose(scored[number], expected, rel_tol=1e-9)
+    assert scored[4] > scored[5] + 0.5
+
+
 def test_toxic_words_are_learned(spark):
     # "grobnik" and "vash mol" stand for insults; both are made up.
     rows = [(number, passage(number, 60) + (" grobnik vash mol " if number % 4 == 0 else " ") + passage(number + 500, 60),
