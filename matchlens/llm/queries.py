@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm import bpe, exact, jaccard, licenses, lm, packing, repeats, shards, spots, toxicity
+from matchlens.session import run_folder
 from matchlens.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -42,9 +43,11 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reshard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Grow the corpus from six shards to eight of near-equal bytes, moving as little as possible."""
+    """Grow the corpus from six hashed shards to eight of near-equal bytes, and rewrite the shards that change."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return shards.reshard(documents, old_shards=6, shards=8).select(
+    placed = shards.reshard(documents, shards.hashed_shard("text", 6), capacities=8)
+    folder = shards.rewrite_changed(placed, run_folder(spark, "shards"))
+    return shards.current_layout(placed, folder).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 

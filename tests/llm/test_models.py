@@ -117,7 +117,7 @@ def test_licence_rules(spark):
 
 def test_resharding_moves_little_and_balances(spark, scratch):
     rows = [(number, passage(number % 300, 20), None, None) for number in range(400)] + [(1000, None, None, None)]
-    placed = shards.reshard(spark.createDataFrame(rows, SCHEMA), 3, 4).drop("node")
+    placed = shards.reshard(spark.createDataFrame(rows, SCHEMA), shards.hashed_shard("text", 3), 4).drop("node")
     found = placed.collect()
     assert len(found) == 401
     sizes, slots, texts = Counter(), {}, {}
@@ -141,5 +141,20 @@ def test_flow_prefers_staying():
 
 def test_a_text_heavier_than_a_shard_is_split(spark):
     rows = [(number, "same text", None, None) for number in range(600)]
-    sizes = shards.reshard(spark.createDataFrame(rows, SCHEMA), 2, 3).groupBy("shard").count().collect()
+    sizes = shards.reshard(spark.createDataFrame(rows, SCHEMA), shards.hashed_shard("text", 2), 3).groupBy("shard").count().collect()
     assert len(sizes) == 3 and max(row["count"] for row in sizes) < 300
+
+
+def test_resharding_starts_from_where_rows_lie(spark, scratch):
+    rows = [(number, passage(number, 20), number % 3 if number < 590 else None) for number in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, home int")
+    once = shards.reshard(df, "home", [2, 1, 1])
+    sizes = {row["shard"]: row["size"] for row in once.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
+    total = sum(sizes.values())
+    assert abs(sizes[0] - total / 2) < 0.03 * total and abs(sizes[1] - sizes[2]) < 0.03 * total
+    assert once.where("shard <> old_shard").agg(F.sum("size")).first()[0] < 0.2 * total
+    layout = shards.current_layout(once, shards.rewrite_changed(once, scratch)).select("doc_id", "text", "shard")
+    assert {row["doc_id"]: row["text"] for row in layout.collect()} == {row[0]: row[1] for row in rows}
+    again = shards.reshard(layout.withColumnRenamed("shard", "lies"), "lies", [2, 1, 1])
+    assert again.where("shard <> old_shard").agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] < 0.03 * total
+    assert shards.current_layout(again, shards.rewrite_changed(again, scratch)).count() == 600
