@@ -158,3 +158,13 @@ def test_resharding_starts_from_where_rows_lie(spark, scratch):
     again = shards.reshard(layout.withColumnRenamed("shard", "lies"), "lies", [2, 1, 1])
     assert again.where("shard <> old_shard").agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] < 0.03 * total
     assert shards.current_layout(again, shards.rewrite_changed(again, scratch)).count() == 600
+
+
+def test_only_texts_heavier_than_a_shard_are_split(spark):
+    rows = [(number, "same text " * 5 if number % 2 else passage(number // 8, 8)) for number in range(8000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = shards.reshard(df, shards.hashed_shard("text", 2), 60)
+    found = placed.groupBy("text").agg(F.countDistinct("shard").alias("shards")).where("shards > 1").collect()
+    assert [row["text"] for row in found] == ["same text " * 5]
+    sizes = [row[1] for row in placed.groupBy("shard").agg(F.sum("size")).collect()]
+    assert len(sizes) == 60 and max(sizes) < 1.3 * sum(sizes) / 60
