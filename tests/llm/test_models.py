@@ -115,6 +115,30 @@ def test_licence_rules(spark):
     assert found == {1: ["Apache-2.0"], 2: ["MIT"], 3: ["GPL-3.0-or-later"], 4: [], 5: [], 6: ["CC-BY-NC-4.0", "Proprietary"]}
 
 
+def test_official_notices(spark):
+    gpl = """
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    texts = {
+        gpl.format(2): ["GPL-2.0-or-later"], gpl.format(3): ["GPL-3.0-or-later"], mpl: ["MPL-2.0"],
+        "// SPDX-License-Identifier: MIT\n// more": ["MIT"], "SPDX-License-Identifier: GPL-2.0-only.": ["GPL-2.0"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT", "Apache-2.0"], "Shared under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.":
+            ["CC-BY-NC-ND-4.0"]}
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {row["text"]: row["licenses"] for row in licenses.license_scan(df).collect()} == texts
+
+
 def test_resharding_moves_little_and_balances(spark, scratch):
     rows = [(number, passage(number % 300, 20), None, None) for number in range(400)] + [(1000, None, None, None)]
     placed = shards.reshard(spark.createDataFrame(rows, SCHEMA), shards.hashed_shard("text", 3), 4).drop("node")
