@@ -3,7 +3,7 @@
 Documents are streamed by digest through a keyed aggregation whose state lies
 on disk and never expires.  For each digest it retains the identifier of the
 document that stays, where that document's content was read, and how many
-share it.  Where a digest was seen before, the full texts are compared.
+share it.  These decide which documents stay, also across jobs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.session import materialize, run_folder
+from matchlens.session import run_folder
 
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -80,40 +80,25 @@ def mark_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", folde
     A null text counts as empty.  Rows that repeat an id and its text are one
     document: each of them is kept, and each counts.  A null id stays only
     where its text has no other.  ``digest`` may replace SHA-256; texts that
-    share a digest without being equal are told apart by their bytes.
+    share a digest without being equal are told apart by a second one.
+
+    With the ``folder`` of earlier calls, their documents count too: the
+    largest id of all calls stays, and a text seen before is a copy.
     """
     spark = df.sparkSession
-    content = df.select(F.col(doc_id).alias("doc_id"),
-                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    content = content.withColumn("digest", text_digest("text") if digest is None else digest)
-    rows = content.select("doc_id", "digest")
+    plain = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    rows = df.select(F.col(doc_id).alias("doc_id"), (text_digest(text) if digest is None else digest).alias("text_digest"),
+                     F.sha2(F.concat(F.lit("."), plain).cast("binary"), 512).alias("proof"), F.input_file_name().alias("locator"))
+    rows = rows.withColumn("digest", F.concat("text_digest", "proof")).drop("proof")
     seen = SeenDocuments(spark, folder or run_folder(spark, "seen-documents"))
-    seen.add(rows.withColumn("locator", F.input_file_name()))
-    groups = seen.groups()
-
-    hits = content.join(groups.where("group_size > 1").select("digest"), "digest", "left_semi")
-    texts = materialize(
-        hits.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .withColumn("text", F.sha2(F.concat(F.lit("."), F.col("text")).cast("binary"), 512)))
-    shared = texts.groupBy("digest").agg(F.count(F.lit(1)).alias("texts"), F.first("keep_id").alias("keep_id"),
-                                         F.first("group_size").alias("group_size"))
-    alike = shared.where("texts = 1").drop("texts")
-    unlike = materialize(shared.where("texts > 1").select("digest"))
-    marked = rows
-    if not unlike.isEmpty():
-        marked = rows.join(unlike, "digest", "left_anti")
-    marked = marked.join(alike, "digest", "left")
-    if not unlike.isEmpty():
-        split = (content.join(unlike, "digest", "left_semi")
-                 .withColumn("text", F.sha2(F.concat(F.lit("."), F.col("text")).cast("binary"), 512))
-                 .join(texts, ["digest", "text"]).drop("text"))
-        marked = marked.unionByName(split)
+    seen.add(rows)
+    shared = seen.groups().where("group_size > 1").select("digest", F.col("keeper.doc_id").alias("keep_id"), "group_size")
+    marked = rows.drop("locator").join(shared, "digest", "left")
     alone = F.col("group_size").isNull()
     return marked.select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.when(alone, True).otherwise(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
-        F.col("digest").alias("text_digest"))
+        F.when(alone, True).otherwise(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_digest")
 
 
 def drop_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

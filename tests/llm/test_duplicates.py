@@ -31,6 +31,13 @@ def test_the_largest_id_of_equal_texts_stays(df, digest):
     assert {row["doc_id"] for row in exact.drop_copies(df).collect()} == {max(same) for same in groups.values()}
 
 
+def test_copies_of_earlier_jobs_go(spark, scratch):
+    schema = "doc_id long, text string"
+    exact.mark_copies(spark.createDataFrame([(5, "same"), (6, "other")], schema), folder=scratch).collect()
+    later = exact.mark_copies(spark.createDataFrame([(3, "same"), (4, "new")], schema), folder=scratch).collect()
+    assert {row[:4] for row in later} == {(3, 5, 2, False), (4, 4, 1, True)}
+
+
 def test_state_outlives_the_job(spark, scratch):
     first = exact.SeenDocuments(spark, scratch)
     first.add(spark.createDataFrame([(1, "a", ""), (2, "b", "")], "doc_id long, digest string, locator string"))
