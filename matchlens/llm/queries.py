@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import bpe, exact, jaccard, licenses, lm, packing, repeats, shards, spots, toxicity
+from matchlens.llm import bpe, exact, jaccard, licenses, lm, packing, repeats, secrets, shards, spots, toxicity
 from matchlens.session import run_folder
 from matchlens.sources.tables import read_table
 
@@ -110,3 +110,12 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     size = F.octet_length(F.coalesce(F.col("text"), F.lit(""))).cast("long")
     return repeats.remove_repeats(documents).select(
         "doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document, with weak parts where the parts that complete them are near."""
+    found = secrets.find_secrets(read_table(spark, sf_dir, "documents")).withColumn("certain", secrets.certain(F.col("spans")))
+    counts = [F.size(F.filter("certain", lambda span, rank=rank: span["rank"] == rank)).cast("long").alias(f"n_{kind}")
+              for rank, kind in enumerate(secrets.STRONG)]
+    return found.select("doc_id", *counts, F.sha2(secrets.described(F.col("certain")).cast("binary"), 256).alias("base_sha256"),
+                        secrets.described(F.col("spans")).alias("spans"))
