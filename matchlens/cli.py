@@ -6,6 +6,8 @@
         --quarantine /data/quarantine --checkpoint /chk/score-feed --kafka host:9092 --topic matchevents
     python -m matchlens score-lines --landing /data/landing --model /models/interest --store /data/store \\
         --quarantine /data/quarantine --checkpoint /chk/score-lines
+    python -m matchlens publish --landing /data/landing --topic-folder /data/topic --checkpoint /checkpoints/publish
+    python -m matchlens panel crown_interest_breakdown --store /data/store
     python -m matchlens compact --store /data/store
 """
 
@@ -75,6 +77,7 @@ JOBS: dict[str, Job] = {
     "score_feed_to_store": streams.score_feed_to_store,
     "score_landed_lines": streams.score_landed_lines,
     "land_poll_records_to_feed": streams.land_poll_records_to_feed,
+    "landing_to_live_dashboard": streams.landing_to_live_dashboard,
     "replay_archives_to_feed": streams.replay_archives_to_feed,
     "dedup_feed_messages": streams.dedup_feed_messages,
     "current_scored_documents": streams.current_scored_documents,
@@ -120,9 +123,9 @@ def _score_feed(args: argparse.Namespace) -> None:
 
     spark = _session(args.master)
     if args.kafka:
-        source = kafka_source(spark, args.kafka, args.topic)
+        source = kafka_source(spark, args.kafka, args.topic, args.per_batch)
     else:
-        source = topic_folder_source(spark, args.topic_folder)
+        source = topic_folder_source(spark, args.topic_folder, args.per_batch)
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
     query = jobs.score_feed_to_store(spark, source, args.model, DocumentStore(args.store),
                                      DocumentStore(args.quarantine), args.checkpoint, trigger, args.on_invalid,
@@ -144,6 +147,35 @@ def _score_lines(args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _publish(args: argparse.Namespace) -> None:
+    from matchlens.sources.feed import TopicFolder, kafka_sink
+    from matchlens.sources.landing import read_landing_folder
+    from matchlens.streaming import jobs
+
+    spark = _session(args.master)
+    topic = TopicFolder(args.topic_folder, args.topic)
+    trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
+    query = jobs.land_poll_records_to_feed(read_landing_folder(spark, args.landing), topic, args.checkpoint, trigger)
+    if args.kafka:
+        kafka_sink(topic.stream(spark), args.kafka, args.topic, f"{args.checkpoint}-kafka")
+        spark.streams.awaitAnyTermination()
+    query.awaitTermination()
+
+
+def _panel(args: argparse.Namespace) -> None:
+    from matchlens.schema import DOCUMENT_SCHEMA
+    from matchlens.session import ensure_utc
+    from matchlens.sources.store import DocumentStore
+
+    spark = _session(args.master)
+    ensure_utc(spark)
+    result = store.PANELS[args.panel](DocumentStore(args.store, schema=DOCUMENT_SCHEMA).current(spark))
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
+
+
 def _compact(args: argparse.Namespace) -> None:
     from matchlens.sources.store import DocumentStore
 
@@ -181,6 +213,7 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--kafka", help="bootstrap servers")
     source.add_argument("--topic-folder", help="folder of envelope records instead of a broker")
     score.add_argument("--topic", default="matchevents")
+    score.add_argument("--per-batch", type=int, help="most messages (or files of a topic folder) in one batch")
     score.add_argument("--trigger-seconds", type=int, default=5)
     score.add_argument("--once", action="store_true", help="process what is available and stop")
     score.add_argument("--on-invalid", choices=["quarantine", "error"], default="quarantine")
@@ -197,6 +230,23 @@ def main(argv: list[str] | None = None) -> None:
     lines.add_argument("--compact-every", type=int, help="fold the store into a snapshot every N batches")
     lines.set_defaults(func=_score_lines)
 
+    publish = sub.add_parser("publish", help="publish landed lines to the match topic until stopped")
+    publish.add_argument("--landing", required=True, help="landing folder of JSON-lines files")
+    publish.add_argument("--topic-folder", required=True, help="folder that keeps the messages, each once")
+    publish.add_argument("--checkpoint", required=True)
+    publish.add_argument("--kafka", help="bootstrap servers of a broker to pass the messages on to")
+    publish.add_argument("--topic", default="matchevents")
+    publish.add_argument("--trigger-seconds", type=int, default=5)
+    publish.add_argument("--once", action="store_true", help="publish what is available and stop")
+    publish.set_defaults(func=_publish)
+
+    panel = sub.add_parser("panel", help="answer a dashboard panel from the document store")
+    panel.add_argument("panel", choices=sorted(store.PANELS))
+    panel.add_argument("--store", required=True)
+    panel.add_argument("--output", help="write the result as Parquet here (must not exist)")
+    panel.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    panel.set_defaults(func=_panel)
+
     compact = sub.add_parser("compact", help="fold a document store's write log into a snapshot")
     compact.add_argument("--store", required=True)
     compact.add_argument("--key", default="doc_id", help="document key column")

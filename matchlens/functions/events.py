@@ -60,17 +60,21 @@ def parse_event_columns(df: DataFrame, text_col: str, features: Sequence[str] =
         *keep,
         F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
                                    "allowNonNumericNumbers": "false"}).alias("__j"),
-        # The parser stops after the first value; within brackets, text behind it shows.
-        (F.ltrim(text, F.lit(_JSON_BLANKS)).startswith("{")
-         & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-         & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1)).alias("__brace"),
         (text.isNull() | (F.trim(text, F.lit(_JSON_BLANKS)) == "")).alias("__empty"),
     )
     j = F.col("__j")
-    obj = j.isNotNull() & j[_CORRUPT].isNull() & F.col("__brace")
+    # The parser stops after the first value; within brackets, text behind it
+    # shows, as a second element or as text that cannot be read at all (null).
+    whole = F.coalesce(
+        F.ltrim(text, F.lit(_JSON_BLANKS)).startswith("{")
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1), F.lit(False))
+    checked = stage1.select(
+        *keep, "__j", "__empty", F.when(j.isNotNull() & j[_CORRUPT].isNull(), whole).otherwise(False).alias("__obj"))
+    obj = F.col("__obj")
     kinds = [F.when(obj, F.schema_of_variant(j[f])).alias(f"__k{i}") for i, f in enumerate(features)]
-    stage2 = stage1.select(
-        *keep, "__j", "__empty", obj.alias("__obj"), *kinds,
+    stage2 = checked.select(
+        *keep, "__j", "__empty", "__obj", *kinds,
         F.when(obj & (F.schema_of_variant(j["timestamp"]) == "STRING"),
                F.variant_get(j["timestamp"], "$", "string")).alias("__ts"),
     )
@@ -149,6 +153,6 @@ def stamp_time(clock: Column | None = None) -> Column:
 
 
 def document_id(*parts: Column | str, sep: str = "-") -> Column:
-    """Join id parts with ``sep``, e.g. topic-partition-offset."""
-    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
-    return F.concat_ws(sep, *[c.cast("string") for c in cols])
+    """Join id parts with ``sep``, e.g. topic-partition-offset; null if a part is, since such an id would name others too."""
+    cols = [(F.col(p) if isinstance(p, str) else p).cast("string") for p in parts]
+    return F.concat(cols[0], *[text for c in cols[1:] for text in (F.lit(sep), c)])

@@ -121,6 +121,11 @@ CROWN_INTEREST_BREAKDOWN_SQL = _breakdown_sql("prediction", "Crown", "CrownOppon
 KING_TOWER_DAMAGE_BREAKDOWN_SQL = _breakdown_sql("prediction", "KingTower", "KingTowerOpponent")
 
 
+def match_counts(cur: DataFrame) -> DataFrame:
+    """Number of documents per prediction and crowns of both sides, as they occur."""
+    return cur.groupBy("prediction", "Crown", "CrownOpponent").agg(F.count(F.lit(1)).alias("n_matches"))
+
+
 # --- tower_points_histograms ---------------------------------------------------------
 
 def tower_points_panel(cur: DataFrame) -> DataFrame:

@@ -56,3 +56,9 @@ ENVELOPE_SCHEMA = T.StructType(
 
 # A scored document as stored: id, event time text, features, class.
 DOCUMENT_COLUMNS: tuple[str, ...] = ("doc_id", "timestamp") + FEATURES + ("prediction",)
+
+DOCUMENT_SCHEMA = T.StructType(
+    [T.StructField("doc_id", T.StringType()), T.StructField("timestamp", T.StringType())]
+    + [T.StructField(f, T.IntegerType()) for f in FEATURES]
+    + [T.StructField("prediction", T.DoubleType())]
+)

@@ -82,3 +82,21 @@ def test_score_lines_once_from_a_landing_folder(spark, scratch):
     assert [(d["doc_id"], d["prediction"]) for d in docs] == [("host-000/poll-00.json:1", 1.0)]
     reasons = [r["reason"] for r in DocumentStore(os.path.join(scratch, "q")).current(spark).collect()]
     assert reasons == ["missing_feature"]
+
+
+def test_publish_score_and_ask_a_panel(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up poller line.
+    event = {"timestamp": "2025-02-01T00:00:01", "Crown": 3, "KingTower": 4000, "LeftPrincess": 1, "RigthPrincess": 1,
+             "CrownOpponent": 0, "KingTowerOpponent": 0, "LeftPrincessOpponent": 0, "RigthPrincessOpponent": 0}
+    with open(os.path.join(landing, "poll-00.json"), "w") as fh:
+        fh.write(json.dumps(event) + "\n" + json.dumps(event) + "\n")
+    model, topic, store = (os.path.join(scratch, name) for name in ("model", "topic", "store"))
+    save_scorer(spark, fixed_scorer(), model)
+    cli.main(["publish", "--landing", landing, "--topic-folder", topic, "--checkpoint", os.path.join(scratch, "p"), "--once"])
+    cli.main(["score-feed", "--model", model, "--store", store, "--quarantine", os.path.join(scratch, "q"),
+              "--checkpoint", os.path.join(scratch, "s"), "--topic-folder", topic, "--per-batch", "1", "--once"])
+    for panel, expected in (("scored_match_count", [2]), ("crown_interest_breakdown", [2, 2, 2])):
+        cli.main(["panel", panel, "--store", store, "--output", os.path.join(scratch, panel)])
+        assert [row["n_matches"] for row in spark.read.parquet(os.path.join(scratch, panel)).collect()] == expected

@@ -361,3 +361,12 @@ def test_time_range_filter_with_open_bounds(spark):
     assert time_range_filter(timed, "ts", start="2025-02-10T00:00:00").count() == 1
     assert time_range_filter(timed, "ts", end="2025-02-10T00:00:00").count() == 1
     assert time_range_filter(timed, "ts").count() == 2
+
+
+def test_text_around_an_object_is_unparseable(spark):
+    # Made-up messages: a whole event with something before or after it.
+    event = json.dumps({name: 1 for name in FEATURES})
+    texts = [event, f" {event}\n", event + " junk", event + event, event + "]", "[" + event + "]", event + ", 1", "junk" + event]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = [tuple(row) for row in parse_event_columns(df, "text").orderBy("n").select("reason", "corrupt").collect()]
+    assert found == [(None, False)] * 2 + [("unparseable", True)] * 6

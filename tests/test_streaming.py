@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.scoring import fixed_scorer
 from matchlens.model import save_scorer
 from matchlens.schema import ENVELOPE_SCHEMA, FEATURES
-from matchlens.sources.feed import topic_folder_source
+from matchlens.sources.feed import TopicFolder, topic_folder_source
 from matchlens.sources.landing import read_landing_folder
 from matchlens.sources.store import DocumentStore
 from matchlens.streaming import jobs
@@ -99,17 +99,14 @@ def test_landing_folder_lines_and_publishing(spark, scratch):
     with open(os.path.join(landing, "poll-00.json"), "w") as fh:
         fh.write("\n".join([line, line, '{"error": "timeout"}', "", json.dumps(_event(2))]) + "\n")
     lines = read_landing_folder(spark, os.path.join(scratch, "landing"), stream=True)
-    messages = DocumentStore(os.path.join(scratch, "topic"))
-    quarantine = DocumentStore(os.path.join(scratch, "quarantine"))
-    drain(jobs.land_poll_records_to_feed(spark, lines, "matchevents", messages, quarantine,
-                                         os.path.join(scratch, "checkpoint"), trigger=ONCE))
-    out = sorted((r["file_name"], r["line_no"], r["value"]) for r in
-                 messages.log(spark).select("file_name", "line_no", F.col("value").cast("string").alias("value"))
-                 .collect())
+    topic = TopicFolder(os.path.join(scratch, "topic"), "matchevents")
+    drain(jobs.land_poll_records_to_feed(lines, topic, os.path.join(scratch, "checkpoint"), ONCE))
+    out = sorted((r["file_name"], r["line_no"], r["value"].decode()) for r in
+                 topic.messages(spark, "file_name string, line_no int").collect())
     assert [r[1] for r in out] == [1, 2, 5]
     assert out[0][0] == "host-000/2025-02-01/poll-00.json"
     assert "@version" not in out[0][2] and json.loads(out[0][2]) == _event(1)
-    reasons = {r["line_no"]: r["reason"] for r in quarantine.log(spark).collect()}
+    reasons = {r["line_no"]: r["reason"] for r in topic.rejected(spark, "line_no int").collect()}
     assert reasons == {3: "missing_feature", 4: "empty"}
 
 
@@ -238,22 +235,21 @@ def test_replay_publishes_only_new_archive_files(spark, scratch):
 
     # Made-up archives with two and one matches.
     add("a.json", {"TagPlayer": {"0": "p", "1": "q"}, "Crown": {"0": 1, "1": 2}, "KingTower": {"0": 10, "1": 20}})
-    messages = DocumentStore(os.path.join(scratch, "topic"), key=["archive_id", "row_index"])
+    topic = TopicFolder(os.path.join(scratch, "topic"), "matchevents")
     checkpoint = os.path.join(scratch, "checkpoint")
 
     def run():
         files = read_archive_folder(spark, folder, stream=True)
-        drain(jobs.replay_archives_to_feed(spark, files, "matchevents", messages, checkpoint,
-                                           clock="2025-03-01T00:00:00", trigger=ONCE))
+        drain(jobs.replay_archives_to_feed(files, topic, checkpoint, "2025-03-01T00:00:00", ONCE))
 
     run()
-    assert messages.log(spark).count() == 2
+    assert topic.messages(spark).count() == 2
     time.sleep(1.2)
     add("b.json", {"TagPlayer": {"0": "r"}, "Crown": {"0": 3}})
     run()
-    log = messages.log(spark)
-    assert log.count() == 3 and log.select("_batch").distinct().count() == 2
-    values = [json.loads(r["value"].decode()) for r in log.collect()]
+    published = topic.messages(spark).collect()
+    assert len({(r["partition"], r["offset"]) for r in published}) == len(published) == 3
+    values = [json.loads(r["value"].decode()) for r in published]
     assert {v["timestamp"] for v in values} == {"2025-03-01T00:00:00.000000"}
     assert sorted(v["Crown"] for v in values) == [1, 2, 3]
 
@@ -322,9 +318,96 @@ def test_publishing_refuses_a_fresh_checkpoint_over_published_messages(spark, sc
     os.makedirs(folder)
     with open(os.path.join(folder, "a.json"), "w") as fh:
         fh.write(json.dumps({"TagPlayer": {"0": "p"}, "Crown": {"0": 1}}))  # made-up archive
-    messages = DocumentStore(os.path.join(scratch, "topic"), key=["archive_id", "row_index"])
-    drain(jobs.replay_archives_to_feed(spark, read_archive_folder(spark, folder, stream=True), "matchevents",
-                                       messages, os.path.join(scratch, "chk"), trigger=ONCE))
+    topic = TopicFolder(os.path.join(scratch, "topic"), "matchevents")
+    drain(jobs.replay_archives_to_feed(read_archive_folder(spark, folder, stream=True), topic, os.path.join(scratch, "chk"), trigger=ONCE))
     with pytest.raises(RuntimeError):
-        jobs.replay_archives_to_feed(spark, read_archive_folder(spark, folder, stream=True), "matchevents",
-                                     messages, os.path.join(scratch, "other_chk"), trigger=ONCE)
+        jobs.replay_archives_to_feed(read_archive_folder(spark, folder, stream=True), topic, os.path.join(scratch, "other_chk"), trigger=ONCE)
+
+
+def _published_twice(spark, scratch, broken_off):
+    """Publish made-up lines, undo what ``broken_off`` names as if the batch had failed before it, and publish again."""
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "poll-00.json"), "w") as fh:
+        fh.write("\n".join([json.dumps(_event(1)), json.dumps(_event(1)), "{broken", json.dumps(_event(2))]))
+    topic, checkpoint = TopicFolder(os.path.join(scratch, "topic"), "matchevents"), os.path.join(scratch, "publishing")
+    for _ in range(2):
+        lines = read_landing_folder(spark, landing, stream=True)
+        drain(jobs.land_poll_records_to_feed(lines, topic, checkpoint, ONCE))
+        for name in broken_off:
+            folder, number = os.path.split(os.path.join(scratch, name))
+            os.remove(os.path.join(folder, number))
+            os.remove(os.path.join(folder, f".{number}.crc"))
+        broken_off = []
+    return topic
+
+
+@pytest.mark.parametrize("broken_off", [
+    ["publishing/commits/0"],  # failed after the sink's commit
+    ["publishing/commits/0", "topic/_spark_metadata/0"],  # failed after the files were written
+])
+def test_failed_batch_publishes_each_line_once(spark, scratch, broken_off):
+    topic = _published_twice(spark, scratch, broken_off)
+    messages = topic.messages(spark, "line_no int").collect()
+    assert sorted(row["line_no"] for row in messages) == [1, 2, 4]
+    assert [row["line_no"] for row in topic.rejected(spark, "line_no int").collect()] == [3]
+    save_scorer(spark, fixed_scorer(), os.path.join(scratch, "model"))
+    store = DocumentStore(os.path.join(scratch, "store"))
+    drain(jobs.score_feed_to_store(spark, topic.stream(spark, per_batch=1), os.path.join(scratch, "model"), store,
+                                   DocumentStore(os.path.join(scratch, "q")), os.path.join(scratch, "scoring"), ONCE))
+    assert {row["doc_id"] for row in store.current(spark).collect()} == {
+        f"matchevents-{row['partition']}-{row['offset']}" for row in messages}
+    assert store.current(spark).count() == 3
+
+
+def test_backlog_is_read_in_steps(spark, scratch):
+    folder = os.path.join(scratch, "topic")
+    for number in range(3):
+        _write_feed_file(spark, folder, f"f{number}", [(0, number, json.dumps(_event(number)))])
+    seen = []
+    stream = topic_folder_source(spark, folder + "/*", per_batch=1)
+    drain(stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).trigger(**ONCE).start())
+    assert seen == [1, 1, 1]
+
+
+def test_empty_store_has_no_rows(spark, scratch):
+    store = DocumentStore(os.path.join(scratch, "store"), schema="doc_id string, prediction double")
+    assert store.current(spark).collect() == [] and store.compact(spark) is None
+    store.write_batch(spark.createDataFrame([], "doc_id string, prediction double"), 0)
+    assert store.current(spark).collect() == [] and store.compact(spark) is None
+
+
+def test_readers_open_the_snapshot_and_newer_folders_only(spark, scratch):
+    store = DocumentStore(os.path.join(scratch, "store"))
+    schema = "doc_id string, prediction double"
+    for batch in range(6):
+        store.write_batch(spark.createDataFrame([(f"d{batch}", 1.0), ("a", float(batch))], schema), batch)
+        if batch % 2:
+            store.compact(spark)
+    store.write_batch(spark.createDataFrame([("late", 1.0)], schema), 6)
+    opened = {name.split("/store/")[1].split("/")[0] for name in store.current(spark).inputFiles()}
+    assert opened == {"_snapshots", "log=2", "log=3"}
+    assert dict(tuple(row) for row in store.current(spark).collect()) == {**{f"d{n}": 1.0 for n in range(6)}, "a": 5.0, "late": 1.0}
+    # A snapshot of older batches only leaves the newer ones where they are.
+    store.write_batch(spark.createDataFrame([("b7", 1.0)], schema), 7)
+    assert store.compact(spark, upto=6) == 6
+    store.write_batch(spark.createDataFrame([("b8", 1.0)], schema), 8)
+    assert store.compact(spark, upto=7) == 7
+    assert {"b7", "b8", "late"} <= {row["doc_id"] for row in store.current(spark).collect()}
+
+
+def test_live_dashboard_counts_each_valid_line_once(spark, scratch):
+    from matchlens.plans.streams import live_dashboard_run
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up lines of two polls; the second arrives after a restart of both streams.
+    for number, events in enumerate([[1, 1, 2], [2, 5]]):
+        with open(os.path.join(landing, f"poll-{number}.json"), "w") as fh:
+            fh.write("\n".join([*[json.dumps(_event(i)) for i in events], "<html>error</html>"]))
+        counts = live_dashboard_run(spark, read_landing_folder(spark, landing, stream=True), os.path.join(scratch, "live"))
+        if number == 0:  # both streams wrote their first batch but failed before they noted it
+            for name in ("publishing", "scoring"):
+                for commit in ("0", ".0.crc"):
+                    os.remove(os.path.join(scratch, "live", name, "commits", commit))
+    assert {(row["Crown"], row["CrownOpponent"]): row["n_matches"] for row in counts.collect()} == {(1, 2): 2, (2, 0): 2, (1, 0): 1}
