@@ -2,8 +2,9 @@
 
 An archive body is one JSON object ``{column: {"row index": value}}``.  Each
 archive is unpivoted within its own row: the row indexes are the union of
-the keys of every column, and each cell is looked up by index.  No shuffle
-is needed, so archives are processed independently and in parallel; a
+the keys of every column, each column's cells are sorted into their order, and
+the columns are then read side by side.  No shuffle is needed, so archives are
+processed independently and in parallel, and streams can be unpivoted too; a
 single archive must fit in one task, which a JSON file that cannot be split
 requires anyway.
 """
@@ -14,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchlens.functions.numeric import integer_text
 from matchlens.schema import ARCHIVE_COLUMNS, FEATURES
@@ -43,36 +43,40 @@ def read_archive_folder(spark: SparkSession, path: str, stream: bool = False,
     return raw.select(ident.alias("archive_id"), name.alias("file_name"), F.col("value").alias("body"))
 
 
-def archive_cells_schema(columns: Sequence[str] = ARCHIVE_COLUMNS) -> T.StructType:
-    """Each known column as a map from row-index text to the cell's raw JSON text."""
-    return T.StructType([T.StructField(c, T.MapType(T.StringType(), T.StringType())) for c in columns])
-
-
 def parse_archive(df: DataFrame, body: str = "body", columns: Sequence[str] = ARCHIVE_COLUMNS,
                   out: str = "cells") -> DataFrame:
-    """Parse the body into one map per known column; other columns are skipped.
+    """Parse the body into one map per known column, and ``indexes``: the row indexes of every column, known or not.
 
     Values are kept as their JSON text (numbers as written, strings
     unquoted, JSON null as null), so the cell type can still be inspected.
     Map keys become numbers, so ``"10"`` never pairs with ``"1"`` as text; keys
     that are no whole numbers, such as ``"total"``, are left out.
     """
-    parsed = F.from_json(F.col(body), archive_cells_schema(columns))
-    numeric = F.struct(*[
-        F.transform_keys(F.map_filter(parsed[c], lambda k, v: integer_text(k).isNotNull()),
-                         lambda k, v: integer_text(k)).alias(c)
-        for c in columns
-    ])
-    return df.withColumn(out, numeric)
+    held = F.from_json(F.col(body), "map<string, string>")
+    texts = df.withColumn("__columns", held)
+    keys = F.flatten(F.transform(F.map_values("__columns"), lambda text: F.coalesce(
+        F.json_object_keys(text), F.array().cast("array<string>"))))
+    indexes = F.array_sort(F.array_distinct(F.array_compact(F.transform(keys, integer_text))))
+    maps = texts.select(*df.columns, F.when(F.col("__columns").isNotNull(), indexes).alias("__indexes"), *[
+        F.from_json(F.element_at("__columns", c), "map<string, string>").alias(f"__{c}") for c in columns])
+    numeric = F.struct(F.col("__indexes").alias("indexes"), *[
+        F.transform_keys(F.map_filter(f"__{c}", lambda k, v: integer_text(k).isNotNull()), lambda k, v: integer_text(k)).alias(c)
+        for c in columns])
+    return maps.select(*df.columns, numeric.alias(out))
+
+
+def row_indexes(cells: Column) -> Column:
+    """Sorted union of the row indexes found in any column."""
+    return cells["indexes"]
 
 
-def row_indexes(cells: Column, columns: Sequence[str] = ARCHIVE_COLUMNS) -> Column:
-    """Sorted union of the row indexes found in any column."""
-    keys = [F.coalesce(F.map_keys(cells[c]), F.array().cast("array<bigint>")) for c in columns]
-    union = keys[0]
-    for k in keys[1:]:
-        union = F.array_union(union, k)
-    return F.array_sort(F.filter(union, lambda x: x.isNotNull()))
+def in_row_order(cells: Column, indexes: Column) -> Column:
+    """A column's cells in the order of the archive's rows, null where it has none."""
+    found = F.coalesce(F.map_entries(cells), F.array().cast("array<struct<key: bigint, value: string>>"))
+    keys = F.coalesce(F.map_keys(cells), F.array().cast("array<bigint>"))
+    missing = F.transform(F.array_except(indexes, keys), lambda index: F.struct(
+        index.alias("key"), F.lit(None).cast("string").alias("value")))
+    return F.transform(F.array_sort(F.concat(found, missing)), lambda cell: cell["value"])
 
 
 def cell_int(text: Column) -> Column:
@@ -88,13 +92,12 @@ def unpivot_archives(df: DataFrame, body: str = "body", keep: Sequence[str] = ()
     archives give separate rows.
     """
     parsed = parse_archive(df.select(*keep, body), body)
-    exploded = parsed.select(*keep, "cells", F.explode(row_indexes(F.col("cells"))).alias("row_index"))
-    cells = F.col("cells")
-    idx = F.col("row_index")
-    return exploded.select(
-        *keep,
-        idx,
-        F.element_at(cells["TagPlayer"], idx).alias("TagPlayer"),
-        F.element_at(cells["BattleTime"], idx).alias("BattleTime"),
-        *[cell_int(F.element_at(cells[f], idx)).alias(f) for f in features],
-    )
+    cells, names = F.col("cells"), ("TagPlayer", "BattleTime", *features)
+    columns = F.arrays_zip(row_indexes(cells).alias("row_index"), *[in_row_order(cells[c], row_indexes(cells)).alias(c) for c in names])
+    # Spark tests for empty arrays before it explodes them, and would move that
+    # test, with all the parsing, down to the scan.  It leaves a test of a value
+    # that is not deterministic in place; this condition is always true.
+    lined_up = parsed.select(*keep, F.when(F.spark_partition_id() >= 0, columns).alias("rows"))
+    rows = lined_up.select(*keep, F.explode("rows").alias("row"))
+    return rows.select(*keep, *[F.col("row")[c].alias(c) for c in ("row_index", "TagPlayer", "BattleTime")],
+                       *[cell_int(F.col("row")[f]).alias(f) for f in features])

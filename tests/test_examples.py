@@ -370,3 +370,12 @@ def test_text_around_an_object_is_unparseable(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
     found = [tuple(row) for row in parse_event_columns(df, "text").orderBy("n").select("reason", "corrupt").collect()]
     assert found == [(None, False)] * 2 + [("unparseable", True)] * 6
+
+
+def test_archive_rows_come_from_every_column(spark):
+    # Made-up archive: row 3 is known to a column that is otherwise ignored, and one entry is no column at all.
+    body = json.dumps({"TagPlayer": {"1": "p", "10": "q"}, "Crown": {"10": 2.0, "2": None}, "Deck: Cards": {"3": "a;b"}, "rows": 4})
+    df = spark.createDataFrame([(1, body), (2, None), (3, "[1"), (4, "{}")], "archive_id bigint, body string")
+    rows = unpivot_archives(df, keep=("archive_id",)).orderBy("row_index").collect()
+    assert [(r["archive_id"], r["row_index"], r["TagPlayer"], r["Crown"]) for r in rows] == [
+        (1, 1, "p", None), (1, 2, None, None), (1, 3, None, None), (1, 10, "q", 2)]
