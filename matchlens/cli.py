@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.plans import archives, feed, graph, store, streams, training
+from matchlens.plans import archives, feed, graph, monitoring, store, streams, training
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -64,6 +64,9 @@ JOBS: dict[str, Job] = {
     "store_write_latency": store.store_write_latency,
     "approx_tower_point_quantiles": store.approx_tower_point_quantiles,
     "interest_by_crown_difference": store.interest_by_crown_difference,
+    "highlight_threshold_curve": monitoring.highlight_threshold_curve,
+    "training_live_drift": monitoring.training_live_drift,
+    "trace_highlights_to_battles": monitoring.trace_highlights_to_battles,
     "node_text_top_terms": graph.node_text_top_terms,
     "edge_text_top_terms": graph.edge_text_top_terms,
     "node_text_top_terms_by_time": graph.node_text_top_terms_by_time,

@@ -10,7 +10,6 @@ numbers reach the driver.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +26,8 @@ from matchlens.functions.numeric import integer_text, is_finite, parse_decimal
 from matchlens.functions.scoring import LinearScorer
 from matchlens.schema import FEATURES, LABEL
 
+VERSION_MARKER = "number bigint, folder string"
+
 HOLDOUT_MODULUS = 5
 
 
@@ -172,29 +173,34 @@ def accuracy_of(scored: DataFrame, label: str = LABEL, prediction: str = "predic
 def save_model(model: PipelineModel, path: str) -> str:
     """Store the pipeline as a new version under ``path``; return the version folder.
 
-    Versions are named by UTC save time.  A version becomes the stored model
+    Versions are numbered, and the highest number is loaded.  A version becomes the stored model
     only once its marker is written, after the save has finished, so a save
     that fails part-way never replaces the model in use; earlier versions
     are kept, never deleted.
     """
     spark = SparkSession.active()
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    version = f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    newest = _newest_marker(spark, path)
+    number = (newest["number"] or 0) + 1 if newest else 1
+    version = f"{path.rstrip('/')}/version={number}-{uuid.uuid4().hex[:8]}"
     model.write().save(version)
-    marker = spark.createDataFrame([(version,)], "folder string")
+    marker = spark.createDataFrame([(number, version)], VERSION_MARKER)
     marker.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/markers")
     return version
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest fully saved version folder under ``path``, if any."""
+def _newest_marker(spark: SparkSession, path: str) -> Row | None:
     from matchlens.sources.store import has_files
 
     markers = f"{path.rstrip('/')}/markers"
     if not has_files(spark, markers):
         return None
-    row = spark.read.parquet(markers).agg(F.max("folder").alias("v")).first()
-    return row["v"]
+    return spark.read.schema(VERSION_MARKER).parquet(markers).orderBy(F.desc_nulls_last("number"), F.desc("folder")).first()
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest fully saved version folder under ``path``, if any."""
+    newest = _newest_marker(spark, path)
+    return newest["folder"] if newest else None
 
 
 def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:

@@ -73,10 +73,10 @@ def key_to_timestamp(key: Column | str) -> Column:
     return F.timestamp_micros(c)
 
 
-def numeric_bin(col: Column | str, width: float) -> Column:
+def numeric_bin(col: Column | str, width: float | Column) -> Column:
     """Bin start ``floor(x / width) * width`` of a numeric column, as bigint."""
     c = F.col(col) if isinstance(col, str) else col
-    w = F.lit(width)
+    w = width if isinstance(width, Column) else F.lit(width)
     return (F.floor(c / w) * w).cast("bigint")
 
 

@@ -42,11 +42,6 @@ def average_by_auto_bucket(df: DataFrame, ts: str, value: str, out: str,
     return filled.select(*cols)
 
 
-def _auto_width_seconds(df: DataFrame, ts: str) -> int:
-    lo, hi = B.time_span_seconds(df, ts)
-    return B.auto_time_width(((hi or 0) - (lo or 0)) / B.MICROS)
-
-
 # --- top terms -------------------------------------------------------------------
 
 def node_text_top_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -62,13 +57,13 @@ def edge_text_top_terms(spark: SparkSession, root: str) -> DataFrame:
 def node_text_top_terms_by_time(spark: SparkSession, root: str) -> DataFrame:
     """Counts of the top three node texts and of all others, per automatic bucket."""
     docs = _docs(spark, root, "graph_nodes", "global_nodes")
-    return top_terms_by_time(docs, "text", "doc_time", _auto_width_seconds(docs, "doc_time"), 3)
+    return top_terms_by_time(docs, "text", "doc_time", k=3)
 
 
 def edge_text_top_terms_by_time(spark: SparkSession, root: str) -> DataFrame:
     """Counts of the top three edge texts and of all others, per automatic bucket."""
     docs = _docs(spark, root, "graph_edges", "global_edges_index")
-    return top_terms_by_time(docs, "text", "doc_time", _auto_width_seconds(docs, "doc_time"), 3)
+    return top_terms_by_time(docs, "text", "doc_time", k=3)
 
 
 def _top_terms_sql(table: str, prefix: str) -> str:

@@ -60,26 +60,16 @@ SCORED_MATCH_COUNT_SQL = (
 
 # --- crown / king tower breakdowns ---------------------------------------------------
 
-def _kept(cur: DataFrame, cols: list[str]) -> DataFrame:
-    """The needed columns of the current documents, materialized for a two-pass panel.
-
-    Automatic widths need a min/max pass before the counting pass; writing
-    the narrow projection once means the latest-write deduplication, which
-    shuffles the whole write log, runs once.
-    """
-    return materialize(cur.select(*cols))
-
-
 def crown_panel(cur: DataFrame) -> DataFrame:
     """Counts by prediction, then player crowns, then opponent crowns, with subtotals."""
     levels = ["prediction", "Crown", "CrownOpponent"]
-    return nested_breakdown(_kept(cur, levels), levels, float_levels=["prediction"])
+    return nested_breakdown(cur, levels, float_levels=["prediction"])
 
 
 def king_tower_panel(cur: DataFrame) -> DataFrame:
     """Counts by prediction, then binned player and opponent king-tower points."""
     levels = ["prediction", "KingTower", "KingTowerOpponent"]
-    return nested_breakdown(_kept(cur, levels), levels, float_levels=["prediction"])
+    return nested_breakdown(cur, levels, float_levels=["prediction"])
 
 
 def crown_interest_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -130,8 +120,7 @@ def match_counts(cur: DataFrame) -> DataFrame:
 
 def tower_points_panel(cur: DataFrame) -> DataFrame:
     """Histogram of each tower-point column with an automatic width; empty bins are 0."""
-    return histograms(_kept(cur, list(TOWER_FEATURES)), list(TOWER_FEATURES), name_col="feature",
-                      count_col="n_docs")
+    return histograms(cur, list(TOWER_FEATURES), name_col="feature", count_col="n_docs")
 
 
 def tower_points_histograms(spark: SparkSession, root: str) -> DataFrame:
@@ -173,8 +162,10 @@ def last_by_auto_bucket(df: DataFrame, ts: str, value: str, tiebreak: str, out:
 def prediction_last_panel(cur: DataFrame) -> DataFrame:
     """Latest predicted class per automatic event-time bucket, with empty buckets."""
     timed = exists_filter(_with_event_time(cur), "event_time")
-    return last_by_auto_bucket(_kept(timed, ["doc_id", "event_time", "prediction"]),
-                               "event_time", "prediction", "doc_id", "last_prediction")
+    # The width needs a first pass over the times; the narrow projection is
+    # stored once, so that finding each document's latest write runs once.
+    kept = materialize(timed.select("doc_id", "event_time", "prediction"))
+    return last_by_auto_bucket(kept, "event_time", "prediction", "doc_id", "last_prediction")
 
 
 def prediction_last_by_time(spark: SparkSession, root: str) -> DataFrame:

@@ -379,3 +379,12 @@ def test_archive_rows_come_from_every_column(spark):
     rows = unpivot_archives(df, keep=("archive_id",)).orderBy("row_index").collect()
     assert [(r["archive_id"], r["row_index"], r["TagPlayer"], r["Crown"]) for r in rows] == [
         (1, 1, "p", None), (1, 2, None, None), (1, 3, None, None), (1, 10, "q", 2)]
+
+
+def test_the_later_of_two_quick_saves_is_loaded(spark, scratch):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+
+    for name in "abcdefghijkl":  # more than nine, so that numbers do not sort as text
+        mdl.save_model(PipelineModel([VectorAssembler(inputCols=[name], outputCol="v")]), scratch + "/model")
+    assert mdl.load_model(scratch + "/model", spark).stages[0].getInputCols() == ["l"]

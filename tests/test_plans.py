@@ -63,3 +63,8 @@ def test_stream_scoring_has_no_python(spark, data_dir):
     assert scored.isStreaming
     plan = scored._jdf.queryExecution().analyzed().toString()
     assert "PythonUDF" not in plan and "pythonUDF" not in plan
+
+
+def test_top_terms_scan_their_table_once(spark, data_dir):
+    for query in (graph.node_text_top_terms, graph.edge_text_top_terms):
+        assert _plan(query(spark, os.path.join(data_dir, "sf0.001"))).count("PushedFilters") == 1
