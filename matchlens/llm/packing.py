@@ -25,6 +25,8 @@ from matchlens.llm.words import slices
 WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
 MEMORY = 400_000          # remembered runs of text; frequent ones come early
 PIECES_PER_TASK = 250_000
+SLICE = 1 << 21           # characters of text that are tokenized at a time
+OUTPUT_ROWS = 500         # pieces that are handed back at a time
 
 
 class Memory(dict):
@@ -142,7 +144,7 @@ def token_pieces(df: DataFrame, definition: str, capacity: int = 2048, end_id: i
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.array([end_id], dtype="<u4").tobytes()
-        for frame in slices(frames):
+        for frame in slices(frames, limit=SLICE):
             rows = []
             coded = run_tokenizer(definition).encode([value or "" for value in frame["text"]])
             for number, ids in zip(frame["doc_id"], coded, strict=True):
@@ -155,7 +157,8 @@ def token_pieces(df: DataFrame, definition: str, capacity: int = 2048, end_id: i
             made = pd.DataFrame(rows, columns=columns)
             if kind in ("bigint", "int"):
                 made["doc_id"] = made["doc_id"].astype("Int64")
-            yield made
+            for first in range(0, len(made), OUTPUT_ROWS):
+                yield made.iloc[first:first + OUTPUT_ROWS]
 
     return df.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInPandas(run, schema)
 
