@@ -25,7 +25,7 @@ PRIOR = 10.0            # a context seen n times adds PRIOR * (n + 1) ** GROWTH
 GROWTH = 0.75           # shorter context predicts; like the number of words that follow it, they grow slower than n
 RANGES = 8              # ranges of hashes for each shuffle partition
 HASH_BITS = 56
-SLICE = 1 << 24         # characters of text in a slice
+SLICE = 1 << 23         # characters of text in a slice
 
 
 def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -36,12 +36,16 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sequences(words: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the words, pairs and triples that end at each token; 0 where the text has no such sequence yet."""
+    """Hashes of the words, pairs and triples that end at each token; 0 where the text has no such sequence yet.
+
+    The uppermost bits tell the length, so each length can be sorted by itself.
+    """
     found = []
     for length in (1, 2, 3):
         codes = np.zeros(len(words), dtype=np.uint64)
         inside = text[length - 1:] == text[:max(0, len(text) - length + 1)]
-        codes[length - 1:] = np.where(inside, (sequence_hashes(words, length) >> np.uint64(64 - HASH_BITS)) | np.uint64(1), 0)
+        codes[length - 1:] = np.where(inside, (sequence_hashes(words, length) >> np.uint64(66 - HASH_BITS)) | np.uint64(1)
+                                       | np.uint64((length - 1) << (HASH_BITS - 2)), 0)
         found.append(codes)
     return found
 
@@ -74,8 +78,11 @@ def _squeeze(values: np.ndarray) -> bytes:
 
 def _counted(codes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct codes in order, and how many of each are ``learned``."""
-    marked = np.sort((codes << np.uint64(1)) | learned)
+    marked = ((codes << np.uint64(1)) | learned)[codes > 0]
+    marked.sort()
     codes = marked >> np.uint64(1)
+    if not len(codes):
+        return codes, codes
     first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
     return codes[first], np.add.reduceat(marked & np.uint64(1), first)
 
@@ -100,7 +107,7 @@ def _ask(ranges: int):
         for number, frame in enumerate(slices(frames, limit=SLICE)):
             words, text = tokens_of(frame["text"].tolist())
             learned = (~frame["held_out"].to_numpy(dtype=bool)).astype(np.uint64)[text]
-            codes, counts = _counted(np.concatenate(sequences(words, text)), np.tile(learned, 3))
+            codes, counts = map(np.concatenate, zip(*[_counted(found, learned) for found in sequences(words, text)], strict=True))
             cuts = [0, *np.searchsorted(codes, edges).tolist(), len(codes)]
             parts = [(part, first, last) for part, (first, last) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
                      if first < last]
@@ -133,17 +140,16 @@ def _add_up(asked: pd.DataFrame) -> pd.DataFrame:
         _squeeze(counts[first:last]) for first, last in zip(bounds[:-1], bounds[1:], strict=True)])
 
 
-def _log_probabilities(counts: list[np.ndarray], own: np.ndarray, size: int) -> np.ndarray:
+def _log_probabilities(counts: list[np.ndarray], size: int) -> np.ndarray:
     """Each token's log10 probability, from how often the word, pair and triple that end there were learned.
 
-    The counts after a context are added to what the shorter context predicts.  A learned text does not count as evidence for
-    itself: ``own`` is 1 for its tokens, and taken from their sequences.
+    The counts after a context are added to what the shorter context predicts.
     """
     chance = (counts[0] + 1) / size
     for shorter, longer in zip(counts[:-1], counts[1:], strict=True):
-        context = np.maximum(np.concatenate([[0.0], shorter[:-1]]) - own, 0)
+        context = np.concatenate([[0.0], shorter[:-1]])
         prior = PRIOR * (context + 1) ** GROWTH
-        chance = np.where(longer >= 0, (longer - own + prior * chance) / (context + prior), chance)
+        chance = np.where(longer >= 0, (longer + prior * chance) / (context + prior), chance)
     return np.log10(chance)
 
 
@@ -156,7 +162,7 @@ def _score_slice(tokens: int, types: int):
         rows = len(held_out)
         text = np.cumsum(np.concatenate([[0], words[:-1] == END]))
         asked = sequences(words, text)
-        codes = distinct(np.concatenate(asked))
+        codes = np.concatenate([distinct(part[part > 0]) for part in asked])
         totals = np.concatenate([unpack(zlib.decompress(packed)) for packed in answers["counts"].iloc[1:]])
         counts = [np.where(part > 0, _spread(codes, totals, part), -1) for part in asked]
         size = tokens + types + 1
@@ -164,7 +170,7 @@ def _score_slice(tokens: int, types: int):
             "doc_id": list(own["docs"]), "held_out": held_out, "n_tokens": np.bincount(text, minlength=rows),
             "n_known": np.bincount(text[counts[0] > 0], minlength=rows),
             "base_score": np.bincount(text, np.log10((counts[0] + 1) / size), rows),
-            "score": np.bincount(text, _log_probabilities(counts, (~held_out).astype(float)[text], size), rows)})
+            "score": np.bincount(text, _log_probabilities(counts, size), rows)})
 
     return score_slice
 

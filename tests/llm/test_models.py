@@ -47,6 +47,14 @@ def test_sequences_improve_held_out_scores(spark):
     assert all(row["score"] > 0.8 * row["base_score"] for row in scored)
 
 
+def test_equal_texts_score_alike(spark):
+    text = passage(5, 60)
+    df = spark.createDataFrame([(number, text if number % 3 else passage(number, 40)) for number in range(30)], "doc_id long, text string")
+    scored = lm.score(df, "doc_id % 2 = 0").where("doc_id % 3 > 0").collect()
+    assert {row["held_out"] for row in scored} == {True, False}
+    assert max(row["score"] for row in scored) - min(row["score"] for row in scored) < 1e-6
+
+
 def test_every_pair_and_triple_counts(spark):
     # "karvo timul osk" is made up; it is rare among very many other words.
     texts = ["karvo timul osk"] * 3 + ["filler " * 150_000, "karvo timul osk", "osk timul karvo", None, "timul osk new"]
@@ -56,13 +64,13 @@ def test_every_pair_and_triple_counts(spark):
     counts = Counter(tuple(text[at:at + size]) for text in tokens[:4] for size in (1, 2, 3) for at in range(len(text) - size + 1))
     total = sum(number for run, number in counts.items() if len(run) == 1) + sum(len(run) == 1 for run in counts) + 1
     for number, text in enumerate(tokens):
-        own, expected = int(number < 4), 0.0
+        expected = 0.0
         for at in range(len(text)):
             chance = (counts[text[at],] + 1) / total
             for first in range(at - 1, max(at - 3, -1), -1):
-                seen = counts[tuple(text[first:at])] - own
+                seen = counts[tuple(text[first:at])]
                 prior = lm.PRIOR * (seen + 1) ** lm.GROWTH
-                chance = (counts[tuple(text[first:at + 1])] - own + prior * chance) / (seen + prior)
+                chance = (counts[tuple(text[first:at + 1])] + prior * chance) / (seen + prior)
             expected += math.log10(chance)
         assert math.isclose(scored[number], expected, rel_tol=1e-9)
     assert scored[4] > scored[5] + 0.5
