@@ -24,22 +24,32 @@ from matchlens.llm.words import slices
 
 WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
 MEMORY = 400_000          # remembered runs of text; frequent ones come early
+RECENT = 200_000          # runs kept beyond those, until so many have gathered
 PIECES_PER_TASK = 250_000
 SLICE = 1 << 21           # characters of text that are tokenized at a time
 OUTPUT_ROWS = 500         # pieces that are handed back at a time
 
 
 class Memory(dict):
-    """Token ids by text; once it is full, new ones stay only until the next are learned."""
+    """Token ids by text; once it is full, later ones are kept for a while only."""
 
-    last: dict[bytes, bytes] = {}
+    def __init__(self):
+        super().__init__()
+        self.recent: dict[bytes, bytes] = {}
 
     def __missing__(self, text: bytes) -> bytes:
-        return self.last[text]
+        return self.recent[text]
+
+    def unknown(self, texts: set[bytes]) -> set[bytes]:
+        """The texts to learn before any of them is looked up."""
+        if len(self.recent) > RECENT:
+            self.recent = {}
+        return texts.difference(self, self.recent)
 
     def learn(self, new: dict[bytes, bytes]) -> None:
-        self.last = new
-        self.update(islice(new.items(), max(0, MEMORY - len(self))))
+        early = max(0, MEMORY - len(self))
+        self.update(islice(new.items(), early))
+        self.recent.update(islice(new.items(), early, None))
 
 
 class RunTokenizer:
@@ -82,7 +92,7 @@ class RunTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         runs = [text.encode().split() for text in texts]  # bytes are split at ASCII white space only
-        self._learn(set().union(*runs).difference(self.runs))
+        self._learn(self.runs.unknown(set().union(*runs)))
         return [b"".join(map(self.runs.__getitem__, found)) for found in runs]
 
 
