@@ -121,7 +121,9 @@ def _cells_sql() -> str:
     return (f"p AS (SELECT archive_id, file_name, body, json_transform(body, '{spec}') AS j FROM battle_archives), "
             f"e AS ({unions}), "
             "cells AS (SELECT archive_id, file_name, col, CAST(kv.key AS BIGINT) AS idx, kv.value AS v FROM e), "
-            "idx AS (SELECT DISTINCT archive_id, file_name, idx FROM cells)")
+            "every AS (SELECT archive_id, file_name, unnest(json_keys(body)) AS col, body FROM battle_archives), "
+            "keys AS (SELECT archive_id, file_name, unnest(json_keys(json_extract(body, '$.\"' || col || '\"'))) AS key FROM every), "
+            "idx AS (SELECT DISTINCT archive_id, file_name, CAST(key AS BIGINT) AS idx FROM keys)")
 
 
 def _feature_sql(col: str) -> str:

@@ -183,7 +183,7 @@ def test_archive_unpivot_matches_a_plain_python_reading(spark, bodies):
     want = {}
     for i, body in enumerate(bodies):
         known = {c: v for c, v in body.items() if c != "Unnamed: 0"}
-        indexes = {int(k) for cells in known.values() for k in cells}
+        indexes = {int(k) for cells in body.values() for k in cells}
         for idx in indexes:
             row = {}
             for c in ("TagPlayer", "BattleTime", *FEATURES):
