@@ -14,7 +14,7 @@ needs few comparisons, and no link that matters is left out.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -88,13 +88,18 @@ def _first_shingles(shingles: np.ndarray, ordered: np.ndarray, ranks: np.ndarray
     return shingles[:len(shingles) - needed + SHARED]
 
 
+def _needed(one: str, other: str, percent: int) -> Column:
+    """How many shingles similar sets of these sizes share at least."""
+    return F.ceil((F.col(one) + F.col(other)) * percent / (100 + percent))
+
+
 def _fewest_shared(one: str, other: str, percent: int) -> Column:
     """How many first shingles similar sets of these sizes share at least.
 
     Beyond the first shingles, a pair can share no more than the rest of the
     larger set; the shared first ones must make up what is then missing.
     """
-    needed = F.ceil((F.col(one) + F.col(other)) * percent / (100 + percent))
+    needed = _needed(one, other, percent)
     return F.least(needed, needed - F.ceil(F.greatest(one, other) * percent / 100) + SHARED)
 
 
@@ -105,48 +110,47 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
             .where(F.col("count") >= _fewest_shared("a_size", "b_size", percent)).drop("count"))
 
 
-def _across(placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes from different components whose sets could be similar enough, once each.
+def _rarest(held: DataFrame, percent: int, shared: Callable[[str, str, int], Column], slack: int = 0) -> DataFrame:
+    """The shingles at which nodes of different components have to meet, if their sets are similar.
 
-    ``placed`` has ``shingle, held, node, size, component``; ``held`` says how
-    many nodes have the shingle.  A node that was left out of a large group
-    often shares something with each of its members, but too little.  So each
-    node first counts its shingles that other components hold in sets of about
-    one size.  If a similar set must share ``fewest`` of these ``n``, it shares
-    one of the ``n - fewest + 1`` rarest, and the nodes meet at those alone.
+    ``held`` has ``shingle, node, size, component``.  Each node counts its
+    shingles that other components hold in sets of about one size.  If a similar
+    set must have ``fewest`` of these ``n``, it has one of the ``n - fewest + 1``
+    that the fewest nodes hold, and only those are returned.  A node that shares
+    too little with all others together so has none.  ``shared`` gives the least
+    that sets of two sizes share, exact to ``slack`` between the ends of a range.
     """
-    placed = placed.withColumn("range", F.floor(F.log("size") / math.log(SIZE_STEP)).cast("int"))
+    mixed = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count(F.lit(1)).alias("held"))
+    placed = stored(held.join(mixed.where("low < high").select("shingle", "held"), "shingle")
+                    .withColumn("range", F.floor(F.log("size") / math.log(SIZE_STEP)).cast("int")), "near-mixed")
     ranges = placed.groupBy("shingle", F.col("range").alias("other_range")).agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.min("size").alias("least"), F.max("size").alias("most"))
-    # Over a range of sizes the fewest are at one of its ends, but for rounding.
-    fewest = F.least(_fewest_shared("size", "least", percent), _fewest_shared("size", "most", percent)) - 1
+    fewest = F.least(shared("size", "least", percent), shared("size", "most", percent)) - slack
     near = (F.col("most") * 100 >= F.col("size") * percent) & (F.col("size") * 100 >= F.col("least") * percent)
     counted = Window.partitionBy("node", "other_range")
-    rows = stored(
+    return stored(
         placed.join(ranges, "shingle").where(near & F.expr("low <> component OR high <> component"))
         .withColumns({"n": F.count(F.lit(1)).over(counted), "fewest": F.min(fewest).over(counted),
                       "place": F.row_number().over(counted.orderBy("held", "shingle"))})
         .where("place <= n - fewest + 1").select("shingle", "node", "size", "component", "range", "other_range"), "near-rarest")
+
+
+def _meet(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes from different components that meet at a shingle, once each."""
     one = rows.select("shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("c"),
                       F.col("range").alias("a_range"), F.col("other_range").alias("b_range"))
     other = rows.select("shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("d"),
                         F.col("range").alias("b_range"), F.col("other_range").alias("a_range"))
-    pairs = (one.join(other, ["shingle", "a_range", "b_range"]).where("a < b AND c <> d")
-             .where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
-             .select("a", "b", "a_size", "b_size").distinct())
-    sets = placed.groupBy("node").agg(F.collect_set("shingle").alias("shingles"))
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("ones")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("others")), "b")
-            .where(F.size(F.array_intersect("ones", "others")) >= _fewest_shared("a_size", "b_size", percent))
-            .select("a", "b", "a_size", "b_size"))
+    return (one.join(other, ["shingle", "a_range", "b_range"]).where("a < b AND c <> d")
+            .where(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
+            .select("a", "b", "a_size", "b_size").distinct())
 
 
-def _links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, by overlaps summed over fragments of the order."""
-    spark = texts.sparkSession
-    pairs = stored(pairs, "near-pairs")
-    known = spark.sparkContext.broadcast(bitmap_of(pairs.select("a").union(pairs.select("b")).distinct(), "a"))
+def _sets_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The whole sets of at least these nodes, cut into fragments of the order: ``node, fragment, shingles``."""
+    known = texts.sparkSession.sparkContext.broadcast(bitmap_of(nodes, "node"))
 
     def fragments(frame: pd.DataFrame) -> pd.DataFrame:
         sets = {_node(found): found for found in shingle_sets(frame["text"].tolist(), words) if len(found)}
@@ -159,8 +163,12 @@ def _links(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> Data
                      for number, part in enumerate(np.split(sets[node], cuts)) if len(part)]
         return pd.DataFrame(rows, columns=["node", "fragment", "shingles"])
 
-    sets = stored(_per_slice(texts, fragments, "node long, fragment int, shingles array<long>")
+    return stored(_per_slice(texts, fragments, "node long, fragment int, shingles array<long>")
                   .dropDuplicates(["node", "fragment"]), "near-sets")
+
+
+def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough, by overlaps summed over fragments of the order."""
     left = sets.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("one"))
     right = sets.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("other"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -215,22 +223,28 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
         for number in range(1, LEADERS)}
     leaders = (met.join(own.select("node", "order"), "node").groupBy("shingle")
                .agg(*[F.min(rank).alias(name) for name, rank in ranks.items()]))
-    led = met.join(leaders, "shingle").withColumn("leader", F.explode(F.array_distinct(F.array(
-        *[F.struct(f"{name}.node", f"{name}.size") for name in ranks])))).where("node <> leader.node")
+    # Two leaders of one shingle meet once, from the smaller one's side.
+    led = (met.join(leaders, "shingle")
+           .withColumn("leaders", F.array_distinct(F.array(*[F.struct(f"{name}.node", f"{name}.size") for name in ranks])))
+           .withColumn("leads", F.array_contains("leaders.node", F.col("node")))
+           .select("node", "size", "leads", F.explode("leaders").alias("leader"))
+           .where("node < leader.node OR (node > leader.node AND NOT leads)"))
     swap = F.col("node") < F.col("leader.node")
     led = led.select(F.when(swap, F.col("node")).otherwise(F.col("leader.node")).alias("a"),
                      F.when(swap, F.col("leader.node")).otherwise(F.col("node")).alias("b"),
                      F.when(swap, F.col("size")).otherwise(F.col("leader.size")).alias("a_size"),
-                     F.when(swap, F.col("leader.size")).otherwise(F.col("size")).alias("b_size"), "shingle").distinct()
-    links = materialize(_links(texts.select("text"), _candidates(led, percent), words, percent))
+                     F.when(swap, F.col("leader.size")).otherwise(F.col("size")).alias("b_size"))
+    pairs = stored(_candidates(led, percent), "near-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = materialize(_links(_sets_of(texts.select("text"), ends, words), pairs, percent))
     parts = components(links)
 
-    placed = (met.join(parts, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.count(F.lit(1)).alias("held"))
-    placed = stored(placed.join(mixed.where("low < high").select("shingle", "held"), "shingle"), "near-mixed")
-    more = materialize(_links(texts.select("text"), _across(placed, percent), words, percent))
+    # First shingles tell which nodes may still be similar to one of another component, whole sets to which.
+    placed = met.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    left = stored(_rarest(placed, percent, _fewest_shared, slack=1).select("node", "size", "component").distinct(), "near-left")
+    sets = _sets_of(texts.select("text"), left.select("node"), words)
+    whole = sets.join(left, "node").select(F.explode("shingles").alias("shingle"), "node", "size", "component")
+    more = materialize(_links(sets, stored(_meet(_rarest(whole, percent, _needed), percent), "near-pairs"), percent))
     parts = components(links.union(more)) if not more.isEmpty() else parts
 
     grouped = documents.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
