@@ -64,15 +64,15 @@ def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), s
 
 
 def labelled_frame(raw: DataFrame, features: Sequence[str] = FEATURES,
-                   label: str = LABEL) -> DataFrame:
-    """Cast rows plus ``usable`` and ``is_test`` flags.
+                   label: str = LABEL, keep: Sequence[str] = ()) -> DataFrame:
+    """Cast rows plus ``usable`` and ``is_test`` flags, and the columns to ``keep`` as they are.
 
     A row is usable when its features and label read as finite numbers and
     the label is 0 or 1.  Features are doubles read from the text, the label
     a double as the classifier requires.
     """
     cast = raw.select(
-        "row_index",
+        "row_index", *keep,
         *[parse_decimal(c, "float").cast("double").alias(c) for c in features],
         parse_decimal(label, "double").alias(label),
     )

@@ -29,3 +29,13 @@ def running_totals(df: DataFrame, along: str, sums: Sequence[str], by: Sequence[
         *by, "stretch", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_before") for name in sums])
     summed = cut_up.withColumns({name: F.sum(name).over(within) for name in sums}).join(starts, [*by, "stretch"])
     return summed.withColumns({name: F.col(name) + F.col(f"{name}_before") for name in sums}).select(*df.columns)
+
+
+def numbered(df: DataFrame, along: str, name: str = "number") -> DataFrame:
+    """Number the rows from 0 in the order of ``along``, which may be text; no two rows share a value."""
+    rows = materialize(df.repartitionByRange(along).withColumn("stretch", F.spark_partition_id()))
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("stretch").agg(F.count(F.lit(1)).alias("n")).select(
+        "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("stretch").orderBy(along)) - 1
+    return rows.withColumn(name, within).join(starts, "stretch").withColumn(name, F.col(name) + F.col("start")).select(*df.columns, name)
