@@ -18,7 +18,7 @@ PENALTIES = (0.001, 0.01, 0.1)
 PLAYER_FOLDS = 5
 
 
-def tune_interest_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def tune_interest_classifier(spark: SparkSession, root: str, model_path: str | None = None, max_iter: int = 100) -> DataFrame:
     """Choose the penalty by cross-validation, refit with the best one, test that model and save it.
 
     ``reg_param, cv_accuracy, is_best, test_accuracy``, a row for each penalty.
@@ -30,7 +30,7 @@ def tune_interest_classifier(spark: SparkSession, root: str, model_path: str | N
     ensure_utc(spark)
     fold = F.coalesce(integer_text("row_index") % mdl.HOLDOUT_MODULUS, F.lit(1)).cast("int") - 1
     usable = materialize(mdl.labelled_frame(read_table(spark, root, "labelled_battles")).where("usable").withColumn("fold", fold))
-    pipeline = mdl.build_pipeline()
+    pipeline = mdl.build_pipeline(max_iter=max_iter)
     penalties = sorted(PENALTIES, reverse=True)  # the first of equal ones is taken
     search = CrossValidator(
         estimator=pipeline, estimatorParamMaps=ParamGridBuilder().addGrid(pipeline.getStages()[-1].regParam, penalties).build(),

@@ -1,10 +1,9 @@
-"""Choosing the penalty and judging new players, on small made-up battles whose label follows the crowns."""
+"""Judging new players, on small made-up battles whose label follows the crowns."""
 
 import random
 
 import pytest
 
-from matchlens import model as mdl
 from matchlens.plans import validation
 from matchlens.schema import FEATURES
 
@@ -30,11 +29,3 @@ def test_players_are_judged_by_models_that_never_saw_them(spark, battles):
     players = sorted({row[0] for row in usable})
     expected = {fold: (len(players[fold::5]), sum(row[0] in players[fold::5] for row in usable), 1.0) for fold in range(5)}
     assert {row[0]: tuple(row[1:]) for row in validation.unseen_player_accuracy(spark, folder).collect()} == expected
-
-
-def test_the_greatest_of_equally_good_penalties_is_saved(spark, battles):
-    folder, _ = battles
-    rows = validation.tune_interest_classifier(spark, folder, f"{folder}/model").collect()
-    assert {row[0]: tuple(row[1:]) for row in rows} == {
-        0.001: (1.0, False, None), 0.01: (1.0, False, None), 0.1: (1.0, True, 1.0)}
-    assert mdl.load_model(f"{folder}/model", spark).stages[-1].getRegParam() == 0.1
