@@ -115,7 +115,6 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials in every document, with weak parts where the parts that complete them are near."""
     found = secrets.find_secrets(read_table(spark, sf_dir, "documents")).withColumn("certain", secrets.certain(F.col("spans")))
-    counts = [F.size(F.filter("certain", lambda span, rank=rank: span["rank"] == rank)).cast("long").alias(f"n_{kind}")
-              for rank, kind in enumerate(secrets.STRONG)]
+    counts = [secrets.count_of("certain", kind).alias(f"n_{kind}") for kind in secrets.STRONG]
     return found.select("doc_id", *counts, F.sha2(secrets.described(F.col("certain")).cast("binary"), 256).alias("base_sha256"),
                         secrets.described(F.col("spans")).alias("spans"))

@@ -145,6 +145,12 @@ def certain(spans: Column) -> Column:
     return F.filter(spans, lambda span: span["rank"] < len(STRONG))
 
 
+def count_of(spans: str, kind: str) -> Column:
+    """How many of a column's spans are of one kind."""
+    rank = list(KINDS).index(kind)
+    return F.size(F.filter(spans, lambda span: span["rank"] == rank)).cast("long")
+
+
 def described(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     names = F.array(*[F.lit(name) for name in KINDS])
