@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens import model as mdl
+from matchlens.folds import fit_without_folds
 from matchlens.functions.numeric import integer_text
+from matchlens.functions.scoring import LinearScorer
 from matchlens.operators.running import numbered
 from matchlens.schema import LABEL
 from matchlens.session import ensure_utc, materialize, run_folder
@@ -18,6 +18,15 @@ PENALTIES = (0.001, 0.01, 0.1)
 PLAYER_FOLDS = 5
 
 
+def predicted_by_others(models: dict[tuple[float, int], LinearScorer], penalty: float) -> Column:
+    """The class of a row by the model that was fitted without the row's fold; null where there is none."""
+    prediction = F.lit(None).cast("double")
+    for (used, fold), scorer in models.items():
+        if used == penalty:
+            prediction = F.when(F.col("fold") == fold, scorer.prediction()).otherwise(prediction)
+    return prediction
+
+
 def tune_interest_classifier(spark: SparkSession, root: str, model_path: str | None = None, max_iter: int = 100) -> DataFrame:
     """Choose the penalty by cross-validation, refit with the best one, test that model and save it.
 
@@ -30,18 +39,20 @@ def tune_interest_classifier(spark: SparkSession, root: str, model_path: str | N
     ensure_utc(spark)
     fold = F.coalesce(integer_text("row_index") % mdl.HOLDOUT_MODULUS, F.lit(1)).cast("int") - 1
     usable = materialize(mdl.labelled_frame(read_table(spark, root, "labelled_battles")).where("usable").withColumn("fold", fold))
-    pipeline = mdl.build_pipeline(max_iter=max_iter)
-    penalties = sorted(PENALTIES, reverse=True)  # the first of equal ones is taken
-    search = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=ParamGridBuilder().addGrid(pipeline.getStages()[-1].regParam, penalties).build(),
-        evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
-        numFolds=mdl.HOLDOUT_MODULUS - 1, foldCol="fold", parallelism=4)
-    found = search.fit(usable.where(~F.col("is_test")))
-    accuracy = mdl.accuracy_of(found.bestModel.transform(usable.where("is_test"))).first()["accuracy"]
-    mdl.save_model(found.bestModel, model_path or run_folder(spark, "model") + "/pipeline")
-    best = found.avgMetrics.index(max(found.avgMetrics))
-    rows = [(penalty, float(score), number == best, accuracy if number == best else None)
-            for number, (penalty, score) in enumerate(zip(penalties, found.avgMetrics, strict=True))]
+    learning = usable.where(~F.col("is_test"))
+    models = fit_without_folds(learning, PENALTIES, max_iter=max_iter)
+    by_fold = learning.groupBy("fold").agg(*[
+        F.avg((predicted_by_others(models, penalty) == F.col(LABEL)).cast("int")).alias(str(number))
+        for number, penalty in enumerate(PENALTIES)]).drop("fold")
+    scores = by_fold.agg(*[F.avg(F.col(f"`{name}`")) for name in by_fold.columns]).first()
+    if None in scores:
+        raise ValueError("cross-validation needs usable rows in two folds at least")
+    _, best = max(zip(scores, PENALTIES, strict=True))
+    model = mdl.build_pipeline(max_iter=max_iter, reg_param=best).fit(learning)
+    accuracy = mdl.accuracy_of(model.transform(usable.where("is_test"))).first()["accuracy"]
+    mdl.save_model(model, model_path or run_folder(spark, "model") + "/pipeline")
+    rows = [(penalty, score, penalty == best, accuracy if penalty == best else None)
+            for penalty, score in zip(PENALTIES, scores, strict=True)]
     return spark.createDataFrame(rows, "reg_param double, cv_accuracy double, is_best boolean, test_accuracy double")
 
 
