@@ -16,6 +16,7 @@ from matchlens.sources.tables import read_table
 
 PENALTIES = (0.001, 0.01, 0.1)
 PLAYER_FOLDS = 5
+NEW_PLAYER_PENALTY = 0.1
 
 
 def predicted_by_others(models: dict[tuple[float, int], LinearScorer], penalty: float) -> Column:
@@ -71,11 +72,7 @@ def unseen_player_accuracy(spark: SparkSession, root: str) -> DataFrame:
     players = numbered(battles.select("TagPlayer").distinct(), "TagPlayer")
     dealt = materialize(battles.join(
         players.select("TagPlayer", (F.col("number") % PLAYER_FOLDS).cast("int").alias("fold")), "TagPlayer"))
-    folds = sorted(row["fold"] for row in dealt.select("fold").distinct().collect())
-    prediction = F.lit(None).cast("double")
-    for fold in folds if len(folds) > 1 else []:
-        scorer = mdl.scorer_from_pipeline(mdl.build_pipeline().fit(dealt.where(F.col("fold") != fold)))
-        prediction = F.when(F.col("fold") == fold, scorer.prediction()).otherwise(prediction)
+    prediction = predicted_by_others(fit_without_folds(dealt, [NEW_PLAYER_PENALTY]), NEW_PLAYER_PENALTY)
     scored = dealt.select("fold", "TagPlayer", (prediction == F.col(LABEL)).cast("int").alias("right"))
     by_player = scored.groupBy("fold", "TagPlayer").agg(F.count(F.lit(1)).alias("n"), F.sum("right").alias("right"))
     return by_player.groupBy("fold").agg(
