@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from matchlens.llm.bitmaps import bitmap_of, contains
 from matchlens.llm.graph import components
 from matchlens.llm.stages import stored
-from matchlens.llm.words import distinct, sequence_hashes, slices, word_hashes
+from matchlens.llm.words import distinct, sequence_hashes, slices, text_blocks, word_hashes
 from matchlens.session import materialize
 
 WORDS = 5
@@ -40,14 +40,15 @@ FRAGMENT_BITS = 3       # the order is cut into 2 ** FRAGMENT_BITS ranges
 
 def shingle_sets(texts: list[str | None], words: int = WORDS) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted hashes; a text with fewer words has one, of all its words."""
-    hashes, bounds = word_hashes(texts)
-    runs = sequence_hashes(hashes, words)
     sets = []
-    for first, last in zip(bounds[:-1], bounds[1:], strict=True):
-        if last - first >= words:
-            sets.append(distinct(runs[first:last - words + 1]))
-        else:
-            sets.append(sequence_hashes(hashes[first:last], last - first) if last > first else hashes[:0])
+    for block in text_blocks(texts):
+        hashes, bounds = word_hashes(block)
+        runs = sequence_hashes(hashes, words)
+        for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+            if last - first >= words:
+                sets.append(distinct(runs[first:last - words + 1]))
+            else:
+                sets.append(sequence_hashes(hashes[first:last], last - first) if last > first else np.zeros(0, np.uint64))
     return sets
 
 
@@ -68,10 +69,11 @@ def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     """The shingles found in most texts, the most frequent last."""
     def count(frame: pd.DataFrame) -> pd.DataFrame:
         sets = {_node(found): found for found in shingle_sets(frame["text"].tolist(), words)}
-        values = np.sort(np.concatenate(list(sets.values())))
-        starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else values[:0]
-        counts = np.diff(np.concatenate([starts, [len(values)]])).astype(np.int64)
-        return pd.DataFrame({"shingle": values[starts[counts > 1]].view(np.int64), "n": counts[counts > 1]})
+        values = np.concatenate(list(sets.values()))
+        del sets
+        values.sort()
+        again, counts = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+        return pd.DataFrame({"shingle": again.view(np.int64), "n": counts + 1})
 
     top = (_per_slice(texts, count, "shingle long, n long", 1 << 25).groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())

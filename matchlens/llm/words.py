@@ -104,6 +104,18 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def text_blocks(texts: Sequence[str | None], limit: int = 1 << 20) -> Iterator[Sequence[str | None]]:
+    """Consecutive texts of about ``limit`` characters together, so that what is computed from them stays small."""
+    first = size = 0
+    for number, text in enumerate(texts):
+        size += len(text or "")
+        if size >= limit:
+            yield texts[first:number + 1]
+            first, size = number + 1, 0
+    if first < len(texts):
+        yield texts[first:]
+
+
 def slices(frames: Iterator, column: str = "text", limit: int = 1 << 23) -> Iterator:
     """Cut Arrow-sized pandas batches into pieces of about ``limit`` characters of text, to bound memory."""
     for frame in frames:

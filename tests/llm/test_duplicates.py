@@ -1,6 +1,7 @@
 """Exact copies, near copies and repeated passages against brute force."""
 
 import hashlib
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -110,3 +111,13 @@ def test_empty_tables(spark):
     assert exact.mark_copies(empty).count() == 0
     assert jaccard.near_duplicates(empty).count() == 0
     assert repeats.remove_repeats(empty).count() == 0
+
+
+def test_shingles_of_many_texts_need_little_more_than_the_sets():
+    texts = [passage(number, 2_000) for number in range(40)] * 20
+    tracemalloc.start()
+    sets = jaccard.shingle_sets(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * sum(found.nbytes for found in sets)
+    assert all((one == other).all() for one, other in zip(sets[:40], sets[-40:], strict=True))
