@@ -54,17 +54,45 @@ class _Runs(dict):
         self.encoder = encoder
 
     def __missing__(self, run: str) -> bytes:
-        ids = b"".join(map(self.encoder.piece, PIECES.findall(run)))
+        pieces = PIECES.findall(run)
+        # A run of one piece is remembered here only.
+        ids = self.encoder.piece_ids(run) if len(pieces) == 1 else b"".join(map(self.encoder.piece, pieces))
         if len(self) < RUN_LIMIT and len(run) <= 64:
             self[run] = ids
         return ids
 
 
-class BytePairEncoder:
+class TokenTable:
+    """The bytes of every token, side by side: all that decoding needs."""
+
+    def __init__(self, content: dict):
+        back = {ord(letter): byte for byte, letter in byte_letters().items()}
+        spelled = {number: token.translate(back).encode("latin-1") for token, number in content["model"]["vocab"].items()}
+        spelled |= {entry["id"]: entry["content"].encode("utf-8") for entry in content.get("added_tokens", [])}
+        sizes = np.array([len(spelled.get(number, b"")) for number in range(max(spelled) + 1)])
+        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
+        self.bytes = np.frombuffer(b"".join(spelled[number] for number in sorted(spelled)), dtype=np.uint8)
+
+    def decode(self, ids: bytes) -> str:
+        """The text of little-endian unsigned 32-bit ids; incomplete characters become U+FFFD."""
+        numbers = np.frombuffer(ids, dtype="<u4")
+        parts = []
+        for first in range(0, len(numbers), 1 << 18):
+            block = numbers[first:first + (1 << 18)]
+            starts = self.offsets[block]
+            sizes = self.offsets[block + 1] - starts
+            ends = np.cumsum(sizes)
+            places = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
+            parts.append(self.bytes[places].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")
+
+
+class BytePairEncoder(TokenTable):
     """Encoder and decoder for a byte-level vocabulary in the JSON layout of the tokenizers library."""
 
     def __init__(self, definition: str):
         content = json.loads(definition)
+        super().__init__(content)
         model = content["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
         pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"])
@@ -74,7 +102,8 @@ class BytePairEncoder:
         for token in self.vocabulary:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.compatible: dict[str, dict[str, bool]] = {}  # by left token, then by right token
+        self.pairs = 0
         self.edges: tuple[dict, dict] = ({}, {})
         self.shorter: dict[str, str] = {}
         self.runs = _Runs(self)
@@ -85,13 +114,6 @@ class BytePairEncoder:
         self.special_split = regex.compile("(" + "|".join(
             regex.escape(text) for text in sorted(added, key=len, reverse=True)) + ")") if added else None
 
-        back = {ord(letter): byte for byte, letter in byte_letters().items()}
-        spelled = {number: token.translate(back).encode("latin-1") for token, number in self.vocabulary.items()}
-        spelled |= {number: text.encode("utf-8") for text, number in added.items()}
-        sizes = np.array([len(spelled.get(number, b"")) for number in range(max(spelled) + 1)])
-        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
-        self.bytes = np.frombuffer(b"".join(spelled[number] for number in sorted(spelled)), dtype=np.uint8)
-
     def history(self, token: str) -> list[str]:
         """The last two parts that merging joins into ``token``, or fewer where merging never makes it."""
         parts = list(token)
@@ -136,15 +158,17 @@ class BytePairEncoder:
         A merge across the border happens if its rank comes up while both of
         its parts stand there.  Of equal merges the leftmost goes first.
         """
-        known = self.compatible.get((left, right))
+        known = self.compatible.get(left, {}).get(right)
         if known is None:
-            if len(self.compatible) >= PAIR_LIMIT:
+            if self.pairs >= PAIR_LIMIT:
                 self.compatible.clear()
+                self.pairs = 0
             before, after = self.edge(left, 1) if left else [], self.edge(right, 0)
             known = bool(after) and not any(
                 (rank := self.ranks.get((one, other))) is not None and rank < gone and rank <= taken
                 for one, gone in before for other, taken in after)
-            self.compatible[left, right] = known
+            self.compatible.setdefault(left, {})[right] = known
+            self.pairs += 1
         return known
 
     def next_shorter(self, token: str) -> str:
@@ -160,11 +184,12 @@ class BytePairEncoder:
         longest = [""] * size
         for end, token in self.automaton.iter(letters):
             longest[end + 1 - len(token)] = token  # a later end means a longer token
-        known, dead, chosen, last, at = self.compatible, set(), [], "", 0
+        dead, chosen, last, at = set(), [], "", 0
         candidate = longest[0]
         while True:
+            known = self.compatible.get(last, {})
             while candidate:
-                fits = known.get((last, candidate))
+                fits = known.get(candidate)
                 if (self.fits(last, candidate) if fits is None else fits) and at + len(candidate) not in dead:
                     break
                 candidate = self.next_shorter(candidate)
@@ -183,12 +208,16 @@ class BytePairEncoder:
             else:
                 raise ValueError("the vocabulary lacks single bytes of the text")
 
-    def piece(self, piece: str) -> bytes:
+    def piece_ids(self, piece: str) -> bytes:
         """Token ids of one piece of text."""
-        ids = self.known.get(piece)
+        tokens = self.tokens(piece.encode("utf-8").decode("latin-1").translate(self.letters))
+        return struct.pack(f"<{len(tokens)}I", *map(self.vocabulary.__getitem__, tokens))
+
+    def piece(self, piece: str) -> bytes:
+        """Token ids of one piece of text, remembered or found among the runs."""
+        ids = self.known.get(piece) or self.runs.get(piece)
         if ids is None:
-            tokens = self.tokens(piece.encode("utf-8").decode("latin-1").translate(self.letters))
-            ids = struct.pack(f"<{len(tokens)}I", *map(self.vocabulary.__getitem__, tokens))
+            ids = self.piece_ids(piece)
             if len(self.known) < RUN_LIMIT and len(piece) <= 64:
                 self.known[piece] = ids
         return ids
@@ -201,19 +230,6 @@ class BytePairEncoder:
                         else b"".join(map(self.runs.__getitem__, RUNS.findall(part)))
                         for part in self.special_split.split(text))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids in the layout of :meth:`encode`; incomplete characters become U+FFFD."""
-        numbers = np.frombuffer(ids, dtype="<u4")
-        parts = []
-        for first in range(0, len(numbers), 1 << 18):
-            block = numbers[first:first + (1 << 18)]
-            starts = self.offsets[block]
-            sizes = self.offsets[block + 1] - starts
-            ends = np.cumsum(sizes)
-            places = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
-            parts.append(self.bytes[places].tobytes())
-        return b"".join(parts).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> BytePairEncoder:
@@ -221,17 +237,30 @@ def encoder(definition: str) -> BytePairEncoder:
     return BytePairEncoder(definition)
 
 
+@lru_cache(maxsize=2)
+def decoder(definition: str) -> TokenTable:
+    """The table that decoding needs, built once in each Python process; far smaller than an encoder."""
+    return TokenTable(json.loads(definition))
+
+
 def _apply(df: DataFrame, column: str, target: str, kind: str, convert) -> DataFrame:
-    """Add ``target`` by converting ``column`` in Python, a bounded number of rows at a time."""
-    source = df.withColumn(target, F.col(column).cast("string" if kind == "binary" else "binary"))
+    """Add ``target`` by converting ``column`` in Python, a bounded number of rows at a time.
+
+    A column that already has the type to convert from is sent to Python once.
+    """
+    given = "string" if kind == "binary" else "binary"
     schema = df.withColumn(target, F.lit(None).cast(kind)).schema
+    if df.schema[column].dataType.simpleString() == given:
+        source = df.drop(target) if target != column else df
+    else:
+        source, column = df.withColumn(target, F.col(column).cast(given)), target
+    names = schema.names
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for first in range(0, len(frame), OUTPUT_ROWS):
-                part = frame.iloc[first:first + OUTPUT_ROWS].copy()
-                part[target] = [convert(value) for value in part[target]]
-                yield part
+                part = frame.iloc[first:first + OUTPUT_ROWS]
+                yield part.assign(**{target: [convert(value) for value in part[column]]})[names]
 
     return source.mapInPandas(run, schema)
 
@@ -249,7 +278,7 @@ def encode_text(df: DataFrame, definition: str, text: str = "text", ids: str = "
 
 def decode_ids(df: DataFrame, definition: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add column ``text``: the text that token ids stand for, added tokens included; null ids give empty text."""
-    return _apply(df, ids, text, "string", lambda value: encoder(definition).decode(bytes(value or b"")))
+    return _apply(df, ids, text, "string", lambda value: decoder(definition).decode(bytes(value or b"")))
 
 
 def token_count(ids: str | Column = "ids") -> Column:

@@ -64,6 +64,19 @@ def test_runs_have_the_ids_of_whole_texts(small_memory, texts):
         expected.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_runs_of_one_piece_are_remembered_once(exact):
+    encoder = bpe.BytePairEncoder(tokenizer_definition(BYTES))
+    for text in ("one more and more", "one, more, and,"):
+        assert ids(encoder.encode(text)) == exact[1].encode(text, add_special_tokens=False).ids
+    assert " more" in encoder.runs and not encoder.runs.keys() & encoder.known.keys()
+
+
+def test_decoding_needs_no_encoder(exact):
+    table = bpe.decoder(tokenizer_definition(BYTES))
+    assert table.decode(exact[0].encode("as it was<|endoftext|> é\n")) == "as it was<|endoftext|> é\n"
+    assert not isinstance(table, bpe.BytePairEncoder)
+
+
 def test_packing_places_every_token_once(spark):
     df = spark.createDataFrame(documents(), SCHEMA)
     rows = packing.pack_documents(df, tokenizer_definition(WORDS), with_ids=True).collect()
