@@ -9,6 +9,7 @@ partitions, and a frequent sequence costs one entry for each slice.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlens.llm.stages import shuffles_removed
 from matchlens.llm.words import distinct, sequence_hashes, slices, word_hashes
 
 END = np.uint64(1)      # the token that ends every text
@@ -65,11 +67,20 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def pack_rising(values: np.ndarray) -> bytes:
-    return pack(np.diff(values, prepend=np.uint64(0)))
+    """Ordered numbers by their differences.
+
+    Differences of hashes are random except that large ones are rare, so only
+    their uppermost bytes can be written shorter.
+    """
+    packed = pack(np.diff(values, prepend=np.uint64(0)))
+    cut = len(packed) - len(values)
+    coder = zlib.compressobj(6, zlib.DEFLATED, -15, 8, zlib.Z_HUFFMAN_ONLY)
+    return struct.pack("<I", cut) + packed[:cut] + coder.compress(packed[cut:]) + coder.flush()
 
 
 def unpack_rising(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed), dtype=np.uint64)
+    cut = 4 + struct.unpack_from("<I", packed)[0]
+    return np.cumsum(unpack(packed[4:cut] + zlib.decompress(packed[cut:], -15)), dtype=np.uint64)
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -87,6 +98,16 @@ def _counted(codes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.nda
     return codes[first], np.add.reduceat(marked & np.uint64(1), first)
 
 
+def _by_frequency(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, frequent ones first, and the place of each word among them: small numbers pack best."""
+    known = distinct(words)
+    places = np.searchsorted(known, words)
+    order = np.argsort(-np.bincount(places, minlength=len(known)), kind="stable")
+    ranks = np.empty(len(known), dtype=np.int64)
+    ranks[order] = np.arange(len(known))
+    return known[order], ranks[places]
+
+
 def _spread(codes: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
     """The value of each asked code; all of them are among the ordered ``codes``."""
     order = np.argsort(asked)
@@ -115,10 +136,9 @@ def _ask(ranges: int):
                 "part": [part for part, _, _ in parts], "slice": task + number,
                 "codes": [pack_rising(codes[first:last]) for _, first, last in parts],
                 "counts": [_squeeze(counts[first:last]) for _, first, last in parts], "docs": None, "held_out": None})
-            known = distinct(words)
+            known, places = _by_frequency(words)
             yield pd.DataFrame({
-                "part": [-1 - task - number], "slice": task + number, "codes": [pack_rising(known)],
-                "counts": [_squeeze(np.searchsorted(known, words))],
+                "part": [-1 - task - number], "slice": task + number, "codes": [pack(known)], "counts": [_squeeze(places)],
                 "docs": [frame["doc_id"].tolist()], "held_out": [frame["held_out"].tolist()]})
 
     return ask
@@ -157,7 +177,7 @@ def _score_slice(tokens: int, types: int):
     def score_slice(answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("part")
         own = answers.iloc[0]
-        words = unpack_rising(own["codes"])[unpack(zlib.decompress(own["counts"])).astype(np.int64)]
+        words = unpack(own["codes"])[unpack(zlib.decompress(own["counts"])).astype(np.int64)]
         held_out = np.array(own["held_out"], dtype=bool)
         rows = len(held_out)
         text = np.cumsum(np.concatenate([[0], words[:-1] == END]))
@@ -194,9 +214,10 @@ def score(df: DataFrame, held_out: str, doc_id: str = "doc_id", text: str = "tex
     kind = df.schema[doc_id].dataType
     texts = df.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).cast("string").alias("text"),
                       F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
-    total = (texts.where(~F.col("held_out")).select("text").mapInPandas(_count_words, "word long, n long")
-             .groupBy("word").agg(F.sum("n").alias("n"))
-             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("types")).first())
+    with shuffles_removed(spark):
+        total = (texts.where(~F.col("held_out")).select("text").mapInPandas(_count_words, "word long, n long")
+                 .groupBy("word").agg(F.sum("n").alias("n"))
+                 .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("types")).first())
     ranges = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = "part long, slice long, codes binary, counts binary, docs array<string>, held_out array<boolean>"
     scored = (texts.mapInPandas(_ask(ranges), schema).groupBy("part").applyInPandas(_add_up, schema)

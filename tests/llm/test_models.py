@@ -48,6 +48,14 @@ def test_sequences_improve_held_out_scores(spark):
     assert all(row["score"] > 0.8 * row["base_score"] for row in scored)
 
 
+def test_ordered_hashes_pack_below_whole_bytes():
+    values = np.sort(np.random.RandomState(3).randint(0, 1 << 54, 5000).astype(np.uint64))
+    width = (int(np.diff(values).max()).bit_length() + 7) // 8
+    assert (lm.unpack_rising(lm.pack_rising(values)) == values).all()
+    assert len(lm.pack_rising(values)) < 0.95 * width * len(values)
+    assert len(lm.unpack_rising(lm.pack_rising(values[:0]))) == 0
+
+
 def test_equal_texts_score_alike(spark):
     text = passage(5, 60)
     df = spark.createDataFrame([(number, text if number % 3 else passage(number, 40)) for number in range(30)], "doc_id long, text string")
