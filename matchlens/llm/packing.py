@@ -13,16 +13,18 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import accumulate, chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlens.llm.bpe import byte_letters
 from matchlens.llm.words import slices
 
-WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)")  # letters that fold one by one, then marks
+LETTERS = {byte: letter for byte, letter in byte_letters().items() if byte != ord(" ")}
 MEMORY = 400_000          # remembered runs of text; frequent ones come early
 RECENT = 200_000          # runs kept beyond those, until so many have gathered
 PIECES_PER_TASK = 250_000
@@ -52,6 +54,17 @@ class Memory(dict):
         self.recent.update(islice(new.items(), early, None))
 
 
+def _letters(text: str) -> str:
+    """A text in the letters of byte-level vocabularies, with its spaces."""
+    return text.encode().decode("latin-1").translate(LETTERS)
+
+
+def _cut(ids: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The ids up to each of ``ends``, where all but the first part begin at the entry of ``starts`` before."""
+    data = ids.tobytes()
+    return [data[4 * first:4 * last] for first, last in zip([0, *starts[:-1].tolist()], ends.tolist(), strict=True)]
+
+
 class RunTokenizer:
     """Token ids of whole texts from a tokenizer that drops white space.
 
@@ -63,37 +76,76 @@ class RunTokenizer:
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.folds = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.plain = splitter is not None and [part for part, _ in splitter.pre_tokenize_str("a.,")] == ["a", ".,"]
+        folded = "AÉé" if normalizer is None else normalizer.normalize_str("AÉé")
+        self.folds = folded == "aéé"
+        self.plain = splitter is not None and folded in ("AÉé", "aéé") and [
+            part for part, _ in splitter.pre_tokenize_str("aé.,$")] == [_letters("aé"), ".,$"]
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = WhitespaceSplit()
+        self.added = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()
+                      if token.special and not (token.normalized or token.single_word)}
+        ending = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.last[[number for token, number in vocabulary.items() if ending and token.endswith(ending)]] = True
         self.runs = Memory()
 
+    def _plain_ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of words and marks that the splitter leaves whole; as one text, if their last tokens can be told."""
+        joined = _letters(" ".join(parts))
+        ids = np.array(self.words.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(parts):
+            return _cut(ids, ends, ends)
+        found = [self.tokenizer.model.tokenize(part) for part in joined.split(" ")]
+        return [struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens]) for tokens in found]
+
+    def _general_ids(self, runs: list[bytes]) -> list[bytes]:
+        """Ids of any runs; as one text, if an added token that none of them contains can stand between them."""
+        texts = [run.decode() for run in runs]
+        for mark, number in self.added.items():
+            joined = f" {mark} ".join(texts)
+            if joined.count(mark) == len(texts) - 1:
+                ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+                marks = np.flatnonzero(ids == number)
+                if len(marks) == len(texts) - 1:
+                    return _cut(ids, np.append(marks, len(ids)), np.append(marks + 1, len(ids)))
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(found.ids)}I", *found.ids) for found in coded]
+
     def _learn(self, runs: set[bytes]) -> None:
-        tokenize, ids, others = self.tokenizer.model.tokenize, {}, []
+        words, others = {}, []
         for run in runs:
-            word = WORD.fullmatch(run) if self.plain else None
+            word = WORD.fullmatch(run.decode()) if self.plain else None
             if word is None:
                 others.append(run)
-                continue
-            tokens = tokenize((word[1].lower() if self.folds else word[1]).decode())
-            if word[2]:
-                tokens += tokenize(word[2].decode())
-            ids[run] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        for first in range(0, len(others), 20_000):
-            part = others[first:first + 20_000]
-            coded = self.tokenizer.encode_batch_fast([run.decode() for run in part], add_special_tokens=False)
-            ids.update((run, struct.pack(f"<{len(found.ids)}I", *found.ids)) for run, found in zip(part, coded, strict=True))
+            else:
+                words[run] = (word[1].lower() if self.folds else word[1], word[2])
+        parts = list({part for pair in words.values() for part in pair if part})
+        known = dict(zip(parts, self._plain_ids(parts), strict=True)) if parts else {}
+        known[""] = b""
+        ids = {run: known[word] + known[marks] for run, (word, marks) in words.items()}
+        for first in range(0, len(others), 1_000):
+            part = others[first:first + 1_000]
+            ids.update(zip(part, self._general_ids(part), strict=True))
         self.runs.learn(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         runs = [text.encode().split() for text in texts]  # bytes are split at ASCII white space only
-        self._learn(self.runs.unknown(set().union(*runs)))
-        return [b"".join(map(self.runs.__getitem__, found)) for found in runs]
+        words = list(chain.from_iterable(runs))
+        ids = list(map(self.runs.get, words))
+        late = [at for at, found in enumerate(ids) if found is None]
+        self._learn(self.runs.unknown({words[at] for at in late}))
+        for at in late:
+            ids[at] = self.runs[words[at]]
+        return [b"".join(ids[first:last]) for first, last in pairwise(accumulate(map(len, runs), initial=0))]
 
 
 @lru_cache(maxsize=2)

@@ -77,6 +77,17 @@ def test_decoding_needs_no_encoder(exact):
     assert not isinstance(table, bpe.BytePairEncoder)
 
 
+def test_accented_words_skip_the_general_steps():
+    tokenizer, expected = packing.RunTokenizer(tokenizer_definition(WORDS)), library(WORDS)
+    texts = ["Été, ÄÖÜß (x) übermäßig!! naïve...", "Señor$$$ ÿ ÞÆ;: plain Words,,,"]
+    general = []
+    whole = tokenizer._general_ids
+    tokenizer._general_ids = lambda runs: general.extend(runs) or whole(runs)
+    assert [ids(coded) for coded in tokenizer.encode(texts)] == [
+        expected.encode(text, add_special_tokens=False).ids for text in texts]
+    assert general == [b"(x)"]
+
+
 def test_packing_places_every_token_once(spark):
     df = spark.createDataFrame(documents(), SCHEMA)
     rows = packing.pack_documents(df, tokenizer_definition(WORDS), with_ids=True).collect()
