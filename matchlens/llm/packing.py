@@ -12,8 +12,8 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate, chain, islice, pairwise
+from itertools import chain, compress, islice
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -21,39 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.bpe import byte_letters
+from matchlens.llm.kept import kept, release_unused
 from matchlens.llm.words import slices
 
-WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)")  # letters that fold one by one, then marks
+# Letters that fold one by one, then marks; or else a whole run.
+RUN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-&(-/:;=?@\[-`{}~]*+)(?![^ ])|([^ ]+)")
 LETTERS = {byte: letter for byte, letter in byte_letters().items() if byte != ord(" ")}
 MEMORY = 400_000          # remembered runs of text; frequent ones come early
-RECENT = 200_000          # runs kept beyond those, until so many have gathered
+RECENT = 200_000          # later runs, forgotten together once so many have gathered
 PIECES_PER_TASK = 250_000
 SLICE = 1 << 21           # characters of text that are tokenized at a time
 OUTPUT_ROWS = 500         # pieces that are handed back at a time
 
 
-class Memory(dict):
-    """Token ids by text; once it is full, later ones are kept for a while only."""
-
-    def __init__(self):
-        super().__init__()
-        self.recent: dict[bytes, bytes] = {}
-
-    def __missing__(self, text: bytes) -> bytes:
-        return self.recent[text]
-
-    def unknown(self, texts: set[bytes]) -> set[bytes]:
-        """The texts to learn before any of them is looked up."""
-        if len(self.recent) > RECENT:
-            self.recent = {}
-        return texts.difference(self, self.recent)
-
-    def learn(self, new: dict[bytes, bytes]) -> None:
-        early = max(0, MEMORY - len(self))
-        self.update(islice(new.items(), early))
-        self.recent.update(islice(new.items(), early, None))
-
-
 def _letters(text: str) -> str:
     """A text in the letters of byte-level vocabularies, with its spaces."""
     return text.encode().decode("latin-1").translate(LETTERS)
@@ -94,7 +74,7 @@ class RunTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.last[[number for token, number in vocabulary.items() if ending and token.endswith(ending)]] = True
-        self.runs = Memory()
+        self.runs: dict[bytes, bytes] = {}
 
     def _plain_ids(self, parts: list[str]) -> list[bytes]:
         """Ids of words and marks that the splitter leaves whole; as one text, if their last tokens can be told."""
@@ -119,39 +99,30 @@ class RunTokenizer:
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(found.ids)}I", *found.ids) for found in coded]
 
-    def _learn(self, runs: set[bytes]) -> None:
-        words, others = {}, []
-        for run in runs:
-            word = WORD.fullmatch(run.decode()) if self.plain else None
-            if word is None:
-                others.append(run)
-            else:
-                words[run] = (word[1].lower() if self.folds else word[1], word[2])
-        parts = list({part for pair in words.values() for part in pair if part})
-        known = dict(zip(parts, self._plain_ids(parts), strict=True)) if parts else {}
-        known[""] = b""
-        ids = {run: known[word] + known[marks] for run, (word, marks) in words.items()}
+    def _learn(self, runs: list[bytes]) -> None:
+        others = runs
+        if self.plain:
+            words, marks, rest = zip(*RUN.findall(b" ".join(runs).decode()), strict=True)
+            if self.folds:
+                words = " ".join(words).lower().split(" ")
+            parts = list({*words, *marks} - {""})
+            known = dict(zip(parts, self._plain_ids(parts), strict=True)) if parts else {}
+            known[""] = b""
+            self.runs.update(zip(runs, map(add, map(known.get, words), map(known.get, marks)), strict=True))
+            others = list(compress(runs, rest))
         for first in range(0, len(others), 1_000):
             part = others[first:first + 1_000]
-            ids.update(zip(part, self._general_ids(part), strict=True))
-        self.runs.learn(ids)
+            self.runs.update(zip(part, self._general_ids(part), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         runs = [text.encode().split() for text in texts]  # bytes are split at ASCII white space only
-        words = list(chain.from_iterable(runs))
-        ids = list(map(self.runs.get, words))
-        late = [at for at, found in enumerate(ids) if found is None]
-        self._learn(self.runs.unknown({words[at] for at in late}))
-        for at in late:
-            ids[at] = self.runs[words[at]]
-        return [b"".join(ids[first:last]) for first, last in pairwise(accumulate(map(len, runs), initial=0))]
-
-
-@lru_cache(maxsize=2)
-def run_tokenizer(definition: str) -> RunTokenizer:
-    """The tokenizer of a definition, built once in each Python process."""
-    return RunTokenizer(definition)
+        if len(self.runs) > MEMORY + RECENT:
+            self.runs = dict(islice(self.runs.items(), MEMORY))
+        new = set(chain.from_iterable(runs)).difference(self.runs)
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(self.runs.__getitem__, words)) for words in runs]
 
 
 class OpenSequences:
@@ -206,9 +177,10 @@ def token_pieces(df: DataFrame, definition: str, capacity: int = 2048, end_id: i
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.array([end_id], dtype="<u4").tobytes()
+        release_unused()
         for frame in slices(frames, limit=SLICE):
             rows = []
-            coded = run_tokenizer(definition).encode([value or "" for value in frame["text"]])
+            coded = kept(RunTokenizer, definition).encode([value or "" for value in frame["text"]])
             for number, ids in zip(frame["doc_id"], coded, strict=True):
                 ids += end
                 for piece, first in enumerate(range(0, len(ids), 4 * capacity)):

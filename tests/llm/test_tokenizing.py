@@ -2,6 +2,7 @@
 
 import os
 import struct
+import weakref
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from matchlens.llm import bpe, packing
+from matchlens.llm.kept import kept, let_go
 from matchlens.llm.queries import tokenizer_definition
 from tests.llm.rows import SCHEMA, documents
 
@@ -88,6 +90,25 @@ def test_accented_words_skip_the_general_steps():
     assert general == [b"(x)"]
 
 
+def test_a_process_keeps_one_tokenizer_until_another_step_starts():
+    definition = tokenizer_definition(WORDS)
+    tokenizer = kept(packing.RunTokenizer, definition)
+    assert kept(packing.RunTokenizer, definition) is tokenizer
+    alive = weakref.ref(tokenizer)
+    del tokenizer
+    let_go()
+    assert alive() is None
+
+
+def test_later_runs_are_forgotten_together(monkeypatch):
+    monkeypatch.setattr(packing, "MEMORY", 3)
+    monkeypatch.setattr(packing, "RECENT", 2)
+    tokenizer, expected = packing.RunTokenizer(tokenizer_definition(WORDS)), library(WORDS)
+    for text in ("one two, three", "four five six", "six one seven", "Two (2) two,"):
+        assert ids(tokenizer.encode([text])[0]) == expected.encode(text, add_special_tokens=False).ids
+    assert len(tokenizer.runs) == 7
+
+
 def test_packing_places_every_token_once(spark):
     df = spark.createDataFrame(documents(), SCHEMA)
     rows = packing.pack_documents(df, tokenizer_definition(WORDS), with_ids=True).collect()
