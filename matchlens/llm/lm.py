@@ -26,7 +26,8 @@ END = np.uint64(1)      # the token that ends every text
 PRIOR = 10.0            # a context seen n times adds PRIOR * (n + 1) ** GROWTH occurrences, dealt out as the
 GROWTH = 0.75           # shorter context predicts; like the number of words that follow it, they grow slower than n
 RANGES = 8              # ranges of hashes for each shuffle partition
-HASH_BITS = 56
+HASH_BITS = 55
+WORD_BITS = 56
 SLICE = 1 << 23         # characters of text in a slice
 
 
@@ -34,7 +35,7 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of each text with its end token, and the text number of each token."""
     hashes, bounds = word_hashes(texts)
     count = np.diff(bounds)
-    return (np.insert(hashes, bounds[1:], END), np.repeat(np.arange(len(texts)), count + 1))
+    return (np.insert(hashes >> np.uint64(64 - WORD_BITS), bounds[1:], END), np.repeat(np.arange(len(texts)), count + 1))
 
 
 def sequences(words: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
@@ -46,8 +47,8 @@ def sequences(words: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
     for length in (1, 2, 3):
         codes = np.zeros(len(words), dtype=np.uint64)
         inside = text[length - 1:] == text[:max(0, len(text) - length + 1)]
-        codes[length - 1:] = np.where(inside, (sequence_hashes(words, length) >> np.uint64(66 - HASH_BITS)) | np.uint64(1)
-                                       | np.uint64((length - 1) << (HASH_BITS - 2)), 0)
+        hashes = (sequence_hashes(words, length) >> np.uint64(66 - HASH_BITS)) | np.uint64((length - 1) << (HASH_BITS - 2))
+        codes[length - 1:] = np.where(inside, np.maximum(hashes, np.uint64(1)), 0)
         found.append(codes)
     return found
 
@@ -67,20 +68,26 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def pack_rising(values: np.ndarray) -> bytes:
-    """Ordered numbers by their differences.
+    """Ordered numbers by the first one and the differences after it.
 
     Differences of hashes are random except that large ones are rare, so only
-    their uppermost bytes can be written shorter.
+    their uppermost bytes can be written shorter.  The first number stands by
+    itself, since it is far larger and would widen every difference.
     """
-    packed = pack(np.diff(values, prepend=np.uint64(0)))
-    cut = len(packed) - len(values)
+    if not len(values):
+        return b""
+    packed = pack(np.diff(values))
+    cut = len(packed) - len(values) + 1
     coder = zlib.compressobj(6, zlib.DEFLATED, -15, 8, zlib.Z_HUFFMAN_ONLY)
-    return struct.pack("<I", cut) + packed[:cut] + coder.compress(packed[cut:]) + coder.flush()
+    return struct.pack("<QI", values[0], cut) + packed[:cut] + coder.compress(packed[cut:]) + coder.flush()
 
 
 def unpack_rising(packed: bytes) -> np.ndarray:
-    cut = 4 + struct.unpack_from("<I", packed)[0]
-    return np.cumsum(unpack(packed[4:cut] + zlib.decompress(packed[cut:], -15)), dtype=np.uint64)
+    if not packed:
+        return np.zeros(0, dtype=np.uint64)
+    first, cut = struct.unpack_from("<QI", packed)
+    steps = unpack(packed[12:12 + cut] + zlib.decompress(packed[12 + cut:], -15))
+    return np.cumsum(np.concatenate([np.array([first], dtype=np.uint64), steps]), dtype=np.uint64)
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -98,14 +105,23 @@ def _counted(codes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.nda
     return codes[first], np.add.reduceat(marked & np.uint64(1), first)
 
 
-def _by_frequency(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words, frequent ones first, and the place of each word among them: small numbers pack best."""
+def _pack_words(words: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct words in order; and how often each occurs, then the rank of each word by frequency.
+
+    Small numbers pack best, and the ranks follow from how often words occur.
+    """
     known = distinct(words)
     places = np.searchsorted(known, words)
-    order = np.argsort(-np.bincount(places, minlength=len(known)), kind="stable")
+    often = np.bincount(places, minlength=len(known))
     ranks = np.empty(len(known), dtype=np.int64)
-    ranks[order] = np.arange(len(known))
-    return known[order], ranks[places]
+    ranks[np.argsort(-often, kind="stable")] = np.arange(len(known))
+    return pack_rising(known), _squeeze(np.concatenate([often, ranks[places]]))
+
+
+def _unpack_words(codes: bytes, counts: bytes) -> np.ndarray:
+    known, numbers = unpack_rising(codes), unpack(zlib.decompress(counts)).astype(np.int64)
+    often, ranks = np.split(numbers, [len(known)])
+    return known[np.argsort(-often, kind="stable")][ranks]
 
 
 def _spread(codes: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
@@ -136,9 +152,9 @@ def _ask(ranges: int):
                 "part": [part for part, _, _ in parts], "slice": task + number,
                 "codes": [pack_rising(codes[first:last]) for _, first, last in parts],
                 "counts": [_squeeze(counts[first:last]) for _, first, last in parts], "docs": None, "held_out": None})
-            known, places = _by_frequency(words)
+            known, places = _pack_words(words)
             yield pd.DataFrame({
-                "part": [-1 - task - number], "slice": task + number, "codes": [pack(known)], "counts": [_squeeze(places)],
+                "part": [-1 - task - number], "slice": task + number, "codes": [known], "counts": [places],
                 "docs": [frame["doc_id"].tolist()], "held_out": [frame["held_out"].tolist()]})
 
     return ask
@@ -177,7 +193,7 @@ def _score_slice(tokens: int, types: int):
     def score_slice(answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("part")
         own = answers.iloc[0]
-        words = unpack(own["codes"])[unpack(zlib.decompress(own["counts"])).astype(np.int64)]
+        words = _unpack_words(own["codes"], own["counts"])
         held_out = np.array(own["held_out"], dtype=bool)
         rows = len(held_out)
         text = np.cumsum(np.concatenate([[0], words[:-1] == END]))

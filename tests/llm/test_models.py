@@ -56,6 +56,21 @@ def test_ordered_hashes_pack_below_whole_bytes():
     assert len(lm.unpack_rising(lm.pack_rising(values[:0]))) == 0
 
 
+def test_words_of_a_slice_pack_into_less_than_their_hashes():
+    words, _ = lm.tokens_of([passage(seed, 3_000) for seed in range(10)])
+    codes, counts = lm._pack_words(words)
+    assert (lm._unpack_words(codes, counts) == words).all()
+    assert len(codes) < 6.5 * len(np.unique(words))
+
+
+def test_a_large_first_hash_does_not_widen_the_differences():
+    values = np.sort(np.random.RandomState(3).randint(1 << 54, (1 << 54) + (1 << 46), 5000).astype(np.uint64))
+    packed = lm.pack_rising(values)
+    assert (lm.unpack_rising(packed) == values).all()
+    assert len(packed) < 5.1 * len(values)
+    assert (lm.unpack_rising(lm.pack_rising(values[:1])) == values[:1]).all()
+
+
 def test_equal_texts_score_alike(spark):
     text = passage(5, 60)
     df = spark.createDataFrame([(number, text if number % 3 else passage(number, 40)) for number in range(30)], "doc_id long, text string")
