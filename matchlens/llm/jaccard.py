@@ -122,10 +122,12 @@ def _rarest(held: DataFrame, percent: int, shared: Callable[[str, str, int], Col
     too little with all others together so has none.  ``shared`` gives the least
     that sets of two sizes share, exact to ``slack`` between the ends of a range.
     """
-    mixed = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.count(F.lit(1)).alias("held"))
-    placed = stored(held.join(mixed.where("low < high").select("shingle", "held"), "shingle")
-                    .withColumn("range", F.floor(F.log("size") / math.log(SIZE_STEP)).cast("int")), "near-mixed")
+    # All steps up to the join need the rows of a shingle together, so they share one shuffle.
+    group = Window.partitionBy("shingle")
+    placed = (held.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group),
+                                "held": F.count(F.lit(1)).over(group)})
+              .where("low < high").select("shingle", "node", "size", "component", "held")
+              .withColumn("range", F.floor(F.log("size") / math.log(SIZE_STEP)).cast("int")))
     ranges = placed.groupBy("shingle", F.col("range").alias("other_range")).agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.min("size").alias("least"), F.max("size").alias("most"))
@@ -139,6 +141,16 @@ def _rarest(held: DataFrame, percent: int, shared: Callable[[str, str, int], Col
         .where("place <= n - fewest + 1").select("shingle", "node", "size", "component", "range", "other_range"), "near-rarest")
 
 
+def _meeting(rows: DataFrame) -> DataFrame:
+    """Those of the rarest shingles at which a node does meet one of another component."""
+    one, other = F.col("range"), F.col("other_range")
+    group = Window.partitionBy("shingle", F.least(one, other), F.greatest(one, other))
+    below, above = F.when(one <= other, F.col("component")), F.when(one >= other, F.col("component"))
+    facing = {name: F.when(one < other, pick(above).over(group)).otherwise(pick(below).over(group))
+              for name, pick in (("low", F.min), ("high", F.max))}
+    return rows.withColumns(facing).where("low <> component OR high <> component").drop("low", "high")
+
+
 def _meet(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes from different components that meet at a shingle, once each."""
     one = rows.select("shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("c"),
@@ -219,14 +231,13 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
                  .withColumns({"low": F.min("node").over(group), "high": F.max("node").over(group)})
                  .where("low < high").select("shingle", "node", "size").distinct(), "near-shingles")
     # The text that others were copied from has the fewest shingles of its own, and so leads best.
-    own = met.groupBy("node", "size").agg((F.lit(0.0) - F.count(F.lit(1)) / F.col("size")).alias("order"))
+    own = F.lit(0.0) - F.count(F.lit(1)).over(Window.partitionBy("node")) / F.col("size")
     ranks = {"leader_0": F.struct("order", "node", "size")} | {
         f"leader_{number}": F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", "size")
         for number in range(1, LEADERS)}
-    leaders = (met.join(own.select("node", "order"), "node").groupBy("shingle")
-               .agg(*[F.min(rank).alias(name) for name, rank in ranks.items()]))
     # Two leaders of one shingle meet once, from the smaller one's side.
-    led = (met.join(leaders, "shingle")
+    led = (met.withColumn("order", own)
+           .select("node", "size", *[F.min(rank).over(group).alias(name) for name, rank in ranks.items()])
            .withColumn("leaders", F.array_distinct(F.array(*[F.struct(f"{name}.node", f"{name}.size") for name in ranks])))
            .withColumn("leads", F.array_contains("leaders.node", F.col("node")))
            .select("node", "size", "leads", F.explode("leaders").alias("leader"))
@@ -243,7 +254,8 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
 
     # First shingles tell which nodes may still be similar to one of another component, whole sets to which.
     placed = met.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    left = stored(_rarest(placed, percent, _fewest_shared, slack=1).select("node", "size", "component").distinct(), "near-left")
+    left = stored(_meeting(_rarest(placed, percent, _fewest_shared, slack=1))
+                  .select("node", "size", "component").distinct(), "near-left")
     sets = _sets_of(texts.select("text"), left.select("node"), words)
     whole = sets.join(left, "node").select(F.explode("shingles").alias("shingle"), "node", "size", "component")
     more = materialize(_links(sets, stored(_meet(_rarest(whole, percent, _needed), percent), "near-pairs"), percent))

@@ -121,3 +121,12 @@ def test_shingles_of_many_texts_need_little_more_than_the_sets():
     tracemalloc.stop()
     assert peak < 3 * sum(found.nbytes for found in sets)
     assert all((one == other).all() for one, other in zip(sets[:40], sets[-40:], strict=True))
+
+
+def test_only_nodes_that_meet_another_component_are_compared(spark):
+    rows = [(1, 10, 1, 3, 4), (1, 11, 2, 4, 3),   # of two components, each in the other's range
+            (2, 12, 1, 3, 3), (2, 13, 1, 3, 3),   # of one component
+            (3, 14, 5, 3, 4), (3, 15, 6, 3, 4),   # both look for larger sets
+            (4, 16, 7, 3, 3), (4, 17, 8, 3, 3)]
+    held = spark.createDataFrame(rows, "shingle long, node long, component long, range int, other_range int")
+    assert {row["node"] for row in jaccard._meeting(held).collect()} == {10, 11, 16, 17}
