@@ -2,6 +2,7 @@
 
 import os
 import struct
+import tracemalloc
 import weakref
 
 import pytest
@@ -90,6 +91,26 @@ def test_accented_words_skip_the_general_steps():
     assert general == [b"(x)"]
 
 
+def test_a_word_is_tokenized_once_for_all_its_capitals_and_marks():
+    tokenizer, expected = packing.RunTokenizer(tokenizer_definition(WORDS)), library(WORDS)
+    learned = []
+    whole = tokenizer._plain_ids
+    tokenizer._plain_ids = lambda parts: learned.extend(parts) or whole(parts)
+    for text in ("word", "Word, WORD! word,", "Other word!"):
+        assert ids(tokenizer.encode([text])[0]) == expected.encode(text, add_special_tokens=False).ids
+    assert sorted(learned) == [b"!", b",", b"other", b"word"]
+
+
+def test_tokenizing_makes_no_object_for_every_run():
+    tokenizer, text = packing.RunTokenizer(tokenizer_definition(WORDS)), "one two six " * 100_000
+    tokenizer.encode(["one two six"])
+    tracemalloc.start()
+    coded = tokenizer.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * len(coded[0])
+
+
 def test_a_process_keeps_one_tokenizer_until_another_step_starts():
     definition = tokenizer_definition(WORDS)
     tokenizer = kept(packing.RunTokenizer, definition)
