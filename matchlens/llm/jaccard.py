@@ -2,8 +2,7 @@
 
 All shingles share one global order, the frequent ones last.  Two similar sets
 must share one of their first shingles in that order, which yields candidates.
-Their overlap is then counted in fragments: the order is cut into ranges, each
-range is compared on its own, and the partial counts are summed per pair.
+The whole sets of each candidate pair are then compared once.
 
 Texts with equal sets are one node, however many there are.  Within a group of
 candidates each node meets a few leaders first; only nodes that this leaves in
@@ -35,7 +34,6 @@ SHARED = 3              # first shingles that a pair must share, where its sets
 LEADERS = 4             # nodes of each group that all its nodes are compared with first
 SIZE_STEP = 1.03        # sizes up to this factor apart are looked at together
 FREQUENT = 1 << 18      # shingles put last in the order; the choice affects speed only
-FRAGMENT_BITS = 3       # the order is cut into 2 ** FRAGMENT_BITS ranges
 
 
 def shingle_sets(texts: list[str | None], words: int = WORDS) -> list[np.ndarray]:
@@ -163,32 +161,26 @@ def _meet(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """The whole sets of at least these nodes, cut into fragments of the order: ``node, fragment, shingles``."""
+    """The whole sets of at least these nodes: ``node, shingles``."""
     known = texts.sparkSession.sparkContext.broadcast(bitmap_of(nodes, "node"))
 
-    def fragments(frame: pd.DataFrame) -> pd.DataFrame:
+    def whole(frame: pd.DataFrame) -> pd.DataFrame:
         sets = {_node(found): found for found in shingle_sets(frame["text"].tolist(), words) if len(found)}
         nodes = np.array(list(sets), dtype=np.int64)
-        rows = []
-        for node in nodes[contains(known.value, nodes.view(np.uint64))].tolist():
-            ranges = sets[node] >> np.uint64(64 - FRAGMENT_BITS)
-            cuts = np.searchsorted(ranges, np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64))
-            rows += [(node, number, part.view(np.int64))
-                     for number, part in enumerate(np.split(sets[node], cuts)) if len(part)]
-        return pd.DataFrame(rows, columns=["node", "fragment", "shingles"])
+        nodes = nodes[contains(known.value, nodes.view(np.uint64))].tolist()
+        return pd.DataFrame({"node": pd.Series(nodes, dtype="int64"),
+                             "shingles": pd.Series([sets[node].view(np.int64) for node in nodes], dtype=object)})
 
-    return stored(_per_slice(texts, fragments, "node long, fragment int, shingles array<long>")
-                  .dropDuplicates(["node", "fragment"]), "near-sets")
+    return stored(_per_slice(texts, whole, "node long, shingles array<long>").dropDuplicates(["node"]), "near-sets")
 
 
 def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, by overlaps summed over fragments of the order."""
-    left = sets.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("one"))
-    right = sets.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("other"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("one", "other")).alias("part")))
+    """The pairs whose sets are similar enough."""
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
     overlap = F.col("overlap")
-    return (partial.groupBy("a", "b", "a_size", "b_size").agg(F.sum("part").alias("overlap"))
+    return (pairs.join(left, "a").join(right, "b")
+            .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("one", "other")).alias("overlap"))
             .where(overlap * 100 >= percent * (F.col("a_size") + F.col("b_size") - overlap)).select("a", "b"))
 
 
@@ -249,7 +241,7 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
                      F.when(swap, F.col("leader.size")).otherwise(F.col("size")).alias("b_size"))
     pairs = stored(_candidates(led, percent), "near-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = materialize(_links(_sets_of(texts.select("text"), ends, words), pairs, percent))
+    links = stored(_links(_sets_of(texts.select("text"), ends, words), pairs, percent), "near-links")
     parts = components(links)
 
     # First shingles tell which nodes may still be similar to one of another component, whole sets to which.
@@ -258,7 +250,7 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
                   .select("node", "size", "component").distinct(), "near-left")
     sets = _sets_of(texts.select("text"), left.select("node"), words)
     whole = sets.join(left, "node").select(F.explode("shingles").alias("shingle"), "node", "size", "component")
-    more = materialize(_links(sets, stored(_meet(_rarest(whole, percent, _needed), percent), "near-pairs"), percent))
+    more = stored(_links(sets, stored(_meet(_rarest(whole, percent, _needed), percent), "near-pairs"), percent), "near-links")
     parts = components(links.union(more)) if not more.isEmpty() else parts
 
     grouped = documents.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))

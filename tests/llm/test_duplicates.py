@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlens.llm import exact, jaccard, repeats
+from matchlens.session import materialize
 from tests.llm.rows import SCHEMA, documents, passage, words
 
 
@@ -130,3 +131,19 @@ def test_only_nodes_that_meet_another_component_are_compared(spark):
             (4, 16, 7, 3, 3), (4, 17, 8, 3, 3)]
     held = spark.createDataFrame(rows, "shingle long, node long, component long, range int, other_range int")
     assert {row["node"] for row in jaccard._meeting(held).collect()} == {10, 11, 16, 17}
+
+
+def test_each_candidate_pair_is_compared_once(spark):
+    sets = spark.createDataFrame([(node, list(range(-1 << 62, 1 << 62, 1 << 58))[node:]) for node in range(3)],
+                                 "node long, shingles array<long>")
+    pairs = spark.createDataFrame([(0, 1, 32, 31), (1, 2, 31, 30)], "a long, b long, a_size int, b_size int")
+    links = jaccard._links(sets, pairs, 75)
+    assert {tuple(row) for row in links.collect()} == {(0, 1), (1, 2)}
+    assert "Aggregate" not in links._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_comparisons_leave_no_shuffled_data(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(jaccard, "materialize", lambda df: kept.append(df.columns) or materialize(df))
+    jaccard.near_duplicates(spark.createDataFrame(documents(), SCHEMA)).collect()
+    assert kept == [["doc_id", "n_shingles", "node"]]   # computed without a shuffle
